@@ -64,7 +64,7 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
 
 def _micros(ts: str | Column) -> Column:
     # Microseconds since the epoch of a wall-clock timestamp, independent of the session zone.
-    return F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col_or(ts))
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col_or(ts))
 
 
 def null_last_asc(c: str | Column) -> Column:
