@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.operators import (
+    bom,
     cleaning,
     demand,
     explore,
@@ -24,8 +25,12 @@ from chainlens.operators import (
     quality,
     warehouse,
 )
+from chainlens.plans import batch, bundle, kpis, packs
+from chainlens.session import work_dir
 from chainlens.sources import feed as feed_src
-from chainlens.sources.tables import read_table
+from chainlens.sources import sheets, snapshot
+from chainlens.sources.tables import read_table, table_path
+from chainlens.streaming import feed_stream, tracking
 
 AS_OF = "2026-01-01"
 FILTER_ROLES = ["product", "sku", "category", "supplier", "customer", "region", "warehouse", "carrier", "route",
@@ -497,3 +502,196 @@ def relationship_health(spark: SparkSession, base: str) -> DataFrame:
     refs = {"sku": t["sku_master"].select("sku"), "shipment_id": t["shipments"].select("shipment_id"),
             "order_id": t["feed_rows"].select("order_id")}
     return quality.relationship_health(sources, refs)
+
+
+# ------------------------------------------------------------------ KPI snapshot and packs
+
+
+def _kpi_modules(spark: SparkSession, base: str) -> list[tuple[str, DataFrame]]:
+    f = _feed(spark, base)
+    return [("Demand", demand.demand_kpis(f)), ("Inventory", inventory.inventory_kpis(f)),
+            ("Procurement", procurement.procurement_kpis(_po(spark, base))),
+            ("Logistics", logistics.logistics_kpis(_ships(spark, base))),
+            ("Warehouse", warehouse.warehouse_kpis(_tasks(spark, base))),
+            ("Production", production.production_kpis(_runs(spark, base))), ("Cost", finance.cost_kpis(f))]
+
+
+def kpi_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    return kpis.kpi_snapshot(_kpi_modules(spark, base))
+
+
+def pack_data_quality(spark: SparkSession, base: str) -> DataFrame:
+    f = _feed(spark, base)
+    cur = feed_src.current_raw_lines(spark, base)
+    return packs.run_pack([
+        ("quality_summary", quality.quality_summary(f, feed_src.BUSINESS_COLUMNS),
+         {"duplicate_rows": F.max("duplicate_rows")}),
+        ("feed_validation_report", quality.validation_report(cur), {"issue_rows": packs.total("rows")}),
+        ("feed_quarantine_split", quality.quarantine_split(cur)[1], {"failed_rows": F.count(F.lit(1))}),
+        ("business_calendar", explore.business_calendar(f), {"working_days": packs.count_true("working_day")}),
+    ])
+
+
+def _risk_figures(full: bool) -> dict:
+    figs = {"items_at_risk": packs.count_true("at_risk"), "excess_value": packs.total("excess_value")}
+    if full:
+        figs["avg_days_to_stockout"] = packs.mean_or_zero("days_to_stockout")
+        figs["safety_stock"] = packs.total("safety_stock")
+    return figs
+
+
+def pack_inventory_planning(spark: SparkSession, base: str) -> DataFrame:
+    f = _feed(spark, base)
+    aged = inventory.inventory_aging(read_table(spark, base, "stock_lots"), AS_OF)
+    return packs.run_pack([
+        ("inventory_risk", inventory.inventory_risk(f), _risk_figures(True)),
+        ("abc_xyz", inventory.abc_xyz(f), {"classes": F.count_distinct("abc_xyz")}),
+        ("inventory_aging", aged, {"obsolete_value": F.coalesce(F.sum(F.when(F.col("obsolete"), F.col("value"))),
+                                                                F.lit(0.0))}),
+    ])
+
+
+def pack_demand(spark: SparkSession, base: str) -> DataFrame:
+    return packs.run_pack([
+        ("forecast_moving_average", demand.forecast_moving_average(_feed(spark, base)),
+         {"items": packs.distinct_with_null("sku"), "periods": F.count_distinct("period"),
+          "forecast": packs.total("forecast")}),
+        ("kpi_snapshot", kpi_snapshot(spark, base), {"metrics": F.count(F.lit(1))}),
+    ])
+
+
+def pack_procurement(spark: SparkSession, base: str) -> DataFrame:
+    return packs.run_pack([
+        ("contract_compliance", procurement.contract_compliance(_po(spark, base)),
+         {"ppv": packs.total("ppv"), "off_contract_spend": packs.total("off_contract_spend"),
+          "compliance_pct": packs.mean_or_zero("compliance_pct")}),
+        ("kpi_snapshot", kpi_snapshot(spark, base), {"metrics": F.count(F.lit(1))}),
+    ])
+
+
+def pack_operations(spark: SparkSession, base: str) -> DataFrame:
+    f = _feed(spark, base)
+    return packs.run_pack([
+        ("kpi_snapshot", kpi_snapshot(spark, base), {"metrics": F.count(F.lit(1))}),
+        ("warehouse_process", warehouse.warehouse_process(_tasks(spark, base)),
+         {"sla_breaches": packs.count_true("sla_breach")}),
+        ("landed_cost", finance.landed_cost(f), {"allocated_freight": packs.total("allocated_freight")}),
+        ("mrp_net_requirements", production.mrp_net_requirements(f),
+         {"components_short": packs.count_true("shortage"), "net_requirement": packs.total("net_requirement"),
+          "avg_lead_time": packs.mean_or_zero("lead_time")}),
+    ])
+
+
+def pack_inventory_exceptions(spark: SparkSession, base: str) -> DataFrame:
+    f = _feed(spark, base)
+    return packs.run_pack([
+        ("inventory_risk", inventory.inventory_risk(f), _risk_figures(False)),
+        ("abc_xyz", inventory.abc_xyz(f), {"classes": F.count_distinct("abc_xyz")}),
+        ("feed_quarantine_split", quality.quarantine_split(feed_src.current_raw_lines(spark, base))[1],
+         {"failed_rows": F.count(F.lit(1))}),
+    ])
+
+
+# ------------------------------------------------------------------ materials
+
+
+def bom_explosion(spark: SparkSession, base: str) -> DataFrame:
+    f = _feed(spark, base)
+    independent = f.filter(F.col("sku").isNotNull()).groupBy("sku").agg(
+        F.coalesce(F.sum("demand"), F.lit(0.0)).alias("independent"))
+    on_hand = inventory.latest_positions(read_table(spark, base, "stock_positions")).groupBy("sku").agg(
+        F.sum(F.coalesce(F.col("on_hand_qty"), F.lit(0.0))).alias("on_hand"))
+    return bom.bom_explosion(independent, read_table(spark, base, "bom_links"), on_hand)
+
+
+# ------------------------------------------------------------------ sheets, snapshots and writes
+
+
+def stack_sheets(spark: SparkSession, base: str) -> DataFrame:
+    return sheets.stack_sheets({"po_lines": read_table(spark, base, "po_lines"),
+                                "shipments": read_table(spark, base, "shipments")})
+
+
+def feed_clean_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Write the clean feed as a snapshot partitioned by month of date; return the snapshot."""
+    out = work_dir(spark, "feed_clean_snapshot")
+    clean = _feed(spark, base).withColumn("snapshot_month", F.date_format("date", "yyyy-MM"))
+    meta = snapshot.write_snapshot(clean, f"{out}/table", partition_by="snapshot_month")
+    spark.createDataFrame([(meta["rows"], meta["columns"])], "rows bigint, columns bigint") \
+        .write.mode("overwrite").parquet(f"{out}/counts")
+    return spark.read.parquet(f"{out}/table").select(*feed_src.CLEAN_COLUMNS)
+
+
+def feed_quarantine_split(spark: SparkSession, base: str) -> DataFrame:
+    """Write passing lines to the clean table and quarantined lines to their own table."""
+    out = work_dir(spark, "feed_quarantine_split")
+    passing, quarantined = quality.quarantine_split(feed_src.current_raw_lines(spark, base))
+    feed_src.parse_lines(passing).write.mode("overwrite").parquet(f"{out}/clean")
+    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def feed_validation_report_written(spark: SparkSession, base: str) -> DataFrame:
+    """Write the validation report; return it."""
+    out = work_dir(spark, "feed_validation_report")
+    quality.validation_report(feed_src.current_raw_lines(spark, base)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def po_line_current_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the extract into the current-state table keyed by (po_id, po_line)."""
+    path = work_dir(spark, "po_line_current")
+    extract = read_table(spark, base, "po_lines")
+    return snapshot.upsert_latest(spark, path, extract, procurement.PO_KEY, "updated_at")
+
+
+def feed_incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
+    root = work_dir(spark, "feed_incremental_ingest")
+    feed_stream.ingest_feed(spark, table_path(base, "feed_rows"), f"{root}/state", f"{root}/checkpoint")
+    return feed_stream.read_lines(spark, f"{root}/state").select(*feed_src.CLEAN_COLUMNS)
+
+
+def demand_by_month_stream(spark: SparkSession, base: str) -> DataFrame:
+    root = work_dir(spark, "demand_by_month_stream")
+    feed_stream.ingest_feed(spark, table_path(base, "feed_rows"), f"{root}/state", f"{root}/checkpoint",
+                            with_monthly=True)
+    return feed_stream.read_monthly(spark, f"{root}/state").select("sku", "period", "demand",
+                                                                   F.col("lines").cast("bigint"))
+
+
+def shipment_tracking_stream(spark: SparkSession, base: str) -> DataFrame:
+    root = work_dir(spark, "shipment_tracking_stream")
+    tracking.track_shipments(spark, table_path(base, "shipment_events"), f"{root}/state", f"{root}/checkpoint")
+    return tracking.read_tracking(spark, f"{root}/state", "shipments")
+
+
+def scan_counts_daily_stream(spark: SparkSession, base: str) -> DataFrame:
+    root = work_dir(spark, "scan_counts_daily_stream")
+    tracking.track_shipments(spark, table_path(base, "shipment_events"), f"{root}/state", f"{root}/checkpoint")
+    return tracking.read_tracking(spark, f"{root}/state", "daily")
+
+
+def report_bundle_export(spark: SparkSession, base: str) -> DataFrame:
+    """Write the standard analysis bundle and return its manifest."""
+    f = _feed(spark, base)
+    cur = feed_src.current_raw_lines(spark, base)
+    po = _po(spark, base)
+    tables = {
+        "feed_clean_snapshot": f,
+        "column_profile": column_profile(spark, base),
+        "quality_summary": quality.quality_summary(f, feed_src.BUSINESS_COLUMNS),
+        "feed_validation_report": quality.validation_report(cur),
+        "feed_quarantine_split": quality.quarantine_split(cur)[1],
+        "forecast_moving_average": demand.forecast_moving_average(f),
+        "inventory_aging": inventory.inventory_aging(read_table(spark, base, "stock_lots"), AS_OF),
+        "contract_compliance": procurement.contract_compliance(po),
+        "landed_cost": finance.landed_cost(f),
+        "mrp_net_requirements": production.mrp_net_requirements(f),
+        "kpi_snapshot": kpi_snapshot(spark, base),
+    }
+    return bundle.write_bundle(spark, work_dir(spark, "report_bundle"), tables)
+
+
+def batch_analyze_run(spark: SparkSession, base: str) -> DataFrame:
+    """The batch analysis run with no filters; returns the manifest of written tables."""
+    return batch.analyze(spark, base, work_dir(spark, "batch_analyze"), kpis=kpi_snapshot(spark, base))
