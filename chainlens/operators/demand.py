@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.sources.feed import feed_sql
 from chainlens.functions.exprs import mean0, month_start, ratio_or_zero, sd0, sum0
 from chainlens.functions.ordered import trailing_mean
 
@@ -207,3 +208,73 @@ def forecast_seasonal_naive(feed: DataFrame) -> DataFrame:
 
 def forecast_exp_smoothing(feed: DataFrame) -> DataFrame:
     return forecast(feed, "exp_smoothing")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+
+# Reference SQL: headline demand figures.
+DEMAND_KPIS_SQL = feed_sql("""
+WITH p AS (SELECT product, sum(demand) AS s FROM clean_feed WHERE demand IS NOT NULL GROUP BY product),
+m AS (SELECT date_trunc('month', date) AS mo, coalesce(sum(demand), 0) AS s FROM clean_feed
+      WHERE date IS NOT NULL GROUP BY 1),
+a AS (SELECT coalesce(sum(demand), 0) AS total_demand, coalesce(avg(demand), 0) AS avg_demand,
+             count(demand) AS n,
+             avg(CASE WHEN demand IS NOT NULL AND forecast IS NOT NULL AND demand <> 0
+                 THEN least(1, greatest(0, 1 - abs(demand - forecast) / demand)) END) AS acc
+      FROM clean_feed)
+SELECT total_demand, avg_demand,
+  CASE WHEN n > 0 THEN (SELECT product FROM p ORDER BY s DESC, product ASC NULLS LAST LIMIT 1) ELSE 'N/A' END
+    AS highest_product,
+  CASE WHEN n > 0 THEN (SELECT product FROM p ORDER BY s ASC, product ASC NULLS LAST LIMIT 1) ELSE 'N/A' END
+    AS lowest_product,
+  CASE WHEN (SELECT count(*) FROM m) >= 2 AND (SELECT s FROM m ORDER BY mo LIMIT 1) <> 0
+    THEN 100 * ((SELECT s FROM m ORDER BY mo DESC LIMIT 1) - (SELECT s FROM m ORDER BY mo LIMIT 1))
+         / (SELECT s FROM m ORDER BY mo LIMIT 1) ELSE 0 END AS growth_pct,
+  coalesce(100 * acc, 0) AS forecast_accuracy_pct
+FROM a
+""")
+
+# Reference SQL: monthly volatility of demand.
+DEMAND_VOLATILITY_SQL = feed_sql("""
+SELECT CAST(date_trunc('month', date) AS DATE) AS period, coalesce(stddev_samp(demand), 0) AS volatility
+FROM clean_feed WHERE date IS NOT NULL GROUP BY 1
+""")
+
+# Reference SQL: monthly demand against forecast.
+ACTUAL_VS_FORECAST_SQL = feed_sql("""
+SELECT CAST(date_trunc('month', date) AS DATE) AS period, coalesce(sum(demand), 0) AS demand,
+       coalesce(sum(forecast), 0) AS forecast
+FROM clean_feed WHERE date IS NOT NULL GROUP BY 1
+""")
+
+# Reference SQL: seven-point moving average per distinct timestamp.
+DEMAND_MOVING_AVERAGE_SQL = feed_sql("""
+WITH t AS (SELECT date, coalesce(sum(demand), 0) AS total FROM clean_feed WHERE date IS NOT NULL GROUP BY date)
+SELECT date, total, avg(total) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS moving_avg FROM t
+""")
+
+_ERRORS = """
+  coalesce(sum(demand), 0) AS actual, coalesce(sum(forecast), 0) AS forecast,
+  coalesce(sum(forecast - demand), 0) AS error, coalesce(sum(abs(forecast - demand)), 0) AS abs_error,
+  CASE WHEN sum(demand) <> 0 THEN 100 * sum(abs(forecast - demand)) / sum(demand) ELSE 0 END AS wape_pct,
+  CASE WHEN sum(demand) <> 0 THEN 100 * sum(forecast - demand) / sum(demand) ELSE 0 END AS bias_pct,
+  coalesce(100 * avg(CASE WHEN demand <> 0 THEN abs(forecast - demand) / demand END), 0) AS mape_pct,
+  count(*) AS rows
+"""
+
+# Reference SQL: overall forecast error.
+FORECAST_METRICS_SQL = feed_sql(
+    f"SELECT {_ERRORS} FROM clean_feed WHERE demand IS NOT NULL AND forecast IS NOT NULL")
+
+# Reference SQL: forecast error per product.
+FORECAST_METRICS_BY_PRODUCT_SQL = feed_sql(
+    f"SELECT product, {_ERRORS} FROM clean_feed WHERE demand IS NOT NULL AND forecast IS NOT NULL GROUP BY product")
+
+# Reference SQL: the 20 products with the highest WAPE.
+FORECAST_WORST_PRODUCTS_SQL = feed_sql(f"""
+WITH m AS (SELECT product, {_ERRORS} FROM clean_feed WHERE demand IS NOT NULL AND forecast IS NOT NULL
+           GROUP BY product)
+SELECT CAST(row_number() OVER (ORDER BY wape_pct DESC, product ASC NULLS LAST) AS INTEGER) AS rank, *
+FROM m ORDER BY wape_pct DESC, product ASC NULLS LAST LIMIT 20
+""")

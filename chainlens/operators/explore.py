@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.sources.feed import feed_sql
 from chainlens.functions.exprs import month_start, week_start
 from chainlens.functions.ordered import running_sums
 from chainlens.functions.quantiles import grouped_quantiles, join_on_keys, value_counts
@@ -228,3 +229,112 @@ def scatter_points(df: DataFrame, keys: list[str], x: str, y: str, color: str |
 def approx_distinct(df: DataFrame, keys: list[str], value: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct values per group (relative standard deviation rsd)."""
     return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).cast("double").alias("estimate"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+
+# Reference SQL: revenue by region and carrier.
+GROUPED_MEASURE_SQL = feed_sql("""
+SELECT region, carrier, sum(revenue) AS value FROM clean_feed WHERE revenue IS NOT NULL GROUP BY region, carrier
+""")
+
+# Reference SQL: monthly demand total.
+MONTHLY_SERIES_SQL = feed_sql("""
+SELECT CAST(date_trunc('month', date) AS DATE) AS period, sum(demand) AS total FROM clean_feed
+WHERE date IS NOT NULL AND demand IS NOT NULL GROUP BY 1
+""")
+
+# Reference SQL: weekly (Monday) demand total.
+WEEKLY_SERIES_SQL = feed_sql("""
+SELECT CAST(date_trunc('week', date) AS DATE) AS period, sum(demand) AS total FROM clean_feed
+WHERE date IS NOT NULL AND demand IS NOT NULL GROUP BY 1
+""")
+
+# Reference SQL: suppliers ranked by total cost.
+RANKED_TOTALS_SQL = feed_sql("""
+WITH t AS (SELECT supplier, sum(cost) AS total FROM clean_feed WHERE cost IS NOT NULL GROUP BY supplier)
+SELECT supplier, total, row_number() OVER (ORDER BY total DESC, supplier ASC NULLS LAST) AS rank FROM t
+""")
+
+# Reference SQL: costliest and cheapest product.
+TOP_CATEGORY_SQL = feed_sql("""
+WITH t AS (SELECT product, sum(cost) AS total FROM clean_feed WHERE cost IS NOT NULL GROUP BY product),
+hi AS (SELECT product, total FROM t ORDER BY total DESC, product ASC NULLS LAST LIMIT 1),
+lo AS (SELECT product, total FROM t ORDER BY total ASC, product ASC NULLS LAST LIMIT 1)
+SELECT CASE WHEN (SELECT count(*) FROM t) > 0 THEN (SELECT product FROM hi) ELSE 'N/A' END AS top_product,
+       (SELECT total FROM hi) AS top_total,
+       CASE WHEN (SELECT count(*) FROM t) > 0 THEN (SELECT product FROM lo) ELSE 'N/A' END AS bottom_product,
+       (SELECT total FROM lo) AS bottom_total
+""")
+
+# Reference SQL: Pareto table of inventory by sku.
+INVENTORY_PARETO_SQL = feed_sql("""
+WITH t AS (SELECT sku, sum(inventory) AS total FROM clean_feed WHERE inventory IS NOT NULL GROUP BY sku),
+r AS (SELECT sku, total, row_number() OVER (ORDER BY total DESC, sku ASC NULLS LAST) AS rank,
+             sum(total) OVER (ORDER BY total DESC, sku ASC NULLS LAST ROWS UNBOUNDED PRECEDING) AS run,
+             sum(total) OVER () AS grand FROM t)
+SELECT sku, total, rank, 100 * run / grand AS cumulative_pct FROM r WHERE grand <> 0
+""")
+
+# Reference SQL: revenue by warehouse and category, empty pairs as 0.
+PIVOT_TABLE_SQL = feed_sql("""
+WITH b AS (SELECT warehouse, category, revenue FROM clean_feed
+           WHERE warehouse IS NOT NULL AND category IS NOT NULL AND revenue IS NOT NULL),
+w AS (SELECT DISTINCT warehouse FROM b), c AS (SELECT DISTINCT category FROM b),
+s AS (SELECT warehouse, category, sum(revenue) AS v FROM b GROUP BY 1, 2)
+SELECT w.warehouse, c.category, coalesce(s.v, 0) AS value FROM w CROSS JOIN c
+LEFT JOIN s ON s.warehouse = w.warehouse AND s.category = c.category
+""")
+
+# Reference SQL: histogram of freight over 25 bins.
+HISTOGRAM_BINS_SQL = feed_sql("""
+WITH v AS (SELECT shipment_cost AS v FROM clean_feed WHERE shipment_cost IS NOT NULL),
+s AS (SELECT min(v) AS lo, max(v) AS hi FROM v HAVING count(*) > 0),
+b AS (SELECT CAST(i AS INTEGER) AS bin, lo, hi, (hi - lo) / 25 AS w FROM s, range(1, 26) r(i) WHERE hi > lo
+      UNION ALL SELECT 1, lo, hi, 0 FROM s WHERE hi = lo)
+SELECT bin, CASE WHEN hi = lo THEN lo ELSE lo + (bin - 1) * w END AS lower,
+       CASE WHEN hi = lo THEN lo ELSE lo + bin * w END AS upper,
+       (SELECT count(*) FROM v WHERE hi = lo OR (v >= lo + (bin - 1) * w AND (v < lo + bin * w OR (bin = 25 AND v = hi))))
+         AS count
+FROM b
+""")
+
+# Reference SQL: box statistics of lead time per carrier.
+BOX_STATS_SQL = feed_sql("""
+WITH v AS (SELECT carrier, lead_time AS v FROM clean_feed WHERE lead_time IS NOT NULL),
+q AS (SELECT carrier, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM v GROUP BY carrier)
+SELECT q.carrier, n, q1, median, q3,
+  min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+  max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+  count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q JOIN v ON q.carrier IS NOT DISTINCT FROM v.carrier
+GROUP BY q.carrier, n, q1, median, q3
+""")
+
+# Reference SQL: day-by-day business calendar.
+BUSINESS_CALENDAR_SQL = feed_sql("""
+WITH b AS (SELECT CAST(min(date) AS DATE) AS a, CAST(max(date) AS DATE) AS z FROM clean_feed HAVING min(date) IS NOT NULL),
+d AS (SELECT CAST(unnest(generate_series(a, z, INTERVAL 1 DAY)) AS DATE) AS day FROM b)
+SELECT day, CAST(isodow(day) AS INTEGER) AS weekday, isodow(day) >= 6 AS weekend,
+       strftime(day, '%Y-%m') AS fiscal_period, isodow(day) < 6 AS working_day FROM d
+""")
+
+# Reference SQL: scatter points of inventory against demand.
+SLOW_MOVING_POINTS_SQL = feed_sql("""
+SELECT source_file, sheet, line_no, sku, inventory, demand FROM clean_feed WHERE demand IS NOT NULL
+""")
+
+# Reference SQL: filter values and date bounds.
+FILTER_OPTIONS_SQL = feed_sql("""
+WITH l AS (
+  SELECT DISTINCT role, value FROM (
+    SELECT unnest(['product','sku','category','supplier','customer','region','warehouse','carrier','route',
+                   'currency','uom','order_status']) AS role,
+           unnest([product, sku, category, supplier, customer, region, warehouse, carrier, route, currency, uom,
+                   order_status]) AS value FROM clean_feed) WHERE value IS NOT NULL)
+SELECT role, value, row_number() OVER (PARTITION BY role ORDER BY value COLLATE "C") AS position FROM l
+UNION ALL SELECT 'date_min', strftime(min(date), '%Y-%m-%d %H:%M:%S'), 1 FROM clean_feed HAVING min(date) IS NOT NULL
+UNION ALL SELECT 'date_max', strftime(max(date), '%Y-%m-%d %H:%M:%S'), 1 FROM clean_feed HAVING min(date) IS NOT NULL
+""")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.sources.feed import feed_sql
 from chainlens.functions.exprs import month_start, on_time, ratio_or_zero, sum0
 from chainlens.functions.ordered import running_sums
 from chainlens.operators.explore import top_category
@@ -168,3 +169,122 @@ def core_ratios(feed: DataFrame) -> DataFrame:
          ("inventory_turnover", ratio_or_zero(F.col("c"), F.col("iv"))),
          ("defect_rate", ratio_or_zero(F.col("df"), F.col("tu")))]
     return a.select(*[F.round(v.cast("double"), 6).alias(k) for k, v in r])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+# Reference SQL: headline cost figures.
+COST_KPIS_SQL = feed_sql("""
+WITH t AS (SELECT product, sum(cost) AS total FROM clean_feed WHERE cost IS NOT NULL GROUP BY product),
+a AS (SELECT coalesce(sum(cost), 0) AS total_cost, coalesce(sum(total_units), 0) AS units,
+             coalesce(sum(revenue), 0) AS rev FROM clean_feed)
+SELECT total_cost, total_cost / greatest(1, units) AS cost_per_unit,
+  CASE WHEN (SELECT count(*) FROM t) > 0
+       THEN (SELECT product FROM t ORDER BY total DESC, product ASC NULLS LAST LIMIT 1) ELSE 'N/A' END
+    AS highest_cost_product,
+  CASE WHEN (SELECT count(*) FROM t) > 0
+       THEN (SELECT product FROM t ORDER BY total ASC, product ASC NULLS LAST LIMIT 1) ELSE 'N/A' END
+    AS lowest_cost_product,
+  rev - total_cost AS margin, CASE WHEN rev <> 0 THEN 100 * (rev - total_cost) / rev ELSE 0 END AS margin_pct
+FROM a
+""")
+
+# Reference SQL: cost per category.
+COST_BREAKDOWN_SQL = feed_sql("""
+SELECT category, coalesce(sum(cost), 0) AS cost FROM clean_feed WHERE category IS NOT NULL GROUP BY category
+""")
+
+# Reference SQL: monthly revenue, cost and margin.
+MARGIN_TREND_SQL = feed_sql("""
+SELECT CAST(date_trunc('month', date) AS DATE) AS period, coalesce(sum(revenue), 0) AS revenue,
+       coalesce(sum(cost), 0) AS cost, coalesce(sum(revenue), 0) - coalesce(sum(cost), 0) AS margin
+FROM clean_feed WHERE date IS NOT NULL GROUP BY 1
+""")
+
+# Reference SQL: margin bridge.
+FINANCE_BRIDGE_SQL = feed_sql("""
+WITH a AS (SELECT coalesce(sum(revenue), 0) AS r, coalesce(sum(cost), 0) AS k, coalesce(sum(shipment_cost), 0) AS f,
+                  coalesce(sum(inventory), 0) * (CASE WHEN avg(cost) IS NULL OR avg(cost) = 0 THEN 1 ELSE avg(cost) END)
+                    AS w, coalesce(sum(cogs), 0) AS c FROM clean_feed),
+b AS (SELECT *, CASE WHEN w <> 0 THEN (CASE WHEN c = 0 THEN k ELSE c END) / w ELSE 0 END AS t FROM a)
+SELECT 'revenue' AS metric, r AS value FROM b UNION ALL SELECT 'product_cost', -k FROM b
+UNION ALL SELECT 'freight', -f FROM b UNION ALL SELECT 'margin_after_freight', r - k - f FROM b
+UNION ALL SELECT 'gross_margin', r - k FROM b UNION ALL SELECT 'working_capital', w FROM b
+UNION ALL SELECT 'gmroi', CASE WHEN w <> 0 THEN (r - k) / w ELSE 0 END FROM b
+UNION ALL SELECT 'turnover', t FROM b
+UNION ALL SELECT 'cash_to_cash_days', (CASE WHEN t <> 0 THEN 365 / t ELSE 0 END) + 30 - 30 FROM b
+""")
+
+_LANDED = """
+landed AS (
+  SELECT source_file, sheet, line_no, sku, coalesce(customer, 'Unspecified') AS customer, order_id,
+         coalesce(revenue, 0) AS revenue,
+         CASE WHEN (SELECT sum(coalesce(demand, 1)) FROM clean_feed) <> 0
+              THEN (SELECT coalesce(sum(shipment_cost), 0) FROM clean_feed) * coalesce(demand, 1)
+                   / (SELECT sum(coalesce(demand, 1)) FROM clean_feed) ELSE 0 END AS allocated_freight,
+         coalesce(cost, 0) AS c0
+  FROM clean_feed)"""
+
+# Reference SQL: landed cost per line.
+LANDED_COST_SQL = feed_sql(f"""
+WITH {_LANDED}
+SELECT source_file, sheet, line_no, sku, customer, order_id, revenue, allocated_freight,
+       c0 + allocated_freight AS landed_cost, revenue - (c0 + allocated_freight) AS landed_margin FROM landed
+""")
+
+_SERVE = f"""
+WITH {_LANDED},
+l AS (SELECT sku, customer, revenue, allocated_freight, c0 + allocated_freight AS landed_cost,
+             revenue - (c0 + allocated_freight) AS landed_margin FROM landed),
+s AS (SELECT 'item_customer' AS level, sku, customer, sum(revenue) AS revenue, sum(landed_cost) AS landed_cost,
+             sum(landed_margin) AS landed_margin, sum(allocated_freight) AS allocated_freight
+      FROM l GROUP BY sku, customer
+      UNION ALL
+      SELECT 'all', NULL, NULL, coalesce(sum(revenue), 0), coalesce(sum(landed_cost), 0),
+             coalesce(sum(landed_margin), 0), coalesce(sum(allocated_freight), 0) FROM l)
+"""
+
+# Reference SQL: cost to serve per item and customer, and overall.
+COST_TO_SERVE_SQL = feed_sql(_SERVE + "SELECT * FROM s")
+
+# Reference SQL: the 25 lowest landed margins.
+COST_TO_SERVE_LOWEST_MARGIN_SQL = feed_sql(_SERVE + """
+SELECT CAST(row_number() OVER (ORDER BY landed_margin, sku ASC NULLS LAST, customer ASC NULLS LAST) AS INTEGER) AS rank,
+       sku, customer, revenue, landed_cost, landed_margin, allocated_freight
+FROM s WHERE level = 'item_customer' ORDER BY rank LIMIT 25
+""")
+
+# Reference SQL: control tower figures.
+CONTROL_TOWER_SQL = feed_sql("""
+WITH a AS (
+  SELECT coalesce(sum(revenue), 0) AS revenue, coalesce(sum(cost), 0) AS cost, count(*) AS n,
+    count(*) FILTER (WHERE coalesce(delivery_date <= promised_delivery_date, false)
+                     AND coalesce(sales, 0) >= coalesce(demand, 0)) AS otif,
+    count(*) FILTER (WHERE coalesce(delivery_date <= promised_delivery_date, false)
+                     AND coalesce(sales, 0) >= coalesce(demand, 0) AND coalesce(defective_units, 0) <= 0) AS perfect,
+    sum(coalesce(sales, 0)) AS shipped, sum(coalesce(demand, 0)) AS ordered,
+    coalesce(sum(defective_units), 0) AS defects, coalesce(sum(total_units), 0) AS units
+  FROM clean_feed)
+SELECT revenue, cost, CASE WHEN revenue <> 0 THEN 100 * (revenue - cost) / revenue ELSE 0 END AS margin_pct,
+  CASE WHEN n <> 0 THEN 100.0 * otif / n ELSE 0 END AS otif_pct,
+  CASE WHEN ordered <> 0 THEN 100 * shipped / ordered ELSE 0 END AS fill_rate_pct,
+  CASE WHEN n <> 0 THEN 100.0 * perfect / n ELSE 0 END AS perfect_order_pct, 0.0 AS backorder_pct,
+  CASE WHEN units <> 0 THEN 100 * defects / units ELSE 0 END AS defect_pct
+FROM a
+""")
+
+# Reference SQL: five service ratios.
+CORE_RATIOS_SQL = feed_sql("""
+WITH a AS (
+  SELECT sum(coalesce(sales, 0)) AS s, sum(coalesce(demand, 0)) AS d, count(*) AS n,
+    count(*) FILTER (WHERE coalesce(delivery_date <= promised_delivery_date, false)) AS ot,
+    sum(abs(coalesce(demand, 0) - coalesce(forecast, 0))) AS ae, sum(coalesce(cogs, 0)) AS c,
+    avg(coalesce(inventory, 0) * coalesce(cost, 0)) AS iv, sum(coalesce(defective_units, 0)) AS df,
+    sum(coalesce(total_units, 0)) AS tu FROM clean_feed)
+SELECT round(CASE WHEN d <> 0 THEN s / d ELSE 0 END, 6) AS fill_rate,
+       round(CASE WHEN n <> 0 THEN ot / n ELSE 0 END, 6) AS on_time_rate,
+       round(CASE WHEN d <> 0 THEN ae / d ELSE 0 END, 6) AS forecast_wape,
+       round(CASE WHEN iv <> 0 THEN c / iv ELSE 0 END, 6) AS inventory_turnover,
+       round(CASE WHEN tu <> 0 THEN df / tu ELSE 0 END, 6) AS defect_rate
+FROM a
+""")

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.sources.feed import feed_sql
 from chainlens.functions.exprs import mean0, month_start, ratio_or_null, ratio_or_zero, sd0, sum0, whole_days_between
 from chainlens.functions.ordered import running_sums
 from chainlens.functions.quantiles import grouped_quantiles
@@ -243,3 +244,113 @@ def approx_stock_quantiles(stock_positions: DataFrame, accuracy: int = 10000) ->
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return g.select("warehouse_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+# Reference SQL: headline inventory figures.
+INVENTORY_KPIS_SQL = feed_sql("""
+WITH a AS (SELECT coalesce(sum(inventory), 0) AS inv, coalesce(avg(cost), 0) AS mc,
+                  coalesce(avg(inventory), 0) AS avg_stock, coalesce(sum(cogs), 0) AS cogs,
+                  coalesce(avg(average_inventory), 0) AS mai, coalesce(sum(stockout_event), 0) AS so,
+                  count(*) AS n, quantile_cont(inventory, 0.9) AS p90 FROM clean_feed),
+b AS (SELECT *, CASE WHEN (CASE WHEN mai = 0 THEN avg_stock ELSE mai END) <> 0
+                     THEN cogs / (CASE WHEN mai = 0 THEN avg_stock ELSE mai END) ELSE 0 END AS turnover FROM a)
+SELECT inv * mc AS inventory_value, avg_stock, turnover, 100 * so / greatest(1, n) AS stockout_pct,
+       (SELECT count(*) FROM clean_feed WHERE inventory > b.p90) AS overstock_rows,
+       CASE WHEN turnover <> 0 THEN 365 / turnover ELSE 0 END AS days_remaining
+FROM b
+""")
+
+# Reference SQL: monthly turnover.
+TURNOVER_TREND_SQL = feed_sql("""
+SELECT CAST(date_trunc('month', date) AS DATE) AS period,
+       CASE WHEN avg(average_inventory) <> 0 THEN coalesce(sum(cogs), 0) / avg(average_inventory) END AS turnover
+FROM clean_feed WHERE date IS NOT NULL GROUP BY 1
+""")
+
+# Reference SQL: monthly stockout events.
+STOCKOUT_TREND_SQL = feed_sql("""
+SELECT CAST(date_trunc('month', date) AS DATE) AS period, coalesce(sum(stockout_event), 0) AS stockouts
+FROM clean_feed WHERE date IS NOT NULL GROUP BY 1
+""")
+
+# Reference SQL: dead stock positions.
+DEAD_STOCK_SQL = """
+SELECT DISTINCT snapshot_date, warehouse_id, sku, on_hand_qty, last_movement_at FROM stock_positions
+WHERE on_hand_qty > 0 AND last_movement_at < TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 90 DAY
+"""
+
+_ABC = """
+WITH i AS (SELECT sku, sum(coalesce(demand, 0)) AS total_demand,
+                  sum(coalesce(demand, 0) * coalesce(cost, 1)) AS value, avg(coalesce(demand, 0)) AS mean_demand,
+                  coalesce(stddev_samp(coalesce(demand, 0)), 0) AS sd_demand
+           FROM clean_feed WHERE sku IS NOT NULL GROUP BY sku),
+r AS (SELECT *, sum(value) OVER (ORDER BY value DESC, sku ROWS UNBOUNDED PRECEDING) AS run,
+             sum(value) OVER () AS grand FROM i),
+c AS (SELECT sku, total_demand, value, mean_demand, sd_demand,
+             CASE WHEN grand <> 0 THEN 100 * run / grand ELSE 0 END AS cum_value_pct,
+             CASE WHEN mean_demand <> 0 THEN sd_demand / mean_demand ELSE 0 END AS cv FROM r),
+abc AS (SELECT sku, total_demand, value, mean_demand, sd_demand, cum_value_pct,
+               CASE WHEN cum_value_pct <= 80 THEN 'A' WHEN cum_value_pct <= 95 THEN 'B' ELSE 'C' END AS abc, cv,
+               CASE WHEN mean_demand = 0 THEN 'Z' WHEN cv <= 0.5 THEN 'X' WHEN cv <= 1 THEN 'Y' ELSE 'Z' END AS xyz
+        FROM c)
+"""
+
+# Reference SQL: ABC/XYZ classes.
+ABC_XYZ_SQL = feed_sql(_ABC + "SELECT *, abc || xyz AS abc_xyz FROM abc")
+
+# Reference SQL: ABC/XYZ matrix.
+ABC_XYZ_MATRIX_SQL = feed_sql(_ABC + """
+SELECT a.abc, x.xyz, (SELECT count(*) FROM abc WHERE abc.abc = a.abc AND abc.xyz = x.xyz) AS items
+FROM (VALUES ('A'), ('B'), ('C')) a(abc), (VALUES ('X'), ('Y'), ('Z')) x(xyz)
+""")
+
+_RISK = """
+WITH i AS (SELECT sku, avg(coalesce(demand, 0)) AS avg_demand, coalesce(stddev_samp(coalesce(demand, 0)), 0) AS sd_demand,
+                  sum(coalesce(demand, 0)) AS total_demand, coalesce(sum(inventory), 0) AS inventory,
+                  avg(coalesce(lead_time, 1)) AS lead_time, avg(coalesce(cost, 1)) AS unit_cost
+           FROM clean_feed GROUP BY sku),
+s AS (SELECT *, 0.0 AS open_supply, 1.65 * sd_demand * sqrt(greatest(lead_time, 1)) AS safety_stock FROM i),
+r AS (SELECT *, avg_demand * lead_time + safety_stock AS reorder_point, inventory + open_supply AS net_stock FROM s)
+"""
+
+# Reference SQL: inventory risk per item.
+INVENTORY_RISK_SQL = feed_sql(_RISK + """
+SELECT sku, avg_demand, sd_demand, total_demand, inventory, lead_time, unit_cost, open_supply, safety_stock,
+       reorder_point, net_stock, CASE WHEN avg_demand <> 0 THEN net_stock / avg_demand ELSE 0 END AS days_to_stockout,
+       net_stock < reorder_point AS at_risk, greatest(net_stock - 2 * reorder_point, 0) AS excess_units,
+       greatest(net_stock - 2 * reorder_point, 0) * unit_cost AS excess_value
+FROM r
+""")
+
+_AGING = """
+WITH a AS (SELECT lot_id, sku, last_movement_date,
+                  greatest(CAST(floor((epoch_us(TIMESTAMP '2026-01-01') - epoch_us(last_movement_date)) / 86400000000) AS BIGINT), 0)
+                    AS age_days,
+                  coalesce(lot_qty, 0) * coalesce(unit_cost, 1) AS value
+           FROM stock_lots WHERE last_movement_date IS NOT NULL),
+b AS (SELECT *, CAST(CASE WHEN age_days <= 30 THEN 1 WHEN age_days <= 60 THEN 2 WHEN age_days <= 90 THEN 3
+                          WHEN age_days <= 180 THEN 4 ELSE 5 END AS INTEGER) AS bucket_order,
+             age_days >= 180 AS obsolete FROM a)
+"""
+
+# Reference SQL: lot aging.
+INVENTORY_AGING_SQL = _AGING + """
+SELECT lot_id, sku, last_movement_date, age_days, value,
+       ['0-30', '31-60', '61-90', '91-180', '180+'][bucket_order] AS bucket, bucket_order, obsolete FROM b
+"""
+
+# Reference SQL: value per aging bucket.
+INVENTORY_AGING_BUCKETS_SQL = _AGING + """
+SELECT k.bucket, k.bucket_order, count(b.bucket_order) AS lots, coalesce(sum(b.value), 0) AS value,
+       count(*) FILTER (WHERE b.obsolete) AS obsolete_rows, coalesce(sum(b.value) FILTER (WHERE b.obsolete), 0)
+         AS obsolete_value
+FROM (VALUES ('0-30', 1), ('31-60', 2), ('61-90', 3), ('91-180', 4), ('180+', 5)) k(bucket, bucket_order)
+LEFT JOIN b ON b.bucket_order = k.bucket_order GROUP BY k.bucket, k.bucket_order
+"""
+
+# Reference SQL: approximate stock quantiles cannot be stated exactly; n is checked instead.
+STOCK_COUNTS_SQL = """
+SELECT warehouse_id, count(*) AS n FROM stock_positions WHERE on_hand_qty IS NOT NULL GROUP BY warehouse_id
+"""

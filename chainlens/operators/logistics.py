@@ -65,3 +65,55 @@ def carrier_lane_top_cost(lanes: DataFrame, k: int = 20) -> DataFrame:
     ranked = running_sums(top, order, {}, row_number="rank", blocks=1)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "carrier", "route", "shipments", "freight",
                          "cost_per_kg", "cost_per_mile")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+_SHIPS = "WITH s AS (SELECT DISTINCT * FROM shipments)\n"
+
+# Reference SQL: logistics headline figures.
+LOGISTICS_KPIS_SQL = _SHIPS + """
+SELECT coalesce(sum(freight_cost), 0) AS total_freight,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE delivery_date <= promised_date) / count(*) ELSE 0 END
+         AS on_time_pct,
+       count(*) - count(*) FILTER (WHERE delivery_date <= promised_date) AS late_shipments,
+       coalesce(sum(freight_cost), 0) / greatest(1, count(DISTINCT shipment_id)) AS cost_per_shipment
+FROM s
+"""
+
+# Reference SQL: monthly late deliveries.
+LATE_DELIVERY_TREND_SQL = _SHIPS + """
+SELECT CAST(date_trunc('month', ship_date) AS DATE) AS period, count(*) FILTER (WHERE delivery_date > promised_date) AS late
+FROM s WHERE ship_date IS NOT NULL GROUP BY 1
+"""
+
+# Reference SQL: freight by warehouse and region, empty pairs as 0.
+SHIPMENT_MATRIX_SQL = _SHIPS + """,
+b AS (SELECT * FROM s WHERE region IS NOT NULL),
+w AS (SELECT DISTINCT warehouse_id FROM b), r AS (SELECT DISTINCT region FROM b),
+g AS (SELECT warehouse_id, region, coalesce(sum(freight_cost), 0) AS f FROM b GROUP BY 1, 2)
+SELECT w.warehouse_id, r.region, coalesce(g.f, 0) AS freight FROM w CROSS JOIN r
+LEFT JOIN g ON g.warehouse_id = w.warehouse_id AND g.region = r.region
+"""
+
+_LANES = _SHIPS + """,
+l AS (SELECT carrier, route, count(*) AS shipments,
+             100.0 * count(*) FILTER (WHERE delivery_date <= promised_date) / count(*) AS on_time_pct,
+             coalesce(sum(freight_cost), 0) AS freight, coalesce(sum(weight_kg), 0) AS weight,
+             coalesce(sum(distance_miles), 0) AS distance FROM s
+      WHERE carrier IS NOT NULL AND route IS NOT NULL GROUP BY carrier, route)
+"""
+
+# Reference SQL: carrier lanes.
+CARRIER_LANE_SQL = _LANES + """
+SELECT *, CASE WHEN weight <> 0 THEN freight / weight ELSE 0 END AS cost_per_kg,
+       CASE WHEN distance <> 0 THEN freight / distance ELSE 0 END AS cost_per_mile FROM l
+"""
+
+# Reference SQL: the 20 costliest lanes.
+CARRIER_LANE_TOP_COST_SQL = _LANES + """
+SELECT CAST(row_number() OVER (ORDER BY freight DESC, carrier, route) AS INTEGER) AS rank, carrier, route, shipments,
+       freight, CASE WHEN weight <> 0 THEN freight / weight ELSE 0 END AS cost_per_kg,
+       CASE WHEN distance <> 0 THEN freight / distance ELSE 0 END AS cost_per_mile
+FROM l ORDER BY rank LIMIT 20
+"""

@@ -163,3 +163,112 @@ def contract_top_ppv(compliance: DataFrame, k: int = 20) -> DataFrame:
     ranked = running_sums(top, order, {}, row_number="rank", blocks=1)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "supplier_id", "sku", "quantity", "ppv",
                          "off_contract_spend", "compliance_pct")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+_CURRENT = """
+WITH po AS (SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY po_id, po_line ORDER BY updated_at DESC) AS _rn FROM po_lines)
+  WHERE _rn = 1)
+"""
+
+# Reference SQL: current purchase-order lines.
+PO_LINE_CURRENT_SQL = _CURRENT + "SELECT * FROM po"
+
+# Reference SQL: supplier on-time share.
+SUPPLIER_ON_TIME_SQL = _CURRENT + """
+SELECT supplier_id, count(*) AS lines, count(*) FILTER (WHERE received_date <= due_date) AS on_time_lines,
+       100.0 * count(*) FILTER (WHERE received_date <= due_date) / count(*) AS on_time_pct
+FROM po GROUP BY supplier_id
+"""
+
+# Reference SQL: procurement headline figures.
+PROCUREMENT_KPIS_SQL = _CURRENT + """,
+s AS (SELECT supplier_id, 100.0 * count(*) FILTER (WHERE received_date <= due_date) / count(*) AS pct
+      FROM po GROUP BY supplier_id)
+SELECT coalesce(sum(order_qty * actual_price), 0) AS total_spend, coalesce(avg(order_qty * actual_price), 0) AS avg_spend,
+       coalesce(avg(quoted_lead_days), 0) AS avg_lead_time,
+       CASE WHEN coalesce(sum(received_qty), 0) <> 0 THEN 100 * coalesce(sum(defect_qty), 0) / sum(received_qty)
+            ELSE 0 END AS defect_pct,
+       coalesce(100.0 * count(*) FILTER (WHERE received_date <= due_date) / count(*), 0) AS on_time_pct,
+       (SELECT supplier_id FROM s ORDER BY pct DESC, supplier_id ASC NULLS LAST LIMIT 1) AS best_supplier,
+       (SELECT supplier_id FROM s ORDER BY pct ASC, supplier_id ASC NULLS LAST LIMIT 1) AS worst_supplier
+FROM po
+"""
+
+# Reference SQL: supplier defect rate.
+SUPPLIER_DEFECT_RATE_SQL = _CURRENT + """
+SELECT supplier_id, coalesce(sum(defect_qty), 0) AS defect_qty, coalesce(sum(received_qty), 0) AS received_qty,
+       CASE WHEN coalesce(sum(received_qty), 0) <> 0 THEN 100 * coalesce(sum(defect_qty), 0) / sum(received_qty) END
+         AS defect_pct
+FROM po GROUP BY supplier_id
+"""
+
+# Reference SQL: supplier lead time and spend.
+SUPPLIER_LEAD_COST_SQL = _CURRENT + """
+SELECT supplier_id, avg(quoted_lead_days) AS avg_lead_time, coalesce(sum(order_qty * actual_price), 0) AS spend
+FROM po GROUP BY supplier_id
+"""
+
+# Reference SQL: supplier scorecard with average ranks.
+SUPPLIER_SCORECARD_SQL = _CURRENT + """,
+g AS (SELECT supplier_id, 100.0 * count(*) FILTER (WHERE received_date <= due_date) / count(*) AS on_time_pct,
+             coalesce(avg(quoted_lead_days), 0) AS avg_lead_time, coalesce(sum(order_qty * actual_price), 0) AS spend
+      FROM po GROUP BY supplier_id),
+r AS (SELECT *, count(*) OVER () AS n,
+             rank() OVER (ORDER BY avg_lead_time) + (count(*) OVER (PARTITION BY avg_lead_time) - 1) / 2.0 AS lr,
+             rank() OVER (ORDER BY spend) + (count(*) OVER (PARTITION BY spend) - 1) / 2.0 AS cr FROM g)
+SELECT supplier_id, on_time_pct, avg_lead_time, spend, 100 - 100 * lr / n AS lead_score, 100 - 100 * cr / n AS cost_score,
+       (on_time_pct + 100 - 100 * lr / n + 100 - 100 * cr / n) / 3 AS score
+FROM r
+"""
+
+_AGED = _CURRENT + """,
+o AS (SELECT po_id, po_line, supplier_id, sku, due_date,
+             CAST(floor((epoch_us(TIMESTAMP '2026-01-01') - epoch_us(due_date)) / 86400000000) AS BIGINT) AS age_days,
+             order_qty * actual_price AS spend
+      FROM po WHERE NOT coalesce(lower(po_status) IN ('closed', 'complete', 'completed', 'received'), false)),
+a AS (SELECT *, CASE WHEN age_days IS NULL THEN NULL WHEN age_days <= 0 THEN 'Not due' WHEN age_days <= 7 THEN '1-7'
+                     WHEN age_days <= 30 THEN '8-30' WHEN age_days <= 60 THEN '31-60' ELSE '60+' END AS bucket FROM o)
+"""
+
+# Reference SQL: open purchase-order aging.
+PO_AGING_SQL = _AGED + "SELECT po_id, po_line, supplier_id, sku, due_date, age_days, bucket, spend FROM a"
+
+# Reference SQL: open value per aging bucket, with a total row.
+PO_AGING_BUCKETS_SQL = _AGED + """
+SELECT k.bucket, count(a.po_id) AS lines, coalesce(sum(a.spend), 0) AS spend, CAST(NULL AS BIGINT) AS open_pos,
+       CAST(NULL AS BIGINT) AS late_lines
+FROM (VALUES ('Not due'), ('1-7'), ('8-30'), ('31-60'), ('60+')) k(bucket) LEFT JOIN a ON a.bucket = k.bucket
+GROUP BY k.bucket
+UNION ALL
+SELECT 'Total', count(*), coalesce(sum(spend), 0), count(DISTINCT po_id), count(*) FILTER (WHERE age_days > 0) FROM a
+"""
+
+_CONTRACTS = _CURRENT + """,
+c AS (SELECT supplier_id, sku, count(*) AS lines, sum(order_qty) AS quantity,
+             sum((actual_price - contract_price) * order_qty) AS ppv,
+             coalesce(sum((actual_price - contract_price) * order_qty) FILTER (WHERE actual_price > contract_price), 0)
+               AS off_contract_spend,
+             100.0 * count(*) FILTER (WHERE actual_price <= contract_price) / count(*) AS compliance_pct
+      FROM po WHERE actual_price IS NOT NULL AND contract_price IS NOT NULL GROUP BY supplier_id, sku)
+"""
+
+# Reference SQL: contract compliance per supplier and item.
+CONTRACT_COMPLIANCE_SQL = _CONTRACTS + "SELECT * FROM c"
+
+# Reference SQL: the 20 largest purchase price variances.
+CONTRACT_TOP_PPV_SQL = _CONTRACTS + """
+SELECT CAST(row_number() OVER (ORDER BY ppv DESC, supplier_id, sku) AS INTEGER) AS rank, supplier_id, sku, quantity,
+       ppv, off_contract_spend, compliance_pct FROM c ORDER BY rank LIMIT 20
+"""
+
+# Reference SQL: monthly procurement spend against logistics cost.
+COST_SPLIT_TREND_SQL = _CURRENT + """,
+x AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS period, order_qty * actual_price AS p, NULL AS l FROM po
+      UNION ALL
+      SELECT CAST(date_trunc('month', ship_date) AS DATE), NULL, freight_cost FROM (SELECT DISTINCT * FROM shipments))
+SELECT period, coalesce(sum(p), 0) AS procurement_cost, coalesce(sum(l), 0) AS logistics_cost FROM x
+WHERE period IS NOT NULL GROUP BY period
+"""

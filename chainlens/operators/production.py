@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainlens.sources.feed import feed_sql
 from chainlens.functions.exprs import mean0, month_start, ratio_or_null, ratio_or_zero, sum0
 from chainlens.functions.ordered import running_sums
 
@@ -75,3 +76,69 @@ def mrp_top_shortages(mrp: DataFrame, k: int = 30) -> DataFrame:
     ranked = running_sums(top, order, {}, row_number="rank", blocks=1)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "product", "sku", "required", "available",
                          "net_requirement")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+# Reference SQL: production headline figures.
+PRODUCTION_KPIS_SQL = """
+SELECT coalesce(sum(produced_qty), 0) AS total_output, coalesce(avg(produced_qty), 0) AS avg_output,
+       CASE WHEN coalesce(sum(capacity_hours), 0) <> 0 THEN 100 * coalesce(sum(produced_qty), 0) / sum(capacity_hours)
+            ELSE 0 END AS efficiency_pct,
+       CASE WHEN coalesce(sum(produced_qty), 0) <> 0 THEN 100 * coalesce(sum(defective_units), 0) / sum(produced_qty)
+            ELSE 0 END AS defect_pct,
+       coalesce(sum(downtime_hours), 0) AS downtime_hours
+FROM production_runs
+"""
+
+# Reference SQL: output per capacity hour.
+CAPACITY_UTILIZATION_SQL = """
+SELECT sku, coalesce(sum(produced_qty), 0) AS output, coalesce(sum(capacity_hours), 0) AS capacity_hours,
+       CASE WHEN coalesce(sum(capacity_hours), 0) <> 0 THEN 100 * coalesce(sum(produced_qty), 0) / sum(capacity_hours) END
+         AS utilization_pct
+FROM production_runs GROUP BY sku
+"""
+
+# Reference SQL: monthly defect rate.
+DEFECT_TREND_SQL = """
+SELECT CAST(date_trunc('month', production_date) AS DATE) AS period,
+       CASE WHEN coalesce(sum(produced_qty), 0) <> 0 THEN 100 * coalesce(sum(defective_units), 0) / sum(produced_qty) END
+         AS defect_pct
+FROM production_runs WHERE production_date IS NOT NULL GROUP BY 1
+"""
+
+# Reference SQL: plan against actual.
+PLAN_VS_ACTUAL_SQL = """
+SELECT sku, coalesce(sum(planned_qty), 0) AS planned, coalesce(sum(produced_qty), 0) AS actual
+FROM production_runs GROUP BY sku
+"""
+
+# Reference SQL: OEE components per item.
+PRODUCTION_PERFORMANCE_SQL = """
+WITH g AS (SELECT sku, coalesce(sum(produced_qty), 0) AS output, coalesce(sum(good_qty), 0) AS good,
+                  coalesce(sum(scrap_qty), 0) AS scrap, coalesce(sum(planned_time_hours), 0) AS planned_time,
+                  coalesce(sum(run_time_hours), 0) AS run_time, coalesce(sum(scheduled_qty), 0) AS scheduled
+           FROM production_runs GROUP BY sku),
+p AS (SELECT *, CASE WHEN planned_time <> 0 THEN 100 * run_time / planned_time ELSE 0 END AS availability_pct,
+             CASE WHEN output <> 0 THEN 100 * good / output ELSE 0 END AS yield_pct,
+             CASE WHEN output + scrap <> 0 THEN 100 * scrap / (output + scrap) ELSE 0 END AS scrap_pct,
+             CASE WHEN scheduled <> 0 THEN 100 * output / scheduled ELSE 0 END AS adherence_pct FROM g)
+SELECT *, least(100, greatest(0, availability_pct)) * least(100, greatest(0, adherence_pct))
+          * least(100, greatest(0, yield_pct)) / 10000 AS oee_pct FROM p
+"""
+
+_MRP = """
+WITH m AS (SELECT product, sku, sum(coalesce(demand, 0)) AS required, sum(coalesce(inventory, 0)) AS available,
+                  0.0 AS open_supply, avg(coalesce(lead_time, 0)) AS lead_time FROM clean_feed GROUP BY product, sku),
+n AS (SELECT *, greatest(required - available - open_supply, 0) AS net_requirement FROM m)
+"""
+
+# Reference SQL: net requirements per product and sku.
+MRP_NET_REQUIREMENTS_SQL = feed_sql(_MRP + "SELECT *, net_requirement > 0 AS shortage FROM n")
+
+# Reference SQL: the 30 largest shortages.
+MRP_TOP_SHORTAGES_SQL = feed_sql(_MRP + """
+SELECT CAST(row_number() OVER (ORDER BY net_requirement DESC, product ASC NULLS LAST, sku ASC NULLS LAST) AS INTEGER)
+         AS rank, product, sku, required, available, net_requirement
+FROM n WHERE net_requirement > 0 ORDER BY rank LIMIT 30
+""")

@@ -309,3 +309,93 @@ def relationship_health(sources: list[tuple[str, str, DataFrame]], references: d
         F.coalesce("matched_keys", F.lit(0)).cast("bigint").alias("matched_keys"),
         (F.coalesce("distinct_keys", F.lit(0)) - F.coalesce("matched_keys", F.lit(0))).cast("bigint")
         .alias("orphan_keys"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+
+def _reference_sql() -> dict[str, str]:
+    from chainlens.functions.sqltext import sql_date, sql_null_text, sql_number
+    from chainlens.sources.feed import BUSINESS_COLUMNS, NUMBER_COLUMNS, feed_sql
+
+    def num(c):
+        return sql_number(sql_null_text(c))
+
+    def date(c):
+        return sql_date(sql_null_text(c))
+
+    def present(c):
+        return f"{sql_null_text(c)} IS NOT NULL"
+
+    fails = [f"CASE WHEN {present(c)} AND ({num(c)} IS NULL OR {num(c)} < 0) THEN '{label}' END"
+             for c, label in CHECKED_NUMBERS]
+    fails += [f"CASE WHEN {present(c)} AND {date(c)} IS NULL THEN '{label}' END" for c, label in CHECKED_DATES]
+    reason = f"concat_ws('; ', {', '.join(fails)})"
+    quarantine = feed_sql(f"""
+SELECT * FROM (SELECT nullif({reason}, '') AS quarantine_reason, {", ".join(QUARANTINE_COLUMNS)} FROM current_lines)
+WHERE quarantine_reason IS NOT NULL
+""")
+    checks = []
+    for c, label in CHECKED_NUMBERS:
+        checks.append(("High", f"Invalid numeric token in {label}", f"{present(c)} AND {num(c)} IS NULL"))
+        checks.append(("High", f"Negative {label}", f"{num(c)} < 0"))
+    o, d, r, p = date("order_date"), date("delivery_date"), date("received_date"), date("promised_date")
+    lead = num("lead_time_days")
+    checks += [("High", "Receipt before order date", f"{r} < {o}"), ("High", "Ship/delivery before order date", f"{d} < {o}"),
+               ("Medium", "Late delivery", f"{d} > {p}"), ("High", "Impossible lead time", f"{lead} < 0 OR {lead} > 365"),
+               ("Medium", "Actual before planned date", f"{d} < {p}"),
+               ("Medium", "Missing currency on cost rows", f"{sql_null_text('currency')} IS NULL")]
+    parts = ["SELECT 'High' AS severity, 'Duplicate business key' AS issue, "
+             "count(*) - count(DISTINCT order_id) - max(CASE WHEN order_id IS NULL THEN 1 ELSE 0 END) AS rows "
+             "FROM current_lines"]
+    parts += [f"SELECT '{s}', '{i}', count(*) FILTER (WHERE coalesce({cond}, false)) FROM current_lines"
+              for s, i, cond in checks]
+    parts += [f"SELECT 'Medium', 'Mixed currency', CAST(count(DISTINCT {sql_null_text('currency')}) > 1 AS BIGINT) "
+              "FROM current_lines",
+              f"SELECT 'Medium', 'Mixed UOM', CAST(count(DISTINCT {sql_null_text('uom')}) > 1 AS BIGINT) FROM current_lines",
+              f"SELECT 'Medium', 'SKU mapped to multiple product names', count(*) FROM (SELECT {sql_null_text('sku_code')} AS s "
+              f"FROM current_lines WHERE {sql_null_text('sku_code')} IS NOT NULL GROUP BY 1 "
+              f"HAVING count(DISTINCT {sql_null_text('product_name')}) > 1)"]
+    validation = feed_sql("SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE rows > 0")
+    numeric = feed_sql("\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS sd, min({c}) AS min, "
+        f"quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75, "
+        f"max({c}) AS max FROM clean_feed" for c in NUMBER_COLUMNS))
+    texts = ["source_file", "sheet"] + [c for c in BUSINESS_COLUMNS if c in TEXT_FIELDS]
+    categorical = feed_sql("\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, (SELECT count(DISTINCT {c}) FROM clean_feed) AS distinct_values, "
+        f"coalesce((SELECT {c} FROM clean_feed WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} COLLATE \"C\" LIMIT 1), '') AS mode, "
+        f"coalesce((SELECT count(*) FROM clean_feed WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} COLLATE \"C\" LIMIT 1), 0) AS mode_count"
+        for c in texts[:20]))
+    return {"feed_quarantine_split": quarantine, "feed_validation_report": validation, "numeric_summary": numeric,
+            "categorical_summary": categorical}
+
+
+TEXT_FIELDS = [clean for _, clean, kind in FEED_FIELDS if kind == "text"]
+REFERENCE_SQL = _reference_sql()
+
+# Reference SQL: quarantined current lines with their reasons.
+FEED_QUARANTINE_SPLIT_SQL = REFERENCE_SQL["feed_quarantine_split"]
+
+# Reference SQL: validation issue counts.
+FEED_VALIDATION_REPORT_SQL = REFERENCE_SQL["feed_validation_report"]
+
+# Reference SQL: numeric column summary.
+NUMERIC_SUMMARY_SQL = REFERENCE_SQL["numeric_summary"]
+
+# Reference SQL: text column summary.
+CATEGORICAL_SUMMARY_SQL = REFERENCE_SQL["categorical_summary"]
+
+_REL_SOURCES = [("sku", "feed_rows", "sku_code"), ("sku", "po_lines", "sku"), ("sku", "stock_positions", "sku"),
+                ("sku", "stock_lots", "sku"), ("sku", "warehouse_tasks", "sku"), ("sku", "production_runs", "sku"),
+                ("sku", "bom_links", "parent_sku"), ("sku", "bom_links", "component_sku"),
+                ("shipment_id", "feed_rows", "shipment_id"), ("shipment_id", "shipment_events", "shipment_id"),
+                ("order_id", "shipments", "order_id")]
+_REL_REFS = {"sku": ("sku_master", "sku"), "shipment_id": ("shipments", "shipment_id"), "order_id": ("feed_rows", "order_id")}
+
+# Reference SQL: matched and orphan keys per source column.
+RELATIONSHIP_HEALTH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{k}' AS key_name, '{t}.{c}' AS source, count(*) AS distinct_keys, count(r.v) AS matched_keys, "
+    f"count(*) - count(r.v) AS orphan_keys FROM (SELECT DISTINCT {c} AS v FROM {t} WHERE {c} IS NOT NULL) s "
+    f"LEFT JOIN (SELECT DISTINCT {_REL_REFS[k][1]} AS v FROM {_REL_REFS[k][0]}) r ON s.v = r.v"
+    for k, t, c in _REL_SOURCES)

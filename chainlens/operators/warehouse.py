@@ -70,3 +70,68 @@ def warehouse_process_summary(process: DataFrame) -> DataFrame:
         F.count_if(F.col("sla_breach")).cast("bigint").alias("breaches"))
     return g.select(F.when(F.col("gid") == 0, F.lit("warehouse")).otherwise(F.lit("all")).alias("level"),
                     "warehouse_id", "avg_dock_to_stock_hours", "avg_pick_hours", "avg_picks_per_hour", "breaches")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+_HOURS = "(epoch_us(end_time) - epoch_us(start_time)) / 3600000000.0"
+
+# Reference SQL: warehouse headline figures.
+WAREHOUSE_KPIS_SQL = """
+SELECT CASE WHEN coalesce(sum(space_capacity_cbm), 0) <> 0 THEN 100 * coalesce(sum(space_used_cbm), 0) / sum(space_capacity_cbm)
+            ELSE 0 END AS space_pct,
+       CASE WHEN coalesce(sum(picks), 0) <> 0 THEN 100 * coalesce(sum(accurate_picks), 0) / sum(picks) ELSE 0 END AS accuracy_pct,
+       coalesce(sum(inbound_qty), 0) AS inbound, coalesce(sum(outbound_qty), 0) AS outbound,
+       coalesce(sum(inbound_qty), 0) - coalesce(sum(outbound_qty), 0) AS net_flow
+FROM warehouse_tasks
+"""
+
+# Reference SQL: monthly flow.
+WAREHOUSE_FLOW_SQL = """
+SELECT CAST(date_trunc('month', start_time) AS DATE) AS period, coalesce(sum(inbound_qty), 0) AS inbound,
+       coalesce(sum(outbound_qty), 0) AS outbound FROM warehouse_tasks WHERE start_time IS NOT NULL GROUP BY 1
+"""
+
+# Reference SQL: picking accuracy per warehouse.
+PICKING_ACCURACY_SQL = """
+SELECT warehouse_id, coalesce(sum(picks), 0) AS picks, coalesce(sum(accurate_picks), 0) AS accurate_picks,
+       CASE WHEN coalesce(sum(picks), 0) <> 0 THEN 100 * coalesce(sum(accurate_picks), 0) / sum(picks) END AS accuracy_pct
+FROM warehouse_tasks GROUP BY warehouse_id
+"""
+
+# Reference SQL: storage utilisation per warehouse.
+STORAGE_UTILIZATION_SQL = """
+SELECT warehouse_id, coalesce(sum(space_used_cbm), 0) AS space_used, coalesce(sum(space_capacity_cbm), 0) AS space_capacity,
+       CASE WHEN coalesce(sum(space_capacity_cbm), 0) <> 0
+            THEN 100 * coalesce(sum(space_used_cbm), 0) / sum(space_capacity_cbm) END AS utilization_pct
+FROM warehouse_tasks GROUP BY warehouse_id
+"""
+
+# Reference SQL: productivity per warehouse.
+WAREHOUSE_PRODUCTIVITY_SQL = f"""
+WITH g AS (SELECT warehouse_id, coalesce(sum(picks), 0) AS picks, coalesce(sum(accurate_picks), 0) AS accurate_picks,
+                  coalesce(sum({_HOURS}), 0) AS hours FROM warehouse_tasks GROUP BY warehouse_id)
+SELECT *, CASE WHEN hours <> 0 THEN picks / hours ELSE 0 END AS picks_per_hour,
+       CASE WHEN picks <> 0 THEN 100 * accurate_picks / picks ELSE 0 END AS accuracy_pct FROM g
+"""
+
+_PROCESS = f"""
+WITH p AS (SELECT task_id, warehouse_id, coalesce(worker_id, 'Unspecified') AS worker,
+                  (epoch_us(putaway_time) - epoch_us(dock_time)) / 3600000000.0 AS d, {_HOURS} AS h,
+                  coalesce(picks, 1) AS pk FROM warehouse_tasks),
+q AS (SELECT task_id, warehouse_id, worker, coalesce(d, 0) AS dock_to_stock_hours, coalesce(h, 0) AS pick_hours,
+             coalesce(CASE WHEN h <> 0 THEN pk / h END, 0) AS picks_per_hour, coalesce(d > 24, false) AS sla_breach FROM p)
+"""
+
+# Reference SQL: per-task process times.
+WAREHOUSE_PROCESS_SQL = _PROCESS + "SELECT * FROM q"
+
+# Reference SQL: process summary per warehouse and overall.
+WAREHOUSE_PROCESS_SUMMARY_SQL = _PROCESS + """
+SELECT 'warehouse' AS level, warehouse_id, avg(dock_to_stock_hours) AS avg_dock_to_stock_hours,
+       avg(pick_hours) AS avg_pick_hours, avg(picks_per_hour) AS avg_picks_per_hour,
+       count(*) FILTER (WHERE sla_breach) AS breaches FROM q GROUP BY warehouse_id
+UNION ALL
+SELECT 'all', NULL, avg(dock_to_stock_hours), avg(pick_hours), avg(picks_per_hour), count(*) FILTER (WHERE sla_breach)
+FROM q
+"""

@@ -179,3 +179,77 @@ def feed_sql(sql: str) -> str:
     from chainlens.functions.sqltext import with_views
 
     return with_views(sql, FEED_VIEWS)
+
+
+_ALL = ", ".join(CLEAN_COLUMNS)
+
+# Reference SQL: the clean feed (snapshot and incremental ingest give the same rows).
+CLEAN_FEED_QUERY_SQL = feed_sql(f"SELECT {_ALL} FROM clean_feed")
+
+# Reference SQL: nulls filled with zero (text '0'), timestamps kept.
+FILL_NULLS_ZERO_SQL = feed_sql("SELECT " + ", ".join(
+    [c for c in LANDING_COLUMNS]
+    + [(f"coalesce({c}, 0.0) AS {c}" if k in ("number", "flag") else f"coalesce({c}, '0') AS {c}" if k == "text" else c)
+       for _, c, k in FEED_FIELDS]) + " FROM clean_feed")
+
+# Reference SQL: rows with a value in every column.
+DROP_INCOMPLETE_ROWS_SQL = feed_sql(f"SELECT {_ALL} FROM clean_feed WHERE " + " AND ".join(
+    f"{c} IS NOT NULL" for c in CLEAN_COLUMNS))
+
+# Reference SQL: first row of each group of equal business rows.
+DEDUPE_ROWS_SQL = feed_sql(f"""
+SELECT {_ALL} FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(BUSINESS_COLUMNS)}
+                                                  ORDER BY source_file, sheet, line_no) AS _rn FROM clean_feed)
+WHERE _rn = 1
+""")
+
+# Reference SQL: rows of the first half of 2024.
+FILTER_DATE_RANGE_SQL = feed_sql(f"""
+SELECT {_ALL} FROM clean_feed WHERE date >= TIMESTAMP '2024-01-01' AND date < TIMESTAMP '2024-07-01'
+""")
+
+# Reference SQL: rows in the chosen regions, carriers and currencies.
+FILTER_DIMENSIONS_SQL = feed_sql(f"""
+SELECT {_ALL} FROM clean_feed WHERE region IN ('Northvale', 'Eastmere') AND carrier IN ('SwiftLane', 'RouteMax')
+AND currency IN ('BDT', 'USD')
+""")
+
+# Reference SQL: rows in the chosen fiscal periods.
+FILTER_FISCAL_PERIODS_SQL = feed_sql(f"""
+SELECT {_ALL} FROM clean_feed WHERE strftime(date, '%Y-%m') IN ('2024-03', '2025-11')
+""")
+
+_TOKENS = ", ".join(RAW_NUMBER_COLUMNS)
+_DATES = ", ".join(RAW_DATE_COLUMNS)
+
+
+def _dictionary_sql(cols: str, parse) -> str:
+    return f"""
+WITH t AS (SELECT DISTINCT raw_text FROM (SELECT unnest([{cols}]) AS raw_text FROM feed_rows) WHERE raw_text IS NOT NULL)
+SELECT raw_text, {parse('raw_text')} AS value, {parse('raw_text')} IS NOT NULL AS valid FROM t
+"""
+
+
+def _number(x: str) -> str:
+    from chainlens.functions.sqltext import sql_number
+
+    return sql_number(x)
+
+
+def _date(x: str) -> str:
+    from chainlens.functions.sqltext import sql_date
+
+    return sql_date(x)
+
+
+# Reference SQL: numeric token dictionary.
+PARSE_NUMERIC_TEXT_SQL = _dictionary_sql(_TOKENS, _number)
+
+# Reference SQL: date text dictionary.
+PARSE_DATE_TEXT_SQL = _dictionary_sql(_DATES, _date)
+
+# Reference SQL: monthly demand per item over the clean feed.
+DEMAND_BY_MONTH_SQL = feed_sql("""
+SELECT sku, CAST(date_trunc('month', date) AS DATE) AS period, sum(demand) AS demand, count(*) AS lines
+FROM clean_feed WHERE date IS NOT NULL AND demand IS NOT NULL GROUP BY 1, 2
+""")

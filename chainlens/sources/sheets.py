@@ -48,3 +48,11 @@ def read_csv(spark: SparkSession, paths: str | list[str], sheet: str = "CSV_Data
     cleaned = [F.when((trim_ws(F.col(f"`{c}`")) == "") | trim_ws(F.col(f"`{c}`")).isin(NULL_TOKENS), nulls)
                .otherwise(F.col(f"`{c}`")).alias(c) for c in names]
     return df.select(F.input_file_name().alias("source_file"), F.lit(sheet).alias("sheet"), *cleaned)
+
+
+# Reference SQL: purchase-order lines stacked with shipments by column name.
+STACK_SHEETS_SQL = """
+SELECT 'po_lines' AS source_sheet, * FROM po_lines
+UNION ALL BY NAME
+SELECT 'shipments' AS source_sheet, * FROM shipments
+"""

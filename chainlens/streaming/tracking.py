@@ -73,3 +73,26 @@ def track_shipments(spark: SparkSession, landing: str, state_path: str, checkpoi
 
 def read_tracking(spark: SparkSession, state_path: str, name: str) -> DataFrame:
     return read_state(spark, state_path, [name])[1][name]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
+
+_EVENTS = """
+WITH e AS (SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS _rn FROM shipment_events) WHERE _rn = 1)
+"""
+
+# Reference SQL: tracking state per shipment.
+SHIPMENT_TRACKING_SQL = _EVENTS + """
+SELECT shipment_id, count(DISTINCT event_id) AS events, min(event_time) AS first_event_time,
+       max(event_time) AS last_event_time, upper(arg_max_null(event_type, (event_time, event_id))) AS last_event_type,
+       arg_max_null(location, (event_time, event_id)) AS last_location, bool_or(upper(event_type) = 'DELIVERED') AS delivered,
+       bool_or(upper(event_type) = 'EXCEPTION') AS exception
+FROM e GROUP BY shipment_id
+"""
+
+# Reference SQL: daily scan counts.
+SCAN_COUNTS_DAILY_SQL = _EVENTS + """
+SELECT CAST(event_time AS DATE) AS day, upper(event_type) AS event_type, count(DISTINCT event_id) AS scans,
+       count(DISTINCT shipment_id) AS shipments FROM e GROUP BY 1, 2
+"""
