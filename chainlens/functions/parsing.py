@@ -43,14 +43,27 @@ def null_text(c: Column) -> Column:
     return F.when((t == "") | t.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
+_LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
 def number_text(c: Column) -> Column:
-    """The cleaned numeric text: trimmed, '(x)' as '-x', marks, currency words and spaces removed."""
-    t = trim_ws(c)
-    t = F.regexp_replace(t, "^\\((.*)\\)$", "-$1")
-    t = F.regexp_replace(t, "[" + AMOUNT_MARKS.replace("$", "\\$") + "]", "")
-    # Currency words and white space go in one pass; word boundaries are judged on
-    # the text before any removal, as when the two steps run one after the other.
-    return F.regexp_replace(t, "(?i)\\b(" + "|".join(CURRENCY_WORDS) + ")\\b|" + _WS, "")
+    """The cleaned numeric text: trimmed, '(x)' as '-x', marks, currency words and spaces removed.
+
+    Mostly plain string functions (translate, substring); the word regex only
+    runs on text that holds a letter.  Word boundaries are judged after the
+    marks are gone and before white space is removed, as the rule says.
+    """
+    return number_text_trimmed(trim_ws(c))
+
+
+def number_text_trimmed(t: Column) -> Column:
+    """number_text for text that is already trimmed."""
+    negative = t.startswith("(") & t.endswith(")") & (F.length(t) >= 2)
+    t = F.when(negative, F.concat(F.lit("-"), t.substr(F.lit(2), F.length(t) - 2))).otherwise(t)
+    t = F.translate(t, AMOUNT_MARKS, "")
+    has_letter = F.length(F.translate(t, _LETTERS, "")) < F.length(t)
+    t = F.when(has_letter, F.regexp_replace(t, "(?i)\\b(" + "|".join(CURRENCY_WORDS) + ")\\b", "")).otherwise(t)
+    return F.translate(t, TRIM_CHARS, "")
 
 
 def parse_number(c: Column) -> Column:
@@ -130,8 +143,12 @@ def parse_date_parts(layout: Column, parts: Column) -> Column:
 
 
 def date_parts(t: Column) -> Column:
-    """The digit and letter runs of a date text, in order."""
-    return F.regexp_extract_all(t, F.lit("(\\d+|[A-Za-z]+)"), 1)
+    """The parts of a date text between its separators (- / . space :), in order.
+
+    Only used for texts whose shape matched a layout, where every separator is
+    a single character, so a one-character split gives the digit and letter runs.
+    """
+    return F.split(F.translate(t, "-/.:", "    "), " ")
 
 
 def parse_date(c: Column) -> Column:

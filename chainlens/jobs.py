@@ -519,7 +519,8 @@ def pack_data_quality(spark: SparkSession, base: str) -> DataFrame:
         ("quality_summary", quality.quality_summary(f, feed_src.BUSINESS_COLUMNS),
          {"duplicate_rows": F.max("duplicate_rows")}),
         ("feed_validation_report", quality.validation_report(cur), {"issue_rows": packs.total("rows")}),
-        ("feed_quarantine_split", quality.quarantine_split(cur)[1], {"failed_rows": F.count(F.lit(1))}),
+        ("feed_quarantine_split", quality.quarantine_split(feed_src.read_landed(spark, base))[1],
+         {"failed_rows": F.count(F.lit(1))}),
         ("business_calendar", explore.business_calendar(f), {"working_days": packs.count_true("working_day")}),
     ])
 
@@ -579,7 +580,7 @@ def pack_inventory_exceptions(spark: SparkSession, base: str) -> DataFrame:
     return packs.run_pack([
         ("inventory_risk", inventory.inventory_risk(f), _risk_figures(False)),
         ("abc_xyz", inventory.abc_xyz(f), {"classes": F.count_distinct("abc_xyz")}),
-        ("feed_quarantine_split", quality.quarantine_split(feed_src.current_raw_lines(spark, base))[1],
+        ("feed_quarantine_split", quality.quarantine_split(feed_src.read_landed(spark, base))[1],
          {"failed_rows": F.count(F.lit(1))}),
     ])
 
@@ -617,7 +618,7 @@ def feed_clean_snapshot(spark: SparkSession, base: str) -> DataFrame:
 def feed_quarantine_split(spark: SparkSession, base: str) -> DataFrame:
     """Write passing lines to the clean table and quarantined lines to their own table."""
     out = work_dir(spark, "feed_quarantine_split")
-    passing, quarantined = quality.quarantine_split(feed_src.current_raw_lines(spark, base))
+    passing, quarantined = quality.quarantine_split(feed_src.read_landed(spark, base))
     feed_src.parse_lines(passing).write.mode("overwrite").parquet(f"{out}/clean")
     quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
@@ -673,7 +674,7 @@ def report_bundle_export(spark: SparkSession, base: str) -> DataFrame:
         "column_profile": column_profile(spark, base),
         "quality_summary": quality.quality_summary(f, feed_src.BUSINESS_COLUMNS),
         "feed_validation_report": quality.validation_report(cur),
-        "feed_quarantine_split": quality.quarantine_split(cur)[1],
+        "feed_quarantine_split": quality.quarantine_split(feed_src.read_landed(spark, base))[1],
         "forecast_moving_average": demand.forecast_moving_average(f),
         "inventory_aging": inventory.inventory_aging(read_table(spark, base, "stock_lots"), AS_OF),
         "contract_compliance": procurement.contract_compliance(po),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.parsing import null_text, parse_date, parse_flag, parse_number
 from chainlens.functions.quantiles import grouped_quantiles
-from chainlens.sources.feed import FEED_FIELDS, RAW_DATE_COLUMNS, RAW_NUMBER_COLUMNS
+from chainlens.sources.feed import FEED_FIELDS, RAW_DATE_COLUMNS, RAW_NUMBER_COLUMNS, current_lines, parse_columns
 
 _TYPE_NAMES = {"long": "bigint", "integer": "int", "timestamp_ntz": "timestamp", "string": "string",
                "double": "double", "boolean": "boolean", "timestamp": "timestamp"}
@@ -130,19 +130,26 @@ def _parse_by_kind(raw: str, kind: str) -> Column:
 
 def mapping_coverage(current: DataFrame) -> DataFrame:
     """Per raw column: its role (clean name), confidence (High when one name contains the
-    other), values present after the null-token rule and values that parse for the role."""
-    aggs = []
-    for raw, clean, kind in FEED_FIELDS:
-        aggs.append(F.count(null_text(F.col(raw))).alias(f"nn_{raw}"))
-        aggs.append(F.count(_parse_by_kind(raw, kind)).alias(f"ok_{raw}"))
-    a = current.agg(*aggs)
-    rows = []
-    for raw, clean, kind in FEED_FIELDS:
-        conf = "High" if (raw in clean or clean in raw) else "Medium"
-        rows.append(F.struct(F.lit(raw).alias("column_name"), F.lit(clean).alias("role"),
-                             F.lit(conf).alias("confidence"), F.col(f"nn_{raw}").cast("bigint").alias("non_null"),
-                             F.col(f"ok_{raw}").cast("bigint").alias("usable")))
-    return a.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    other), values present after the null-token rule and values that parse for the role.
+
+    Columns are unpivoted to (column, kind, value), so each parsing rule appears
+    once in the plan; the counts are one keyed aggregate with map-side combine.
+    """
+    long = current.select(F.explode(F.array(*[
+        F.struct(F.lit(raw).alias("column_name"), F.lit(kind).alias("kind"), F.col(raw).alias("v"))
+        for raw, _, kind in FEED_FIELDS])).alias("x")).select("x.*")
+    v = null_text(F.col("v"))
+    usable = (F.when(F.col("kind") == "number", parse_number(v).isNotNull())
+              .when(F.col("kind") == "date", parse_date(v).isNotNull())
+              .when(F.col("kind") == "flag", parse_flag(v).isNotNull())
+              .otherwise(v.isNotNull()))
+    g = long.groupBy("column_name").agg(F.count_if(v.isNotNull()).alias("non_null"), F.count_if(usable).alias("usable"))
+    roles = current.sparkSession.createDataFrame(
+        [(raw, clean, "High" if (raw in clean or clean in raw) else "Medium", i)
+         for i, (raw, clean, _) in enumerate(FEED_FIELDS)], "column_name string, role string, confidence string, _i int")
+    return roles.join(g, "column_name", "left").orderBy("_i").select(
+        "column_name", "role", "confidence", F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"),
+        F.coalesce("usable", F.lit(0)).cast("bigint").alias("usable"))
 
 
 def _distinct_raw(landed: DataFrame, cols: list[str]) -> DataFrame:
@@ -172,26 +179,29 @@ ID_TOKENS = ["id", "sku", "code"]
 
 def infer_column_types(landed: DataFrame, skip: list[str] | None = None) -> DataFrame:
     """Decide per text column whether it holds dates, numbers or text, from its name and
-    the share of values that parse (one aggregate pass over all columns)."""
+    the share of values that parse.
+
+    Columns are unpivoted to (column, value) so each parsing rule appears once
+    in the plan; the counts are one keyed aggregate with map-side combine.
+    """
     skip = skip or []
     cols = [f.name for f in landed.schema.fields if f.dataType.typeName() == "string" and f.name not in skip]
-    aggs = []
-    for c in cols:
-        aggs += [F.count(c).alias(f"nn_{c}"), F.count(parse_date(F.col(c))).alias(f"d_{c}"),
-                 F.count(parse_number(F.col(c))).alias(f"n_{c}")]
-    a = landed.agg(*aggs)
-    rows = []
-    for c in cols:
-        nn, dp, np_ = F.col(f"nn_{c}"), F.col(f"d_{c}"), F.col(f"n_{c}")
-        date_name = any(h in c for h in DATE_NAME_HINTS)
-        num_name = any(h in c for h in NUMERIC_NAME_HINTS)
-        id_like = any(t in ID_TOKENS for t in c.split("_"))
-        is_date = (F.lit(date_name) | (dp >= 0.7 * nn)) & (dp >= F.greatest(F.lit(1), F.floor(0.5 * nn)))
-        is_num = F.lit(not id_like) & ((np_ >= 0.75 * nn) | (F.lit(num_name) & (np_ >= 0.5 * nn)))
-        kind = F.when(is_date, "date").when(is_num, "numeric").otherwise("text")
-        rows.append(F.struct(F.lit(c).alias("column_name"), kind.alias("kind"), nn.cast("bigint").alias("non_null"),
-                             dp.cast("bigint").alias("date_parsed"), np_.cast("bigint").alias("number_parsed")))
-    return a.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    long = landed.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v"))
+                                             for c in cols])).alias("x")).select("x.*")
+    g = long.groupBy("column_name").agg(
+        F.count("v").alias("nn"), F.count(parse_date(F.col("v"))).alias("dp"),
+        F.count(parse_number(F.col("v"))).alias("np"))
+    rules = landed.sparkSession.createDataFrame(
+        [(c, any(h in c for h in DATE_NAME_HINTS), any(h in c for h in NUMERIC_NAME_HINTS),
+          any(t in ID_TOKENS for t in c.split("_")), i) for i, c in enumerate(cols)],
+        "column_name string, date_name boolean, num_name boolean, id_like boolean, _i int")
+    j = rules.join(g, "column_name", "left").orderBy("_i")
+    nn, dp, np_ = (F.coalesce(F.col(c), F.lit(0)) for c in ("nn", "dp", "np"))
+    is_date = (F.col("date_name") | (dp >= 0.7 * nn)) & (dp >= F.greatest(F.lit(1), F.floor(0.5 * nn)))
+    is_num = ~F.col("id_like") & ((np_ >= 0.75 * nn) | (F.col("num_name") & (np_ >= 0.5 * nn)))
+    kind = F.when(is_date, "date").when(is_num, "numeric").otherwise("text")
+    return j.select("column_name", kind.alias("kind"), nn.cast("bigint").alias("non_null"),
+                    dp.cast("bigint").alias("date_parsed"), np_.cast("bigint").alias("number_parsed"))
 
 
 # Raw columns checked by validation and quarantine, with the labels used in reports.
@@ -212,22 +222,33 @@ def quarantine_reasons(current: DataFrame) -> DataFrame:
     """Current lines with a quarantine_reason: failing labels joined by '; ' (NULL if none).
 
     A number fails when present and unparseable or negative; a date when present
-    and unparseable.  Null and null-token values pass.
+    and unparseable.  Null and null-token values pass.  The checked columns are
+    parsed once, with the clean feed's two-step projection, beside the raw text.
     """
+    specs = [(raw, f"_q_{raw}", "number") for raw, _ in CHECKED_NUMBERS] + \
+            [(raw, f"_q_{raw}", "date") for raw, _ in CHECKED_DATES]
+    typed = parse_columns(current, specs, current.columns, presence=True)
     fails = []
+    # Each parsed value appears once, so a filter pushed through these projections
+    # does not repeat the parsing code.
     for raw, label in CHECKED_NUMBERS:
-        v = parse_number(null_text(F.col(raw)))
-        fails.append(F.when(_present(raw) & (v.isNull() | (v < 0)), F.lit(label)))
+        ok = F.coalesce(F.col(f"_q_{raw}") >= 0, F.lit(False))
+        fails.append(F.when(F.col(f"_has__q_{raw}") & ~ok, F.lit(label)))
     for raw, label in CHECKED_DATES:
-        fails.append(F.when(_present(raw) & parse_date(null_text(F.col(raw))).isNull(), F.lit(label)))
+        fails.append(F.when(F.col(f"_has__q_{raw}") & F.col(f"_q_{raw}").isNull(), F.lit(label)))
     reason = F.concat_ws("; ", *fails)
-    return current.withColumn("quarantine_reason", F.when(reason != "", reason))
+    return typed.select(*current.columns, F.when(reason != "", reason).alias("quarantine_reason"))
+
 
+def quarantine_split(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(passing lines, quarantined lines with reasons and raw values) of the current lines;
+    together they are the current lines.
 
-def quarantine_split(current: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passing lines, quarantined lines with reasons and raw values); together they are the
-    current lines."""
-    tagged = quarantine_reasons(current)
+    Reasons are judged on every landed line before the latest load of each line
+    is picked, so the split's filter stays above that window and is not folded
+    into the parsing (which would repeat its code).
+    """
+    tagged = current_lines(quarantine_reasons(landed))
     passing = tagged.filter(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
     quarantined = tagged.filter(F.col("quarantine_reason").isNotNull()).select("quarantine_reason",
                                                                                *QUARANTINE_COLUMNS)
@@ -237,39 +258,38 @@ def quarantine_split(current: DataFrame) -> tuple[DataFrame, DataFrame]:
 def validation_report(current: DataFrame) -> DataFrame:
     """Rule violations of the current lines as (severity, issue, rows), issues with rows > 0.
 
-    One aggregate pass counts every row rule; the per-sku product rule is a
-    second, keyed aggregate.
+    The checked columns are parsed once (two-step projection); one aggregate
+    pass counts every row rule; the per-sku product rule is a second, keyed
+    aggregate.
     """
-    def num(raw):
-        return parse_number(null_text(F.col(raw)))
-
-    def date(raw):
-        return parse_date(null_text(F.col(raw)))
-
-    order, delivery = date("order_date"), date("delivery_date")
-    received, promised = date("received_date"), date("promised_date")
-    lead = num("lead_time_days")
+    specs = [(raw, f"_v_{raw}", "number") for raw, _ in CHECKED_NUMBERS] + [
+        ("lead_time_days", "_lead", "number"), ("order_date", "_order", "date"), ("delivery_date", "_delivery", "date"),
+        ("received_date", "_received", "date"), ("promised_date", "_promised", "date"),
+        ("currency", "_currency", "text"), ("uom", "_uom", "text"), ("sku_code", "_sku", "text"),
+        ("product_name", "_product", "text")]
+    typed = parse_columns(current, specs, ["order_id"], presence=True)
+    order, delivery = F.col("_order"), F.col("_delivery")
+    received, promised, lead = F.col("_received"), F.col("_promised"), F.col("_lead")
     checks: list[tuple[str, str, Column]] = []
     for raw, label in CHECKED_NUMBERS:
-        checks.append(("High", f"Invalid numeric token in {label}", _present(raw) & num(raw).isNull()))
-        checks.append(("High", f"Negative {label}", num(raw) < 0))
+        v = F.col(f"_v_{raw}")
+        checks.append(("High", f"Invalid numeric token in {label}", F.col(f"_has__v_{raw}") & v.isNull()))
+        checks.append(("High", f"Negative {label}", v < 0))
     checks += [
         ("High", "Receipt before order date", received < order),
         ("High", "Ship/delivery before order date", delivery < order),
         ("Medium", "Late delivery", delivery > promised),
         ("High", "Impossible lead time", (lead < 0) | (lead > 365)),
         ("Medium", "Actual before planned date", delivery < promised),
-        ("Medium", "Missing currency on cost rows", null_text(F.col("currency")).isNull()),
+        ("Medium", "Missing currency on cost rows", F.col("_currency").isNull()),
     ]
-    currency, uom = null_text(F.col("currency")), null_text(F.col("uom"))
     aggs = [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)]
     aggs += [F.count(F.lit(1)).alias("_rows"), F.count_distinct(F.col("order_id")).alias("_ids"),
              F.max(F.col("order_id").isNull().cast("int")).alias("_null_id"),
-             F.count_distinct(currency).alias("_cur"), F.count_distinct(uom).alias("_uom")]
-    a = current.agg(*aggs)
-    sku, product = null_text(F.col("sku_code")), null_text(F.col("product_name"))
-    multi = current.select(sku.alias("sku"), product.alias("product")).filter(F.col("sku").isNotNull()) \
-        .groupBy("sku").agg(F.count_distinct("product").alias("p")).agg(
+             F.count_distinct("_currency").alias("_cur"), F.count_distinct("_uom").alias("_uom")]
+    a = typed.agg(*aggs)
+    multi = typed.select(F.col("_sku").alias("sku"), F.col("_product").alias("product")) \
+        .filter(F.col("sku").isNotNull()).groupBy("sku").agg(F.count_distinct("product").alias("p")).agg(
             F.count_if(F.col("p") > 1).alias("_multi"), F.lit(1).alias("_one"))
     j = a.withColumn("_one", F.lit(1)).join(multi, "_one")
     rows = [F.struct(F.lit("High").alias("severity"), F.lit("Duplicate business key").alias("issue"),

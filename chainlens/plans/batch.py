@@ -34,7 +34,7 @@ def analyze(spark: SparkSession, base_dir: str, out_dir: str, kpis: DataFrame |
         "cleaned_export": filtered,
         "quality_summary": quality.quality_summary(filtered, feed_src.BUSINESS_COLUMNS),
         "validation_report": quality.validation_report(current),
-        "quarantined_lines": quality.quarantine_split(current)[1],
+        "quarantined_lines": quality.quarantine_split(landed)[1],
         "snapshot": filtered.withColumn("month", month_start("date")),
     }
     if kpis is not None:

@@ -20,7 +20,7 @@ from chainlens.functions.parsing import (
     date_parts,
     date_tokens_layout,
     null_text,
-    number_text,
+    number_text_trimmed,
     parse_date_parts,
     parse_flag,
     parse_number_text,
@@ -94,38 +94,58 @@ def current_lines(landed: DataFrame) -> DataFrame:
     return landed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse and rename landed text lines into the clean-feed schema (row for row).
+def parse_columns(df: DataFrame, specs: list[tuple[str, str, str]], keep: list[str],
+                  presence: bool = False) -> DataFrame:
+    """Parse raw text columns (raw, out, kind) with the clean-feed rules, keeping `keep` columns.
 
-    Two projections: the first nulls tokens and normalises each value (numeric
-    text stripped of marks; date text split into its layout and parts); the
-    second builds the typed values.  Each normalised value is computed once and
-    the generated code of each step stays small.
+    Three projections, each reading the columns of the one before: null tokens
+    and trimming; normalising (numeric text stripped of marks; date text split
+    into its layout and parts); building the typed values.  Each step refers to
+    its input several times, so Catalyst keeps the projections apart and every
+    value is computed once with small generated code.  With presence, a boolean
+    _has_<out> tells whether the raw value was present after the null-token rule.
     """
     first = []
-    for raw, clean, kind in FEED_FIELDS:
+    for raw, out, kind in specs:
         c = null_text(F.col(raw))
+        if presence:
+            first.append(c.isNotNull().alias(f"_has_{out}"))
         if kind == "text":
-            first.append(c.alias(clean))
-        elif kind == "number":
-            first.append(number_text(c).alias(f"_n_{clean}"))
-        elif kind == "date":
-            t = trim_ws(c)
-            first.append(date_tokens_layout(t).alias(f"_l_{clean}"))
-            first.append(date_parts(t).alias(f"_p_{clean}"))
+            first.append(c.alias(out))
+        elif kind in ("number", "date"):
+            first.append(trim_ws(c).alias(f"_t_{out}"))
         else:
-            first.append(parse_flag(c).alias(clean))
-    staged = lines.select(*[F.col(c) for c in LANDING_COLUMNS], *first)
-
+            first.append(parse_flag(c).alias(out))
+    stage1 = df.select(*[F.col(c) for c in keep], *first)
     second = []
-    for _, clean, kind in FEED_FIELDS:
+    for _, out, kind in specs:
+        if presence:
+            second.append(F.col(f"_has_{out}"))
+        t = F.col(f"_t_{out}")
         if kind == "number":
-            second.append(parse_number_text(F.col(f"_n_{clean}")).alias(clean))
+            second.append(number_text_trimmed(t).alias(f"_n_{out}"))
         elif kind == "date":
-            second.append(parse_date_parts(F.col(f"_l_{clean}"), F.col(f"_p_{clean}")).alias(clean))
+            second.append(date_tokens_layout(t).alias(f"_l_{out}"))
+            second.append(date_parts(t).alias(f"_p_{out}"))
         else:
-            second.append(F.col(clean))
-    return staged.select(*[F.col(c) for c in LANDING_COLUMNS], *second)
+            second.append(F.col(out))
+    stage2 = stage1.select(*[F.col(c) for c in keep], *second)
+    third = []
+    for _, out, kind in specs:
+        if presence:
+            third.append(F.col(f"_has_{out}"))
+        if kind == "number":
+            third.append(parse_number_text(F.col(f"_n_{out}")).alias(out))
+        elif kind == "date":
+            third.append(parse_date_parts(F.col(f"_l_{out}"), F.col(f"_p_{out}")).alias(out))
+        else:
+            third.append(F.col(out))
+    return stage2.select(*[F.col(c) for c in keep], *third)
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse and rename landed text lines into the clean-feed schema (row for row)."""
+    return parse_columns(lines, FEED_FIELDS, LANDING_COLUMNS)
 
 
 def clean_feed_from(landed: DataFrame) -> DataFrame:

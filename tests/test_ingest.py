@@ -76,5 +76,5 @@ def test_quarantine_partitions_current_lines(spark, data_root):
     from chainlens.operators.quality import quarantine_split
 
     cur = feed.current_raw_lines(spark, f"{data_root}/odd")
-    passing, quarantined = quarantine_split(cur)
+    passing, quarantined = quarantine_split(feed.read_landed(spark, f"{data_root}/odd"))
     assert passing.count() + quarantined.count() == cur.count()
