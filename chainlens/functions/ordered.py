@@ -11,7 +11,10 @@ over a total order in a distributed way:
 4. add each block's carry from the blocks before it.
 
 The order must be total (ties broken by a key), so results do not depend on
-partitioning.
+partitioning.  The input is written once with a reliable checkpoint first:
+range partitioning samples its input in a separate job, and the block totals
+read it again, so without the checkpoint the upstream plan would run up to
+three times.
 """
 
 from __future__ import annotations
@@ -19,14 +22,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.session import checkpoint_root
+
 DEFAULT_BLOCKS = 64
 
 _BLK = "_blk"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write df once to the shared checkpoint folder and continue from there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _blocks(df: DataFrame, order: list[Column], blocks: int | None) -> DataFrame:
     n = blocks or max(DEFAULT_BLOCKS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartitionByRange(n, *order).withColumn(_BLK, F.spark_partition_id())
+    return materialize(df).repartitionByRange(n, *order).withColumn(_BLK, F.spark_partition_id())
 
 
 def running_sums(df: DataFrame, order: list[Column], values: dict[str, str], row_number: str | None = None,
@@ -72,7 +83,7 @@ def trailing_mean(df: DataFrame, order: list[Column], value: str, out: str, rows
     Each row's value is sent to the positions it covers (rows copies), then
     grouped by position: an equi-join and an aggregate, both partitioned.
     """
-    indexed = global_row_number(df, order, "_pos", blocks)
+    indexed = materialize(global_row_number(df, order, "_pos", blocks))
     spread = indexed.select(F.col("_pos"), F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("_k"),
                             F.col(value).alias("_v")) \
         .select((F.col("_pos") + F.col("_k")).alias("_pos"), "_v")

@@ -82,17 +82,6 @@ def parse_number_text(t: Column) -> Column:
     return F.when(F.abs(v) <= F.lit(_MAX_DOUBLE), v)
 
 
-def _ts(y: Column, m: Column, d: Column, hh: Column | None = None, mi: Column | None = None,
-        ss: Column | None = None) -> Column:
-    zero = F.lit(0)
-    return F.try_make_timestamp_ntz(
-        years=y, months=m, days=d,
-        hours=hh if hh is not None else zero,
-        mins=mi if mi is not None else zero,
-        secs=(ss if ss is not None else zero).cast("decimal(16,6)"),
-    )
-
-
 def _layout_shapes() -> dict[str, int]:
     """Every text shape (digits as 9, letters as a) of each date layout, with its index."""
     one_or_two = ["9", "99"]
@@ -126,20 +115,29 @@ def date_tokens_layout(t: Column) -> Column:
 
 
 def parse_date_parts(layout: Column, parts: Column) -> Column:
-    """Build the timestamp from a layout index and the text's digit/letter runs."""
-    def p(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i))
+    """Build the timestamp from a layout index and the text's parts.
+
+    The year, month and day parts are picked once and joined as yyyy-M-d text,
+    which try_to_date checks against the calendar (a DATE, so no time zone is
+    involved); the time of day is added as seconds when it is a valid time.
+    """
+    def p(i: Column | int) -> Column:
+        return F.try_element_at(parts, i if isinstance(i, Column) else F.lit(i))
 
-    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(p(2))).cast("int")
     ymd = layout.isin(1, 2, 6, 7)
     mdy = layout.isin(3, 4)
-    y = F.when(ymd, p(1)).when(mdy | (layout == 5), p(3)).cast("int")
-    m = F.when(ymd, p(2).cast("int")).when(mdy, p(1).cast("int")).when(layout == 5, F.nullif(month_no, F.lit(0)))
-    d = F.when(ymd, p(3)).when(mdy, p(2)).when(layout == 5, p(1)).cast("int")
-    hh = F.when(layout == 2, p(4)).when(layout == 4, p(4)).otherwise(F.lit("0")).cast("int")
-    mi = F.when(layout == 2, p(5)).when(layout == 4, p(5)).otherwise(F.lit("0")).cast("int")
+    year = p(F.when(ymd, 1).otherwise(3))
+    month_token = p(F.when(mdy, 1).otherwise(2))
+    day = p(F.when(ymd, 3).when(mdy, 2).otherwise(1))
+    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(month_token))
+    month = F.when(layout == 5, F.nullif(month_no, F.lit(0)).cast("string")).otherwise(month_token)
+    date = F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-M-d")
+    hh = F.when(layout.isin(2, 4), p(4)).otherwise(F.lit("0")).cast("int")
+    mi = F.when(layout.isin(2, 4), p(5)).otherwise(F.lit("0")).cast("int")
     ss = F.when(layout == 2, p(6)).otherwise(F.lit("0")).cast("int")
-    return F.when(layout.isNotNull(), _ts(y, m, d, hh, mi, ss))
+    time_ok = (hh <= 23) & (mi <= 59) & (ss <= 59) & (year.cast("int") >= 1)
+    secs = hh * 3600 + mi * 60 + ss
+    return F.when(layout.isNotNull() & time_ok, F.timestamp_add("SECOND", secs, date.cast("timestamp_ntz")))
 
 
 def date_parts(t: Column) -> Column:

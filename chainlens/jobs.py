@@ -26,6 +26,7 @@ from chainlens.operators import (
     warehouse,
 )
 from chainlens.plans import batch, bundle, kpis, packs
+from chainlens.functions.ordered import materialize
 from chainlens.session import work_dir
 from chainlens.sources import feed as feed_src
 from chainlens.sources import sheets, snapshot
@@ -499,8 +500,13 @@ def relationship_health(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ KPI snapshot and packs
 
 
+def _shared_feed(spark: SparkSession, base: str) -> DataFrame:
+    """The clean feed written once to the checkpoint folder, for jobs that read it several times."""
+    return materialize(_feed(spark, base))
+
+
 def _kpi_modules(spark: SparkSession, base: str) -> list[tuple[str, DataFrame]]:
-    f = _feed(spark, base)
+    f = _shared_feed(spark, base)
     return [("Demand", demand.demand_kpis(f)), ("Inventory", inventory.inventory_kpis(f)),
             ("Procurement", procurement.procurement_kpis(_po(spark, base))),
             ("Logistics", logistics.logistics_kpis(_ships(spark, base))),
@@ -513,7 +519,7 @@ def kpi_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pack_data_quality(spark: SparkSession, base: str) -> DataFrame:
-    f = _feed(spark, base)
+    f = _shared_feed(spark, base)
     cur = feed_src.current_raw_lines(spark, base)
     return packs.run_pack([
         ("quality_summary", quality.quality_summary(f, feed_src.BUSINESS_COLUMNS),
@@ -534,7 +540,7 @@ def _risk_figures(full: bool) -> dict:
 
 
 def pack_inventory_planning(spark: SparkSession, base: str) -> DataFrame:
-    f = _feed(spark, base)
+    f = _shared_feed(spark, base)
     aged = inventory.inventory_aging(read_table(spark, base, "stock_lots"), AS_OF)
     return packs.run_pack([
         ("inventory_risk", inventory.inventory_risk(f), _risk_figures(True)),
@@ -563,7 +569,7 @@ def pack_procurement(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pack_operations(spark: SparkSession, base: str) -> DataFrame:
-    f = _feed(spark, base)
+    f = _shared_feed(spark, base)
     return packs.run_pack([
         ("kpi_snapshot", kpi_snapshot(spark, base), {"metrics": F.count(F.lit(1))}),
         ("warehouse_process", warehouse.warehouse_process(_tasks(spark, base)),
@@ -576,7 +582,7 @@ def pack_operations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pack_inventory_exceptions(spark: SparkSession, base: str) -> DataFrame:
-    f = _feed(spark, base)
+    f = _shared_feed(spark, base)
     return packs.run_pack([
         ("inventory_risk", inventory.inventory_risk(f), _risk_figures(False)),
         ("abc_xyz", inventory.abc_xyz(f), {"classes": F.count_distinct("abc_xyz")}),

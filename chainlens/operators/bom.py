@@ -54,6 +54,7 @@ def bom_explosion(independent: DataFrame, links: DataFrame, on_hand: DataFrame)
     checkpoint_root(spark)
     edges = bom_links(links).checkpoint(eager=True)
     n_items = edges.select(F.explode(F.array("parent_sku", "component_sku")).alias("s")).distinct().count()
+    independent = independent.checkpoint(eager=True)
     wave = independent.select("sku", F.col("independent").alias("q")).filter(F.col("sku").isNotNull())
     dependent = None
     rounds = 0

@@ -19,7 +19,12 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "chainlens",
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: AQE on, UTC, no UI."""
+    """A session with the settings the jobs assume: AQE on, UTC, no UI.
+
+    hugeMethodLimit 8000 matches HotSpot's limit for compiling a method: wider
+    generated stages (the parsing of many text columns) then fall back to
+    per-expression code that the JIT does compile, instead of running interpreted.
+    """
     b = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -28,6 +33,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
     )
     for k, v in (extra or {}).items():
         b = b.config(k, v)
