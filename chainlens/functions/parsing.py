@@ -50,7 +50,7 @@ def number_text(c: Column) -> Column:
     """The cleaned numeric text: trimmed, '(x)' as '-x', marks, currency words and spaces removed.
 
     Mostly plain string functions (translate, substring); the word regex only
-    runs on text that holds a letter.  Word boundaries are judged after the
+    runs on text that holds a letter.  Word boundaries are found after the
     marks are gone and before white space is removed, as the rule says.
     """
     return number_text_trimmed(trim_ws(c))

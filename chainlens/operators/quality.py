@@ -1,7 +1,7 @@
 """Data quality: profiles, summaries, parsing dictionaries, type inference,
 validation rules, quarantine and key relationships.
 
-Rules that judge raw text (validation, quarantine, coverage) read the current
+Rules that check raw text (validation, quarantine, coverage) read the current
 landed lines and apply the clean feed's parsing rules themselves, so bad tokens
 are reported instead of silently becoming null.
 """
@@ -244,7 +244,7 @@ def quarantine_split(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(passing lines, quarantined lines with reasons and raw values) of the current lines;
     together they are the current lines.
 
-    Reasons are judged on every landed line before the latest load of each line
+    Reasons are found on every landed line before the latest load of each line
     is picked, so the split's filter stays above that window and is not folded
     into the parsing (which would repeat its code).
     """
@@ -307,7 +307,7 @@ def validation_report(current: DataFrame) -> DataFrame:
 
 
 def relationship_health(sources: list[tuple[str, str, DataFrame]], references: dict[str, DataFrame]) -> DataFrame:
-    """Per source column: distinct non-null keys, how many exist in the reference, and orphans.
+    """Per source column: distinct non-null keys, how many exist in the key table, and orphans.
 
     sources: (key_name, 'table.column', one-column DataFrame of values);
     references: key_name -> one-column DataFrame of reference values.  All

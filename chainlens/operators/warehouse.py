@@ -50,7 +50,7 @@ def warehouse_productivity(tasks: DataFrame) -> DataFrame:
 def warehouse_process(tasks: DataFrame, sla_hours: float = 24.0) -> DataFrame:
     """Per task: dock-to-stock hours, pick hours, picks per hour and SLA breach.
 
-    Undefined results become 0; the breach is judged before that filling.
+    Undefined results become 0; the breach is decided before that filling.
     """
     dts = hours_between("dock_time", "putaway_time")
     pick = hours_between("start_time", "end_time")

@@ -238,3 +238,21 @@ def test_landed_freight_sums_to_pool(spark):
 def test_snapshot_names():
     assert snapshot_name("9 Sales/2024") == "t_9_Sales_2024"
     assert len(snapshot_name("x" * 100)) == 60
+
+
+def test_conform_exports(spark):
+    from chainlens.sources.conform import conform, normalize_headers, role_name
+    from chainlens.sources.sheets import stack_sheets
+
+    # Made-up exports with differently named headers for the test.
+    a = spark.createDataFrame([("2024-01-05", " 1,200 ", "SKU-1")], "` Order Date ` string, `Units Sold` string, sku string")
+    b = spark.createDataFrame([("3/4/2024", "(7)", "SKU-2")], "orderDate string, qty string, item string")
+    a = normalize_headers(a)
+    assert a.columns == ["Order_Date", "Units_Sold", "sku"] and role_name("Units Sold") == "units_sold"
+    ca = conform(a, {"date": ("Order_Date", "date"), "demand": ("Units_Sold", "number"), "sku": ("sku", "text")})
+    cb = conform(b, {"date": ("orderDate", "date"), "demand": ("qty", "number"), "sku": ("item", "text")})
+    rows = sorted(stack_sheets({"a": ca, "b": cb}).collect(), key=lambda r: r.source_sheet)
+    assert [(r.source_sheet, r.date, r.demand, r.sku) for r in rows] == [
+        ("a", dt.datetime(2024, 1, 5), 1200.0, "SKU-1"), ("b", dt.datetime(2024, 3, 4), -7.0, "SKU-2")]
+    with pytest.raises(ValueError, match="not in the table"):
+        conform(b, {"date": ("Date", "date")})
