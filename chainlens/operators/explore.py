@@ -3,7 +3,7 @@ pivots, correlations, histograms, box statistics and the business calendar."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.sources.feed import feed_sql
@@ -208,8 +208,11 @@ def filter_options(df: DataFrame, roles: list[str], date: str = "date") -> DataF
     long = df.select(F.explode(F.array(*[F.struct(F.lit(r).alias("role"), F.col(r).alias("value"))
                                          for r in roles])).alias("o")).select("o.*")
     distinct = long.filter(F.col("value").isNotNull()).distinct()
-    ranked = distinct.withColumn(
-        "position", F.row_number().over(Window.partitionBy("role").orderBy(F.col("value").cast("binary"))))
+    # Positions come from a block-wise global row number minus each role's start,
+    # so one role with many values is not ranked in a single task.
+    numbered = running_sums(distinct, [F.col("role").asc(), F.col("value").asc()], {}, row_number="_pos")
+    starts = numbered.groupBy("role").agg(F.min("_pos").alias("_start"))
+    ranked = numbered.join(F.broadcast(starts), "role").withColumn("position", F.col("_pos") - F.col("_start") + 1)
     bounds = df.agg(F.min(date).alias("lo"), F.max(date).alias("hi")).filter(F.col("lo").isNotNull())
     fmt = "yyyy-MM-dd HH:mm:ss"
     b = bounds.select(F.explode(F.array(
