@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.sources.feed import feed_sql
-from chainlens.functions.exprs import mean0, month_start, ratio_or_zero, sd0, sum0
+from chainlens.functions.exprs import month_start, ratio_or_zero, sd0, sum0
 from chainlens.functions.ordered import trailing_mean
 
 
