@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.functions.exprs import month_start
+from chainlens.functions.ordered import materialize
 from chainlens.operators import filters, quality
 from chainlens.plans.bundle import write_bundle
 from chainlens.sources import feed as feed_src
@@ -24,7 +25,7 @@ def analyze(spark: SparkSession, base_dir: str, out_dir: str, kpis: DataFrame |
             dimensions: dict[str, list[str]] | None = None) -> DataFrame:
     landed = feed_src.read_landed(spark, base_dir)
     current = feed_src.current_lines(landed)
-    clean = feed_src.parse_lines(current)
+    clean = materialize(feed_src.parse_lines(current))
     if clean.limit(1).count() == 0:
         raise ValueError("no rows left after cleaning")
     filtered = filters.filter_dimensions(filters.filter_date_range(clean, start, end), dimensions or {})
