@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlens.llm import exact_dedup, simhash
+from chainlens.llm import exact_dedup, packing, simhash
 from chainlens.llm.common import documents
 
 
@@ -16,3 +16,8 @@ def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, its SimHash fingerprint and the group of near copies it belongs to."""
     return simhash.near_duplicates(documents(spark, base_dir), shingle=3, max_bits=2)
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents as token pieces packed into sequences of 2,048."""
+    return packing.pack(documents(spark, base_dir), packing.default_tokenizer(), end_id=1)
