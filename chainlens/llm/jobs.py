@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainlens.llm import exact_dedup, packing, simhash
+from chainlens.llm import decontaminate, exact_dedup, packing, simhash, toxicity
 from chainlens.llm.common import documents
+from chainlens.llm.sampling import id_remainder
+from chainlens.sources.tables import read_table
 
 
 def exact_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,3 +24,17 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as token pieces packed into sequences of 2,048."""
     return packing.pack(documents(spark, base_dir), packing.default_tokenizer(), end_id=1)
+
+
+def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the edits between them."""
+    return decontaminate.contaminated(documents(spark, base_dir), read_table(spark, base_dir, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned without a fifth of the labels, which is marked as held out."""
+    docs = documents(spark, base_dir)
+    labels = read_table(spark, base_dir, "labels").where(id_remainder(5) != 0)
+    scores = toxicity.toxicity_scores(docs, toxicity.fit(docs, labels))
+    return scores.select("doc_id", F.coalesce(id_remainder(5) == 0, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
