@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import decontaminate, exact_dedup, packing, simhash, toxicity
+from chainlens.llm import decontaminate, exact_dedup, packing, passages, simhash, toxicity
 from chainlens.llm.common import documents
 from chainlens.llm.sampling import id_remainder
 from chainlens.sources.tables import read_table
@@ -38,3 +38,8 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = toxicity.toxicity_scores(docs, toxicity.fit(docs, labels))
     return scores.select("doc_id", F.coalesce(id_remainder(5) == 0, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, how many words lie in passages of 20 words that occur earlier, and a digest of the rest."""
+    return passages.drop_repeated_passages(documents(spark, base_dir), window=20).drop("kept_text")
