@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import decontaminate, exact_dedup, packing, passages, simhash, toxicity
+from chainlens.llm import decontaminate, exact_dedup, language, packing, passages, simhash, toxicity, urls
 from chainlens.llm.common import documents
 from chainlens.llm.sampling import id_remainder
 from chainlens.sources.tables import read_table
@@ -43,3 +43,21 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, how many words lie in passages of 20 words that occur earlier, and a digest of the rest."""
     return passages.drop_repeated_passages(documents(spark, base_dir), window=20).drop("kept_text")
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learned without a third of the documents, which is marked as held out."""
+    docs = documents(spark, base_dir)
+    model = language.fit(docs.where(F.coalesce(id_remainder(3) != 1, F.lit(False))))
+    return language.predict_language(docs, model).select(
+        "doc_id", F.coalesce(id_remainder(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+#: Hosts and paths with a standing decision.
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"),
+             ("com/de/", "block")]
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return urls.judge_urls(read_table(spark, base_dir, "pages"), URL_RULES)
