@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import decontaminate, exact_dedup, language, packing, passages, simhash, toxicity, urls
+from chainlens.llm import decontaminate, exact_dedup, language, packing, page_text, passages, simhash, toxicity, urls
 from chainlens.llm.common import documents
 from chainlens.llm.sampling import id_remainder
 from chainlens.sources.tables import read_table
@@ -61,3 +61,8 @@ URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1
 def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return urls.judge_urls(read_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return page_text.main_text(read_table(spark, base_dir, "pages"), page_text.train(spark))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from array import array
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 
@@ -25,9 +26,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        added = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        self.added = list(added)
-        self.mark = next(iter(added.items()), None)
         self.limit = limit
         self._forget()
 
@@ -36,28 +34,19 @@ class WordEncoder:
         self.ids, self.starts, self.lengths = array("I"), array("q"), array("q")
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode words many at a time, with an added token between them that shows where each ends."""
-        texts = [w.decode() for w in words]
-        alone = [i for i, t in enumerate(texts) if self.mark is None or any(a in t for a in self.added)]
-        taken = set(alone)
-        joined = [i for i in range(len(texts)) if i not in taken] if alone else range(len(texts))
-        for k in range(0, len(joined), _JOINED_WORDS):
-            part = joined[k:k + _JOINED_WORDS]
-            text = f" {self.mark[0]} ".join([texts[i] for i in part])
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            cuts = np.flatnonzero(ids == self.mark[1])
-            self._store([words[i] for i in part], np.delete(ids, cuts),
-                        np.diff(np.r_[-1, cuts, len(ids)]) - 1)
-        for i in alone:
-            ids = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, np.uint32)
-            self._store([words[i]], ids, np.array([len(ids)]))
-
-    def _store(self, words: list[bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
-        self.ids.frombytes(ids.astype(np.uint32).tobytes())
-        self.starts.frombytes(starts.astype(np.int64).tobytes())
-        self.lengths.frombytes(lengths.astype(np.int64).tobytes())
+        """Encode words many at a time; where each token starts tells which word it belongs to."""
+        for k in range(0, len(words), _JOINED_WORDS):
+            part = words[k:k + _JOINED_WORDS]
+            texts = [w.decode() for w in part]
+            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+            at = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+            lengths = np.bincount(np.searchsorted(np.cumsum(sizes), at, "right"), minlength=len(part))
+            starts = len(self.ids) + np.cumsum(lengths) - lengths
+            self.index.update(zip(part, range(len(self.index), len(self.index) + len(part))))
+            self.ids.extend(found.ids)
+            self.starts.frombytes(starts.astype(np.int64).tobytes())
+            self.lengths.frombytes(lengths.astype(np.int64).tobytes())
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids (uint32) of each text, equal to encoding it whole without special tokens."""
@@ -65,10 +54,12 @@ class WordEncoder:
         words = [w for s in split for w in s]
         if len(self.index) > self.limit:
             self._forget()
-        new = [w for w in set(words) if w not in self.index]
-        if new:
-            self._learn(new)
-        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        at = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(at < 0)
+        if len(missing):
+            new = [words[i] for i in missing.tolist()]
+            self._learn(list(dict.fromkeys(new)))
+            at[missing] = np.fromiter(map(self.index.__getitem__, new), np.int64, len(new))
         lengths = np.frombuffer(self.lengths, np.int64)[at] if len(at) else at
         ends = np.cumsum(lengths)
         if len(at):
