@@ -27,7 +27,7 @@ def job_names() -> list[str]:
 def export(df, out: str, fmt: str) -> None:
     w = df.write.mode("overwrite")
     if fmt == "csv":
-        w.option("header", True).csv(out)
+        w.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(out)
     elif fmt == "json":
         w.json(out)
     else:

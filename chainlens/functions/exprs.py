@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -69,3 +69,12 @@ def _micros(ts: str | Column) -> Column:
 
 def null_last_asc(c: str | Column) -> Column:
     return col_or(c).asc_nulls_last()
+
+
+def one_row(total: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """The single row of an overall aggregate, also where grouping sets gave none because the input was empty.
+
+    Columns with a default take it then; others are null.
+    """
+    only = total.agg(*[F.first(c).alias(c) for c in total.columns])
+    return only.select(*[F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else c for c in total.columns])

@@ -11,10 +11,9 @@ over a total order in a distributed way:
 4. add each block's carry from the blocks before it.
 
 The order must be total (ties broken by a key), so results do not depend on
-partitioning.  The input is written once with a reliable checkpoint first:
-range partitioning samples its input in a separate job, and the block totals
-read it again, so without the checkpoint the upstream plan would run up to
-three times.
+partitioning.  The rows are written with a reliable checkpoint once they carry
+their block number: range boundaries are sampled, so rows and block totals must
+come from the same partitioning, not from two that sampled separately.
 """
 
 from __future__ import annotations
@@ -37,15 +36,21 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def _blocks(df: DataFrame, order: list[Column], blocks: int | None) -> DataFrame:
     n = blocks or max(DEFAULT_BLOCKS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return materialize(df).repartitionByRange(n, *order).withColumn(_BLK, F.spark_partition_id())
+    return materialize(df.repartitionByRange(n, *order).withColumn(_BLK, F.spark_partition_id()))
+
+
+def number_few(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """A 1-based position in a table that a limit has already cut to a few rows."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
 def running_sums(df: DataFrame, order: list[Column], values: dict[str, str], row_number: str | None = None,
-                 blocks: int | None = None) -> DataFrame:
+                 blocks: int | None = None, grand: dict[str, str] | None = None) -> DataFrame:
     """Add running sums (row frame: all earlier rows and the row itself) in a total order.
 
     values maps output column -> input column.  row_number, if given, names a
-    1-based global position column (a running count).
+    1-based global position column (a running count).  grand maps a further output
+    column -> one of the running sums, and holds its total over all rows.
     """
     b = _blocks(df, order, blocks)
     w = Window.partitionBy(_BLK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -58,8 +63,10 @@ def running_sums(df: DataFrame, order: list[Column], values: dict[str, str], row
     aggs.append(F.count(F.lit(1)).alias("_t_count"))
     totals = b.groupBy(_BLK).agg(*aggs)
     before = Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = totals.select(
         _BLK,
+        *[F.sum(f"_t_{out}").over(everything).alias(total) for total, out in (grand or {}).items()],
         *[F.coalesce(F.sum(f"_t_{out}").over(before), F.lit(0.0)).alias(f"_o_{out}") for out in values],
         F.coalesce(F.sum("_t_count").over(before), F.lit(0)).alias("_o_count"),
     )

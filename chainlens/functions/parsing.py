@@ -1,6 +1,6 @@
 """Parsing rules that turn hand-typed export text into typed values.
 
-All rules are pure Catalyst expressions (regexp, casts, make_timestamp), so they
+All rules are pure Catalyst expressions (regexp, casts, try_to_date), so they
 run inside whole-stage codegen on the executors and never call Python.
 """
 
@@ -156,7 +156,7 @@ def parse_date(c: Column) -> Column:
     yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, M/d/yyyy, M/d/yyyy H:mm, d-MMM-yyyy, yyyy/M/d,
     yyyy.M.d.  Month comes before day in slash layouts.  A layout that matches
     but names an impossible date (2025-02-30) gives NULL.  Values are built with
-    make_timestamp, so the session time zone plays no part.
+    try_to_date from calendar parts, so the session time zone plays no part.
 
     For many columns at once prefer the two-step form used by the clean feed
     (normalise in one projection, then parse_date_parts), which keeps the

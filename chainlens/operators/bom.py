@@ -1,11 +1,11 @@
 """Bill-of-materials explosion: independent demand pushed through every level of the BOM.
 
 requirement(x) = independent(x) + sum over links (p -> x) of
-requirement(p) * quantity_per * (1 + scrap_pct).  The explosion runs level by
-level: each round joins the newly arrived demand to the links and aggregates it
-per component, so each round is one equi-join and one aggregate, and lineage is
-cut with a reliable checkpoint every few rounds.  A round count above the
-number of distinct items proves a cycle; the job then fails naming an item on it.
+requirement(p) * quantity_per * (1 + scrap_pct).  The links are first checked
+for cycles, whether demand reaches them or not.  The explosion then runs level by
+level: each round joins the newly arrived demand to the links, aggregates it per
+component and writes it with a reliable checkpoint, so both the check and the
+explosion take as many rounds as the BOM is deep.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from chainlens.session import checkpoint_root
 
-CHECKPOINT_EVERY = 4
-
 
 class BomCycleError(ValueError):
     """The bill of materials contains a cycle."""
@@ -29,20 +27,31 @@ def bom_links(links: DataFrame) -> DataFrame:
     return d.groupBy("parent_sku", "component_sku").agg(F.sum(factor).alias("factor"))
 
 
-def _cycle_member(links: DataFrame) -> str | None:
-    """Trim items without incoming links, then items without outgoing links, until stable;
-    what remains lies on cycles.  Returns the smallest such item, or None."""
-    edges = links.select(F.col("parent_sku").alias("p"), F.col("component_sku").alias("c"))
-    while True:
-        before = edges.count()
-        if before == 0:
-            return None
-        has_in = edges.select(F.col("c").alias("n")).distinct()
-        has_out = edges.select(F.col("p").alias("n")).distinct()
-        edges = edges.join(has_in.withColumnRenamed("n", "p"), "p", "left_semi") \
-            .join(has_out.withColumnRenamed("n", "c"), "c", "left_semi").checkpoint(eager=True)
-        if edges.count() == before:
-            return edges.agg(F.min("p")).first()[0]
+def cycle_member(links: DataFrame) -> str | None:
+    """An item on a cycle of links (parent_sku, component_sku), or None if there is no cycle.
+
+    Links from items that nothing leads to are removed until none is left or nothing
+    changes.  Every item of the rest has a parent there; following each item's smallest
+    parent, twice as far in each round, ends on a cycle.
+    """
+    rest = links.select(F.col("parent_sku").alias("p"), F.col("component_sku").alias("c")) \
+        .where("p is not null and c is not null").distinct().checkpoint(eager=True)
+    size = rest.count()
+    while size:
+        below = rest.select(F.col("c").alias("p")).distinct()
+        rest = rest.join(below, "p", "left_semi").checkpoint(eager=True)
+        before, size = size, rest.count()
+        if size == before:
+            break
+    if not size:
+        return None
+    step = rest.groupBy(F.col("c").alias("item")).agg(F.min("p").alias("up")).checkpoint(eager=True)
+    reach, items = 1, step.count()
+    while reach < items:
+        further = step.select(F.col("item").alias("up"), F.col("up").alias("next"))
+        step = step.join(further, "up").select("item", F.col("next").alias("up")).checkpoint(eager=True)
+        reach *= 2
+    return step.agg(F.min("up")).first()[0]
 
 
 def bom_explosion(independent: DataFrame, links: DataFrame, on_hand: DataFrame) -> DataFrame:
@@ -50,30 +59,22 @@ def bom_explosion(independent: DataFrame, links: DataFrame, on_hand: DataFrame)
 
     independent: (sku, independent); links: raw bom_links rows; on_hand: (sku, on_hand).
     """
-    spark = independent.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(independent.sparkSession)
     edges = bom_links(links).checkpoint(eager=True)
-    n_items = edges.select(F.explode(F.array("parent_sku", "component_sku")).alias("s")).distinct().count()
+    if (member := cycle_member(edges)) is not None:
+        raise BomCycleError(f"bill of materials has a cycle through {member}")
     independent = independent.checkpoint(eager=True)
     wave = independent.select("sku", F.col("independent").alias("q")).filter(F.col("sku").isNotNull())
     dependent = None
-    rounds = 0
     while True:
-        arrived = wave.join(edges, wave["sku"] == edges["parent_sku"]) \
-            .groupBy(F.col("component_sku").alias("sku")).agg(F.sum(F.col("q") * F.col("factor")).alias("q"))
-        rounds += 1
-        if rounds % CHECKPOINT_EVERY == 0:
-            arrived = arrived.checkpoint(eager=True)
-        if arrived.limit(1).count() == 0:
+        wave = wave.join(edges, wave["sku"] == edges["parent_sku"]) \
+            .groupBy(F.col("component_sku").alias("sku")).agg(F.sum(F.col("q") * F.col("factor")).alias("q")) \
+            .checkpoint(eager=True)
+        if wave.isEmpty():
             break
-        if rounds > n_items:
-            member = _cycle_member(edges)
-            raise BomCycleError(f"bill of materials has a cycle through {member}")
-        dependent = arrived if dependent is None else dependent.unionByName(arrived)
+        dependent = wave if dependent is None else dependent.unionByName(wave)
+    if dependent is not None:
         dependent = dependent.groupBy("sku").agg(F.sum("q").alias("q"))
-        if rounds % CHECKPOINT_EVERY == 0:
-            dependent = dependent.checkpoint(eager=True)
-        wave = arrived
     comps = edges.select(F.col("component_sku").alias("sku")).distinct()
     dep = dependent.withColumnRenamed("q", "dependent") if dependent is not None else \
         comps.select("sku", F.lit(0.0).alias("dependent")).limit(0)

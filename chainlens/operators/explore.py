@@ -70,10 +70,8 @@ def pareto(df: DataFrame, category: str, value: str) -> DataFrame:
     """
     totals = df.filter(F.col(value).isNotNull()).groupBy(category).agg(F.sum(value).alias("total"))
     order = [F.col("total").desc(), F.col(category).asc_nulls_last()]
-    ran = running_sums(totals, order, {"_run": "total"}, row_number="rank")
-    grand = totals.agg(F.sum("total").alias("_grand"), F.lit(1).alias("_one"))
-    return (ran.withColumn("_one", F.lit(1)).join(F.broadcast(grand), "_one")
-            .filter(F.col("_grand") != 0)
+    ran = running_sums(totals, order, {"_run": "total"}, row_number="rank", grand={"_grand": "_run"})
+    return (ran.filter(F.col("_grand") != 0)
             .select(category, "total", "rank", (100 * F.col("_run") / F.col("_grand")).alias("cumulative_pct")))
 
 
@@ -81,22 +79,14 @@ def pivot_table(df: DataFrame, row: str, column: str, value: str, agg: str = "su
     """Cross-tabulation in long form: every (row, column) pair of values that occur
     among rows with all three present, empty pairs as 0.
 
-    Spark's pivot builds the wide table (one column per distinct column value,
-    limited by spark.sql.pivotMaxValues), which is then unpivoted back to pairs.
+    The values of each key are paired after aggregation, so the pairs are the
+    result's own rows and no limit applies to the number of values.
     """
     fn = AGGREGATES.get(agg, F.sum)
     base = df.filter(F.col(row).isNotNull() & F.col(column).isNotNull() & F.col(value).isNotNull())
-    wide = base.groupBy(row).pivot(column).agg(fn(value)).na.fill(0.0)
-    cells = [c for c in wide.columns if c != row]
-    if not cells:
-        return base.select(row, F.col(column), F.col(value).alias("value")).limit(0)
-    renamed = wide.select(row, *[F.col(f"`{c}`").cast("double").alias(f"_c{i}") for i, c in enumerate(cells)])
-    stacked = renamed.select(
-        row,
-        F.explode(F.array(*[F.struct(F.lit(c).alias(column), F.col(f"_c{i}").alias("value"))
-                            for i, c in enumerate(cells)])).alias("_cell"),
-    )
-    return stacked.select(row, F.col(f"_cell.{column}").alias(column), F.col("_cell.value").alias("value"))
+    cells = base.groupBy(row, column).agg(fn(value).cast("double").alias("value"))
+    grid = cells.select(row).distinct().crossJoin(cells.select(column).distinct())
+    return grid.join(cells, [row, column], "left").select(row, column, F.coalesce("value", F.lit(0.0)).alias("value"))
 
 
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.sources.feed import feed_sql
-from chainlens.functions.exprs import month_start, on_time, ratio_or_zero, sum0
-from chainlens.functions.ordered import running_sums
+from chainlens.functions.exprs import month_start, on_time, one_row, ratio_or_zero, sum0
+from chainlens.functions.ordered import number_few
 from chainlens.operators.explore import top_category
 
 
@@ -114,8 +114,10 @@ def cost_to_serve(landed: DataFrame) -> DataFrame:
     g = landed.groupingSets([["sku", "customer"], []], "sku", "customer").agg(
         F.grouping_id().alias("gid"), sum0("revenue").alias("revenue"), sum0("landed_cost").alias("landed_cost"),
         sum0("landed_margin").alias("landed_margin"), sum0("allocated_freight").alias("allocated_freight"))
-    return g.select(F.when(F.col("gid") == 0, F.lit("item_customer")).otherwise(F.lit("all")).alias("level"),
-                    "sku", "customer", "revenue", "landed_cost", "landed_margin", "allocated_freight")
+    figures = ["revenue", "landed_cost", "landed_margin", "allocated_freight"]
+    overall = one_row(g.filter(F.col("gid") == 1).select("sku", "customer", *figures), dict.fromkeys(figures, 0.0))
+    return g.filter(F.col("gid") == 0).select(F.lit("item_customer").alias("level"), "sku", "customer", *figures) \
+        .unionByName(overall.withColumn("level", F.lit("all")))
 
 
 def cost_to_serve_lowest_margin(serve: DataFrame, k: int = 25) -> DataFrame:
@@ -123,7 +125,7 @@ def cost_to_serve_lowest_margin(serve: DataFrame, k: int = 25) -> DataFrame:
     pairs = serve.filter(F.col("level") == "item_customer").drop("level")
     order = [F.col("landed_margin").asc(), F.col("sku").asc_nulls_last(), F.col("customer").asc_nulls_last()]
     top = pairs.orderBy(*order).limit(k)
-    ranked = running_sums(top, order, {}, row_number="rank", blocks=1)
+    ranked = number_few(top, order)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "sku", "customer", "revenue", "landed_cost",
                          "landed_margin", "allocated_freight")
 

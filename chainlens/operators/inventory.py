@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.sources.feed import feed_sql
-from chainlens.functions.exprs import mean0, month_start, ratio_or_null, ratio_or_zero, sd0, sum0, whole_days_between
+from chainlens.functions.exprs import (
+    mean0,
+    month_start,
+    one_row,
+    ratio_or_null,
+    ratio_or_zero,
+    sd0,
+    sum0,
+    whole_days_between,
+)
 from chainlens.functions.ordered import running_sums
 from chainlens.functions.quantiles import grouped_quantiles
 
@@ -75,9 +84,7 @@ def abc_xyz(feed: DataFrame) -> DataFrame:
     items = feed.filter(F.col("sku").isNotNull()).groupBy("sku").agg(
         F.sum(d).alias("total_demand"), F.sum(d * c).alias("value"), F.avg(d).alias("mean_demand"),
         sd0(d).alias("sd_demand"))
-    ran = running_sums(items, [F.col("value").desc(), F.col("sku").asc()], {"_run": "value"})
-    grand = items.agg(F.sum("value").alias("_grand"), F.lit(1).alias("_one"))
-    j = ran.withColumn("_one", F.lit(1)).join(F.broadcast(grand), "_one")
+    j = running_sums(items, [F.col("value").desc(), F.col("sku").asc()], {"_run": "value"}, grand={"_grand": "_run"})
     cum = ratio_or_zero(100 * F.col("_run"), F.col("_grand"))
     cv = ratio_or_zero(F.col("sd_demand"), F.col("mean_demand"))
     out = j.select("sku", "total_demand", "value", "mean_demand", "sd_demand", cum.alias("cum_value_pct"),
@@ -160,7 +167,7 @@ def scenario_compare(feed: DataFrame, z: float = 1.65, uplift: float = 10.0, lea
         r = items.select(*_risk_columns(zz, up, lf)).agg(
             F.count_if(F.col("at_risk")).cast("bigint").alias("risk_items"),
             sum0("excess_value").alias("excess_value"), F.lit(1).alias("_one"))
-        m = g.filter(F.col("gid") == 1).select(
+        m = one_row(g.filter(F.col("gid") == 1).select("_rev", "_cost"), {"_rev": 0.0, "_cost": 0.0}).select(
             (F.col("_rev") - F.lit(1 + cu / 100.0) * F.col("_cost")).alias("margin"), F.lit(1).alias("_one"))
         rows.append(r.join(m, "_one").select(F.lit(name).alias("scenario"), "risk_items", "excess_value", "margin"))
     return rows[0].unionByName(rows[1])

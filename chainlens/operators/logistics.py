@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions.exprs import month_start, on_time, ratio_or_zero, sum0
-from chainlens.functions.ordered import running_sums
+from chainlens.functions.ordered import number_few
 
 
 def distinct_shipments(shipments: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def carrier_lane_top_cost(lanes: DataFrame, k: int = 20) -> DataFrame:
     """The k lanes with the highest freight; rank 1 is the largest."""
     order = [F.col("freight").desc(), F.col("carrier").asc(), F.col("route").asc()]
     top = lanes.orderBy(*order).limit(k)
-    ranked = running_sums(top, order, {}, row_number="rank", blocks=1)
+    ranked = number_few(top, order)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "carrier", "route", "shipments", "freight",
                          "cost_per_kg", "cost_per_mile")
 

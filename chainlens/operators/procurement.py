@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlens.functions.exprs import on_time, ratio_or_null, ratio_or_zero, sum0, whole_days_between
-from chainlens.functions.ordered import running_sums
+from chainlens.functions.exprs import on_time, one_row, ratio_or_null, ratio_or_zero, sum0, whole_days_between
+from chainlens.functions.ordered import number_few
 
 PO_KEY = ["po_id", "po_line"]
 CLOSED_STATUSES = ["closed", "complete", "completed", "received"]
@@ -137,7 +137,8 @@ def po_aging_buckets(aged: DataFrame) -> DataFrame:
         "bucket", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce("spend", F.lit(0.0)).alias("spend"), F.lit(None).cast("bigint").alias("open_pos"),
         F.lit(None).cast("bigint").alias("late_lines"))
-    total = g.filter(F.col("gid") == 1).select(
+    total = one_row(g.filter(F.col("gid") == 1).drop("bucket"), {"lines": 0, "spend": 0.0, "open_pos": 0, "late_lines": 0})
+    total = total.select(
         F.lit("Total").alias("bucket"), F.col("lines").cast("bigint"), "spend", F.col("open_pos").cast("bigint"),
         F.col("late_lines").cast("bigint"))
     return per.unionByName(total)
@@ -160,7 +161,7 @@ def contract_top_ppv(compliance: DataFrame, k: int = 20) -> DataFrame:
     """The k supplier-item pairs with the largest PPV; rank 1 is the largest."""
     order = [F.col("ppv").desc(), F.col("supplier_id").asc(), F.col("sku").asc()]
     top = compliance.orderBy(*order).limit(k)
-    ranked = running_sums(top, order, {}, row_number="rank", blocks=1)
+    ranked = number_few(top, order)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "supplier_id", "sku", "quantity", "ppv",
                          "off_contract_spend", "compliance_pct")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainlens.sources.feed import feed_sql
 from chainlens.functions.exprs import mean0, month_start, ratio_or_null, ratio_or_zero, sum0
-from chainlens.functions.ordered import running_sums
+from chainlens.functions.ordered import number_few
 
 
 def production_kpis(runs: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def mrp_top_shortages(mrp: DataFrame, k: int = 30) -> DataFrame:
     """The k largest shortages; rank 1 is the largest."""
     order = [F.col("net_requirement").desc(), F.col("product").asc_nulls_last(), F.col("sku").asc_nulls_last()]
     top = mrp.filter(F.col("shortage")).orderBy(*order).limit(k)
-    ranked = running_sums(top, order, {}, row_number="rank", blocks=1)
+    ranked = number_few(top, order)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "product", "sku", "required", "available",
                          "net_requirement")
 

@@ -27,7 +27,7 @@ def stack_sheets(sheets: dict[str, DataFrame], source_column: str = "source_shee
 
 def read_csv(spark: SparkSession, paths: str | list[str], sheet: str = "CSV_Data") -> DataFrame:
     """Read CSV files with a header as text: blank and null-token cells become null,
-    repeated header names get a numeric suffix, and each row carries its file and line.
+    repeated header names get a numeric suffix, and each row carries its file.
 
     Every value stays text so the parsing rules of the clean feed apply to it.
     """
