@@ -115,7 +115,7 @@ def cost_to_serve(landed: DataFrame) -> DataFrame:
         F.grouping_id().alias("gid"), sum0("revenue").alias("revenue"), sum0("landed_cost").alias("landed_cost"),
         sum0("landed_margin").alias("landed_margin"), sum0("allocated_freight").alias("allocated_freight"))
     figures = ["revenue", "landed_cost", "landed_margin", "allocated_freight"]
-    overall = one_row(g.filter(F.col("gid") == 1).select("sku", "customer", *figures), dict.fromkeys(figures, 0.0))
+    overall = one_row(g.filter(F.col("gid") != 0).select("sku", "customer", *figures), dict.fromkeys(figures, 0.0))
     return g.filter(F.col("gid") == 0).select(F.lit("item_customer").alias("level"), "sku", "customer", *figures) \
         .unionByName(overall.withColumn("level", F.lit("all")))
 
