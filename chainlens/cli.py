@@ -1,10 +1,12 @@
 """Command line: run a job over a folder of tables and export the result, or run the batch analysis.
 
   python -m chainlens.cli list
+  python -m chainlens.cli prepare DATA_DIR [--master local[*]]
   python -m chainlens.cli run JOB DATA_DIR --out OUT [--format parquet|csv|json] [--master local[*]]
   python -m chainlens.cli analyze DATA_DIR --out OUT [--start yyyy-MM-dd] [--end yyyy-MM-dd]
 
-Results are written by the executors (one distributed write); nothing is
+prepare parses the landed export lines once, into a table that later jobs read.
+Results go to a new folder (one that exists is an error), written by the executors (one distributed write); nothing is
 collected to the driver.  CSV output has a header and no index column.
 """
 
@@ -17,6 +19,7 @@ import sys
 from chainlens import jobs
 from chainlens.plans import batch
 from chainlens.session import build_session
+from chainlens.sources import feed
 
 
 def job_names() -> list[str]:
@@ -25,7 +28,7 @@ def job_names() -> list[str]:
 
 
 def export(df, out: str, fmt: str) -> None:
-    w = df.write.mode("overwrite")
+    w = df.write
     if fmt == "csv":
         w.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(out)
     elif fmt == "json":
@@ -38,6 +41,9 @@ def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="chainlens")
     sub = p.add_subparsers(dest="cmd", required=True)
     sub.add_parser("list")
+    c = sub.add_parser("prepare")
+    c.add_argument("data_dir")
+    c.add_argument("--master", default="local[*]")
     r = sub.add_parser("run")
     r.add_argument("job")
     r.add_argument("data_dir")
@@ -55,6 +61,9 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(job_names()))
         return 0
     spark = build_session(args.master)
+    if args.cmd == "prepare":
+        feed.prepare(spark, args.data_dir)
+        return 0
     if args.cmd == "run":
         if args.job not in job_names():
             print(f"unknown job {args.job!r}; see 'list'", file=sys.stderr)

@@ -1,8 +1,9 @@
 """Ready-to-run jobs over a folder of the operational Parquet tables.
 
 Each function takes (spark, base_dir), reads the tables it needs from
-base_dir and returns the result DataFrame, lazily: nothing runs until the
-caller acts on it.  Parameters are the business defaults; the operators in
+base_dir and returns the result DataFrame.  Most of the work runs when the caller
+acts on it; jobs that write tables, run streams or cut a long plan do so at once.
+Parameters are the business defaults; the operators in
 chainlens.operators take them as arguments for other values.
 """
 
@@ -29,7 +30,7 @@ from chainlens.plans import batch, bundle, kpis, packs
 from chainlens.functions.ordered import materialize
 from chainlens.session import work_dir
 from chainlens.sources import feed as feed_src
-from chainlens.sources import sheets, snapshot
+from chainlens.sources import sheets, snapshot, state
 from chainlens.sources.tables import read_table, table_path
 from chainlens.streaming import feed_stream, tracking
 
@@ -617,7 +618,7 @@ def feed_clean_snapshot(spark: SparkSession, base: str) -> DataFrame:
     clean = _feed(spark, base).withColumn("snapshot_month", F.date_format("date", "yyyy-MM"))
     meta = snapshot.write_snapshot(clean, f"{out}/table", partition_by="snapshot_month")
     spark.createDataFrame([(meta["rows"], meta["columns"])], "rows bigint, columns bigint") \
-        .write.mode("overwrite").parquet(f"{out}/counts")
+        .write.parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/table").select(*feed_src.CLEAN_COLUMNS)
 
 
@@ -625,15 +626,15 @@ def feed_quarantine_split(spark: SparkSession, base: str) -> DataFrame:
     """Write passing lines to the clean table and quarantined lines to their own table."""
     out = work_dir(spark, "feed_quarantine_split")
     passing, quarantined = quality.quarantine_split(feed_src.read_landed(spark, base))
-    feed_src.parse_lines(passing).write.mode("overwrite").parquet(f"{out}/clean")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
+    feed_src.parse_lines(passing).write.parquet(f"{out}/clean")
+    quarantined.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 
 def feed_validation_report(spark: SparkSession, base: str) -> DataFrame:
     """Write the validation report; return it."""
     out = work_dir(spark, "feed_validation_report")
-    quality.validation_report(feed_src.current_raw_lines(spark, base)).write.mode("overwrite").parquet(out)
+    quality.validation_report(feed_src.current_raw_lines(spark, base)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -641,7 +642,7 @@ def po_line_current_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge the extract into the current-state table keyed by (po_id, po_line)."""
     path = work_dir(spark, "po_line_current")
     extract = read_table(spark, base, "po_lines")
-    return snapshot.upsert_latest(spark, path, extract, procurement.PO_KEY, "updated_at")
+    return state.upsert_latest(spark, path, extract, procurement.PO_KEY, "updated_at")
 
 
 def feed_incremental_ingest(spark: SparkSession, base: str) -> DataFrame:

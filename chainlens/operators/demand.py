@@ -149,10 +149,13 @@ def monthly_history(feed: DataFrame) -> DataFrame:
 
     Rows with a date and demand only.  Partial aggregation collapses rows to
     (sku, month) before the shuffle, so an item's history is at most one
-    value per calendar month however many rows it has.
+    value per calendar month however many rows it has.  Rows without a date or
+    demand add nothing to a total and groups without a total are dropped after the
+    aggregate: a filter before it would be merged into the code that parses the feed.
     """
-    monthly = (feed.filter(F.col("date").isNotNull() & F.col("demand").isNotNull())
-               .groupBy("sku", month_start("date").alias("month")).agg(F.sum("demand").alias("total")))
+    dated = F.when(F.col("date").isNotNull(), F.col("demand"))
+    monthly = feed.groupBy("sku", month_start("date").alias("month")).agg(F.sum(dated).alias("total")) \
+        .filter(F.col("total").isNotNull())
     return monthly.groupBy("sku").agg(F.sort_array(F.collect_list(F.struct("month", "total"))).alias("h")) \
         .select("sku", F.col("h.total").alias("values"), F.element_at(F.col("h.month"), -1).alias("last_month"))
 

@@ -25,5 +25,5 @@ def write_bundle(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame]
         meta = write_snapshot(df, f"{out_dir}/{snapshot_name(name)}", partition_by.get(name))
         rows.append((name, meta["rows"]))
     manifest = spark.createDataFrame(rows, "table_name string, row_count bigint")
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_manifest")
+    manifest.coalesce(1).write.parquet(f"{out_dir}/_manifest")
     return spark.read.parquet(f"{out_dir}/_manifest")

@@ -26,7 +26,9 @@ from chainlens.functions.parsing import (
     parse_number_text,
     trim_ws,
 )
-from chainlens.sources.tables import read_table
+from chainlens.sources.snapshot import write_snapshot
+from chainlens.sources.state import newest_table, next_table
+from chainlens.sources.tables import read_table, table_path
 
 LINE_KEY = ["source_file", "sheet", "line_no"]
 LANDING_COLUMNS = LINE_KEY + ["loaded_at"]
@@ -72,6 +74,10 @@ RENAMES = {raw: clean for raw, clean, _ in FEED_FIELDS}
 CLEAN_COLUMNS = LANDING_COLUMNS + [clean for _, clean, _ in FEED_FIELDS]
 BUSINESS_COLUMNS = [clean for _, clean, _ in FEED_FIELDS]
 CLEAN_TYPES = {"date": "timestamp_ntz", "text": "string", "number": "double", "flag": "double"}
+CLEAN_SCHEMA = "source_file string, sheet string, line_no bigint, loaded_at timestamp_ntz, " + ", ".join(
+    f"{clean} {CLEAN_TYPES[kind]}" for _, clean, kind in FEED_FIELDS)
+#: Name of the table that prepare() writes.
+SNAPSHOT_TABLE = "clean_feed"
 NUMBER_COLUMNS = [clean for _, clean, kind in FEED_FIELDS if kind in ("number", "flag")]
 DATE_COLUMNS = [clean for _, clean, kind in FEED_FIELDS if kind == "date"]
 TEXT_COLUMNS = [clean for _, clean, kind in FEED_FIELDS if kind == "text"]
@@ -154,10 +160,24 @@ def clean_feed_from(landed: DataFrame) -> DataFrame:
 
 
 def clean_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean feed of the feed_rows table in base_dir."""
+    """The clean feed of base_dir: its clean_feed table if prepare() wrote one, else parsed from feed_rows.
+
+    Reading the table lets filters and column selections reach the files.
+    """
+    path = newest_table(spark, table_path(base_dir, SNAPSHOT_TABLE))
+    if path:
+        return spark.read.schema(CLEAN_SCHEMA).parquet(path)
     return clean_feed_from(read_landed(spark, base_dir))
 
 
+def prepare(spark: SparkSession, base_dir: str) -> None:
+    """Parse the landed lines of base_dir once and write them beside feed_rows as its clean_feed table.
+
+    Run it again after new lines land; every job over base_dir reads the newest table from then on.
+    """
+    write_snapshot(clean_feed_from(read_landed(spark, base_dir)), next_table(spark, table_path(base_dir, SNAPSHOT_TABLE)))
+
+
 def current_raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current lines with their raw text (for validation and quarantine on raw values)."""
     return current_lines(read_landed(spark, base_dir))

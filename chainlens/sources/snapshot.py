@@ -1,18 +1,10 @@
-"""Snapshots and keyed current-state tables stored as Parquet.
-
-A keyed table keeps one row per key: the row with the greatest version column.
-Each change writes a complete new version folder (version=<n>) and readers take
-the highest version whose write finished (Spark's _SUCCESS marker), so a job
-stopped halfway leaves the previous version in place.  Merging is "latest
-version wins" per key, which is order-independent and idempotent: applying the
-same rows again, or older rows, changes nothing.
-"""
+"""Snapshots: result tables written to folders of their own."""
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,89 +16,11 @@ def snapshot_name(name: str) -> str:
     return s[:60]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers under path whose write completed."""
-    fs, p, jvm = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest committed version of a keyed table, or None if there is none."""
-    versions = committed_versions(spark, path)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{path}/version={versions[-1]}")
-
-
-def latest_per_key(df: DataFrame, key: list[str], version: str) -> DataFrame:
-    """One row per key: the greatest version (exact copies once)."""
-    w = Window.partitionBy(*key).orderBy(F.col(version).desc())
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def upsert_latest(spark: SparkSession, path: str, changes: DataFrame, key: list[str], version: str) -> DataFrame:
-    """Merge changes into the keyed table at path and commit a new version; returns it.
-
-    The merged rows are written in full to version=<n+1> (copy on write).
-    """
-    versions = committed_versions(spark, path)
-    current = spark.read.parquet(f"{path}/version={versions[-1]}") if versions else None
-    merged_in = changes if current is None else current.unionByName(changes.select(*current.columns))
-    merged = latest_per_key(merged_in, key, version)
-    nxt = (versions[-1] + 1) if versions else 1
-    merged.write.mode("overwrite").parquet(f"{path}/version={nxt}")
-    return spark.read.parquet(f"{path}/version={nxt}")
-
-
-def committed_states(spark: SparkSession, path: str) -> list[int]:
-    """Versions of a table set under path that carry a commit marker."""
-    fs, p, jvm = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_COMMITTED")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def read_state(spark: SparkSession, path: str, names: list[str]) -> tuple[int, dict[str, DataFrame | None]]:
-    """The latest committed version number of a table set and its tables (None before the first commit)."""
-    versions = committed_states(spark, path)
-    if not versions:
-        return 0, {n: None for n in names}
-    v = versions[-1]
-    return v, {n: spark.read.parquet(f"{path}/version={v}/{n}") for n in names}
-
-
-def commit_state(spark: SparkSession, path: str, version: int, tables: dict[str, DataFrame]) -> None:
-    """Write every table of a new version, then its commit marker; readers ignore the
-    version until the marker exists, so the tables change together or not at all."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{path}/version={version}/{name}")
-    fs, _, jvm = _fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/version={version}/_COMMITTED"), True).close()
-
-
 def write_snapshot(df: DataFrame, path: str, partition_by: str | None = None) -> dict:
-    """Replace a snapshot table at path; returns its row and column counts.
+    """Write a snapshot table to a new folder; returns its row and column counts.
 
-    With partition_by, rows are sorted by that column inside each task before
-    the write, so each task writes one file per partition value in turn.
+    With partition_by, rows are first brought together by that column, so a value's
+    rows lie in few files; Spark splits a value that is too large for one task.
     The row count comes from an observation made during the write itself.
     """
     from pyspark.sql import Observation
@@ -115,8 +29,8 @@ def write_snapshot(df: DataFrame, path: str, partition_by: str | None = None) ->
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed
     if partition_by:
-        writer = observed.sortWithinPartitions(partition_by)
-    w = writer.write.mode("overwrite")
+        writer = observed.hint("rebalance", partition_by)
+    w = writer.write
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)

@@ -1,11 +1,12 @@
 """Shipment tracking state and daily scan counts from the tracking-scan stream.
 
 Scans arrive in ingestion order, some late and some twice.  Each micro-batch is
-merged into a store of distinct events (keyed by event_id, first arrival
-kept); the per-shipment state and the per-(day, event type) counts are then
-recomputed only for the shipments and days that the batch touched, from the
-event store.  A late scan therefore lands in its own day and never overrides a
-newer scan of its shipment, and a repeated scan changes nothing.
+merged into a store of distinct events (keyed by event_id, first arrival kept; a
+repeated scan names the same shipment).  The per-shipment state and the
+per-(day, event type) counts are then recomputed only for the shipments and days
+that the batch touched, from the event store.  A late scan therefore lands in its
+own day and never overrides a newer scan of its shipment, and a repeated scan
+changes nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainlens.sources.snapshot import commit_state, read_state
+from chainlens.functions.ordered import materialize
+from chainlens.sources.state import PARTS, KeyedState
 from chainlens.sources.tables import schema_of
 from chainlens.streaming.runner import landing_stream, run_available
 
@@ -43,25 +45,25 @@ def daily_scan_counts(events: DataFrame) -> DataFrame:
 
 
 def track_batch(spark: SparkSession, state_path: str, batch: DataFrame) -> None:
-    version, t = read_state(spark, state_path, ["events", "shipments", "daily"])
-    incoming = distinct_events(batch)
-    events = incoming if t["events"] is None else distinct_events(t["events"].unionByName(incoming))
-    events = events.checkpoint(eager=True)
+    """Apply one micro-batch of scans.  Events are kept by shipment, so only the shipments it touches are read and written."""
+    state = KeyedState(spark, state_path)
+    incoming = materialize(distinct_events(batch))
     ships = incoming.select("shipment_id").distinct()
-    days = incoming.select(F.to_date("event_time").alias("day"), F.upper("event_type").alias("event_type")).distinct()
+    parts = state.touched(ships, ["shipment_id"])
+    current = state.read("events", parts)
+    events = materialize(incoming if current is None else distinct_events(current.unionByName(incoming)))
     fresh_ships = shipment_state(events.join(ships, "shipment_id", "left_semi"))
-    ev_days = events.withColumn("day", F.to_date("event_time")).withColumn("_t", F.upper("event_type"))
-    fresh_days = daily_scan_counts(ev_days.join(days.withColumnRenamed("event_type", "_t"), ["day", "_t"],
-                                                "left_semi").drop("day", "_t"))
-    old_s, old_d = t["shipments"], t["daily"]
-    out = {
-        "events": events,
-        "shipments": fresh_ships if old_s is None else
-        old_s.join(ships, "shipment_id", "left_anti").unionByName(fresh_ships),
-        "daily": fresh_days if old_d is None else
-        old_d.join(days, ["day", "event_type"], "left_anti").unionByName(fresh_days),
-    }
-    commit_state(spark, state_path, version + 1, out)
+    day, kind = F.to_date("event_time"), F.upper("event_type")
+    days = materialize(incoming.select(day.alias("day"), kind.alias("event_type")).distinct())
+    others = state.read("events", set(range(PARTS)) - parts)
+    all_events = events if others is None else events.unionByName(others)
+    same_day = day.eqNullSafe(F.col("_day")) & kind.eqNullSafe(F.col("_kind"))
+    touched = all_events.join(days.toDF("_day", "_kind"), same_day, "left_semi")
+    state.commit({
+        "events": (events, parts, ["shipment_id"]),
+        "shipments": state.replace("shipments", ships, fresh_ships, ["shipment_id"]),
+        "daily": state.replace("daily", days, daily_scan_counts(touched), ["day", "event_type"]),
+    })
 
 
 def track_shipments(spark: SparkSession, landing: str, state_path: str, checkpoint: str,
@@ -72,7 +74,7 @@ def track_shipments(spark: SparkSession, landing: str, state_path: str, checkpoi
 
 
 def read_tracking(spark: SparkSession, state_path: str, name: str) -> DataFrame:
-    return read_state(spark, state_path, [name])[1][name]
+    return KeyedState(spark, state_path).read(name)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainlens.operators.procurement import current_po_lines
 from chainlens.sources import feed
-from chainlens.sources.snapshot import read_current, upsert_latest
+from chainlens.sources.state import KeyedState, part_of, read_current, unused_folders, upsert_latest
 from chainlens.sources.tables import read_table
 from chainlens.streaming import feed_stream, tracking
 from tests.helpers import assert_frames_match
@@ -78,3 +78,31 @@ def test_quarantine_partitions_current_lines(spark, data_root):
     cur = feed.current_raw_lines(spark, f"{data_root}/odd")
     passing, quarantined = quarantine_split(feed.read_landed(spark, f"{data_root}/odd"))
     assert passing.count() + quarantined.count() == cur.count()
+
+
+def test_upsert_rewrites_only_touched_parts(spark):
+    path = tempfile.mkdtemp(prefix="parts-") + "/current"
+    rows = spark.range(500).select("id", F.lit(1).alias("version"))
+    upsert_latest(spark, path, rows, ["id"], "version")
+    before = KeyedState(spark, path)
+    upsert_latest(spark, path, spark.createDataFrame([(7, 2)], "id long, version int"), ["id"], "version")
+    after = KeyedState(spark, path)
+    part = spark.createDataFrame([(7,)], "id long").select(part_of(["id"])).first()[0]
+    changed = {p for p, folder in after.folders["rows"].items() if before.folders["rows"][p] != folder}
+    assert changed == {part} and after.read("rows").count() == 500
+    assert after.read("rows").filter("version = 2").count() == 1
+    assert unused_folders(spark, path) == []
+    upsert_latest(spark, path, rows.withColumn("version", F.lit(3)), ["id"], "version")
+    assert len(unused_folders(spark, path)) == 2
+
+
+def test_prepared_feed_gives_the_same_rows_and_takes_filters(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="prepared-")
+    read_table(spark, f"{data_root}/sf0.001", "feed_rows").write.parquet(f"{folder}/feed_rows.parquet")
+    want = feed.clean_feed(spark, folder).toPandas()
+    feed.prepare(spark, folder)
+    feed.prepare(spark, folder)
+    clean = feed.clean_feed(spark, folder)
+    assert_frames_match(clean.toPandas(), want)
+    plan = clean.filter(F.col("demand") > 5).select("sku")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(demand,5.0)" in plan and "ReadSchema: struct<sku:string,demand:double>" in plan
