@@ -32,7 +32,7 @@ ANCHOR = 6
 #: Words on one edge of a tree.
 EDGE = 4
 #: Text that a task builds one tree over, and text that a group of suffixes is sized for.
-TASK_BYTES, GROUP_BYTES = 12_000_000, 32_000_000
+TASK_BYTES, GROUP_BYTES = 6_000_000, 16_000_000
 LEAST_GROUPS = 64
 
 _SEGMENTS = pa.schema([("bucket", pa.int32()), ("cut", pa.bool_()), ("doc_ids", pa.binary()), ("row_keys", pa.binary()),
@@ -138,7 +138,7 @@ class _Batch:
         bucket = np.where(cut, self.ids[doc[a]] % self.groups, (_mixed(anchor[a]) % np.uint64(self.groups)).astype(np.int64))
         order = np.lexsort([np.arange(len(a)), cut, bucket])
         lows, highs = _runs(bucket[order], cut[order])
-        packer = zstandard.ZstdCompressor(level=1)
+        packer = zstandard.ZstdCompressor(level=5)
         for low, high in zip(lows, highs):
             own = order[low:high]
             d, s, n = doc[a[own]], start[a[own]], b[own] - a[own]
