@@ -116,7 +116,7 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
         den = F.col(f"sxx{j}") * F.col(f"syy{j}")
         corr = F.when((n >= 2) & (F.col(f"sxx{j}") > 0) & (F.col(f"syy{j}") > 0),
                       F.col(f"sxy{j}") / F.sqrt(den))
-        corr = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), corr))
+        corr = F.when(corr.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), corr)))
         cells.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), corr.alias("corr"),
                               n.alias("pairs")))
         if a != b:
