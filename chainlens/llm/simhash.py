@@ -109,7 +109,9 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints of prints (fp) within max_bits (0 to 3) of each other."""
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must be 0 to 3")
-    variants = _segment_variants(prints, max_bits)
+    # Each row becomes 64, so the few partitions that fingerprints fill are spread out first.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = _segment_variants(prints.repartition(tasks, "fp"), max_bits)
     keys = written(variants.groupBy("variant", "rest").agg(F.min("fp").alias("a"), F.max("fp").alias("b"),
                                                            F.count(F.lit(1)).alias("n")).where("n > 1"), "simhash_keys")
     pairs = keys.where("n = 2").select("a", "b").where(
