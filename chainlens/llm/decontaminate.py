@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chainlens.llm.common import text_or_empty
 
 #: Edits allowed per character of an item.
-ERROR_RATE = 0.05
+ERROR_RATE = 0.08
 #: Items with fewer letters and digits cannot be told from chance and are not searched.
 LEAST_CHARS = 20
 #: Characters of items in one automaton.

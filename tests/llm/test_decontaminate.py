@@ -32,14 +32,14 @@ def test_edited_items_are_found_up_to_the_budget(spark, monkeypatch):
     for d in range(150):
         item_id, text = rng.choice(items)
         text = list(text)
-        for _ in range(rng.randint(0, 14)):
+        for _ in range(rng.randint(0, 22)):
             at = rng.randrange(len(text))
             text[at:at + 1] = rng.choice([[], ["x"], [text[at], "y"]])
         docs.append((d, words(40) + " " + "".join(text).upper() + "!! " + words(9), "clash"))
     for d, text, _ in docs:
         for item_id, item in items:
             item = folded(item)
-            if _table(item, folded(text)) <= int(len(item) * 0.05):
+            if _table(item, folded(text)) <= int(len(item) * decontaminate.ERROR_RATE):
                 truth.add((d, item_id))
     docs += [(500, None, ""), (501, "", ""), (None, items[0][1], "")]
     table = spark.createDataFrame(docs, "doc_id long, text string, edits string")
