@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ LEAST_PIECE = 16
 #: Neighbouring tasks whose open windows are merged together.
 MERGED_TASKS = 8
 #: Bytes of text tokenized at once.
-_TEXT_BYTES = 4_000_000
+_TEXT_BYTES = 2_000_000
 
 PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
          "offset long")
@@ -38,6 +39,12 @@ _ARROW = pa.schema([(c, pa.int64()) for c in ("doc_id", "start", "length", "ids_
 _OPEN_ARROW = _ARROW.append(pa.field("merge_group", pa.int32())).append(pa.field("ids", pa.binary()))
 
 
+def _spans(groups: np.ndarray) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches with equal numbers."""
+    edges = np.flatnonzero(np.diff(groups)) + 1
+    return ([0, *edges.tolist()], [*edges.tolist(), len(groups)]) if len(groups) else ([], [])
+
+
 class Packer:
     """Open windows of one task.  Pieces are (doc_id, start, ids, doc_tokens)."""
 
@@ -121,16 +128,12 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 2048, windows
         part, encoder = TaskContext.get().partitionId(), word_encoder(tokenizer)
         packer = Packer(size, windows, part << 32)
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), [t.encode() for t in batch.column(1).to_pylist()]
-            first = 0
-            while first < len(ids):
-                last, held = first, 0
-                while last < len(ids) and (last == first or held + len(texts[last]) <= _TEXT_BYTES):
-                    held += len(texts[last])
-                    last += 1
-                for doc_id, tokens in zip(ids[first:last], encoder.encode(texts[first:last])):
+            texts = batch.column(1).cast(pa.binary())
+            part_of = np.cumsum(pc.binary_length(texts).to_numpy()) // _TEXT_BYTES
+            for first, last in zip(*_spans(part_of)):
+                own = texts.slice(first, last - first).to_pylist()
+                for doc_id, tokens in zip(batch.column(0).slice(first, last - first).to_pylist(), encoder.encode(own)):
                     packer.add(doc_id, np.append(tokens, np.uint32(end_id)))
-                first = last
             yield packer.take(_OPEN_ARROW)
         left = [(d, s, len(i), None, t, None, None, part // MERGED_TASKS, i.astype("<u4").tobytes())
                 for _, _, pieces in packer.open for d, s, i, t in pieces]

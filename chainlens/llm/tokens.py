@@ -14,7 +14,7 @@ from itertools import repeat
 import numpy as np
 
 #: Distinct words that a worker remembers before it starts over (about 150 bytes each).
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 _JOINED_WORDS = 2_000
 
 

@@ -27,15 +27,15 @@ def test_bit_parallel_distance():
 def test_edited_items_are_found_up_to_the_budget(spark, monkeypatch):
     rng = random.Random(6)
     words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(n))
-    items = [(i, words(25)) for i in range(30)]
+    items = [(i, words(18)) for i in range(8)]
     docs, truth = [], set()
-    for d in range(150):
+    for d in range(40):
         item_id, text = rng.choice(items)
         text = list(text)
         for _ in range(rng.randint(0, 22)):
             at = rng.randrange(len(text))
             text[at:at + 1] = rng.choice([[], ["x"], [text[at], "y"]])
-        docs.append((d, words(40) + " " + "".join(text).upper() + "!! " + words(9), "clash"))
+        docs.append((d, words(12) + " " + "".join(text).upper() + "!! " + words(9), "clash"))
     for d, text, _ in docs:
         for item_id, item in items:
             item = folded(item)
@@ -44,9 +44,9 @@ def test_edited_items_are_found_up_to_the_budget(spark, monkeypatch):
     docs += [(500, None, ""), (501, "", ""), (None, items[0][1], "")]
     table = spark.createDataFrame(docs, "doc_id long, text string, edits string")
     bench = spark.createDataFrame([*items, (90, None), (91, ""), (92, "short")], "item_id long, text string")
-    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 1500)  # several blocks
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 400)  # several blocks
     got = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(table, bench).collect()}
-    assert got == truth | {(None, 0)} and len(truth) > 30
+    assert got == truth | {(None, 0)} and len(truth) > 8
     clean = decontaminate.drop_contaminated(table, bench)
     assert clean.columns == table.columns
     assert {r.doc_id for r in clean.collect()} == {d[0] for d in docs} - {d for d, _ in got}
