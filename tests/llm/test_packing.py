@@ -56,6 +56,15 @@ def test_empty_table_and_repeated_ids(spark):
     assert packing.pack(docs.limit(0), packing.default_tokenizer(), 1).count() == 0
 
 
+def test_encoder_forgets_only_rare_words():
+    encoder = WordEncoder(packing.default_tokenizer(), limit=6)
+    texts = [f"the cat's {n} words, rare{n} Uncommon{n}ly {'x' * n} seen." for n in range(1, 12)]
+    for text in texts * 2:
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode([text.encode(), b"", b"the cat's"])[0].tolist() == expected
+    assert b"the" in encoder.index and b"rare1" not in encoder.index
+
+
 def test_encoder_starts_over_at_its_limit():
     encoder = WordEncoder(packing.default_tokenizer(), limit=2)
     whole = Tokenizer.from_file(packing.default_tokenizer())
