@@ -3,13 +3,15 @@
 An item that occurs with at most k edits keeps one of any k + 1 pieces of it
 intact.  All pieces are searched at once with an Aho-Corasick automaton; around
 each hit the whole item is compared with Myers' bit-parallel edit distance.
-Items are loaded in blocks of bounded size, so neither the driver nor a task
-holds more than one block whatever the benchmark's size.
+Short items must occur unchanged and as whole words, as edited ones cannot be
+told from chance.  Items are loaded in blocks of bounded size, so neither the
+driver nor a task holds more than one block whatever the benchmark's size.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,12 +23,17 @@ from chainlens.llm.common import text_or_empty
 
 #: Edits allowed per character of an item.
 ERROR_RATE = 0.08
-#: Items with fewer letters and digits cannot be told from chance and are not searched.
+#: Shorter items are searched without edits and at word boundaries only.
 LEAST_CHARS = 20
 #: Characters of items in one automaton.
 BLOCK_CHARS = 5_000_000
 
-_WORD = re.compile(r"[^\W_]+")
+#: Vowel signs and accents that follow their letter belong to its word.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0xFE00)) if unicodedata.category(c) in ("Mn", "Mc"))
+_WORD = re.compile(rf"[^\W_]+(?:[{_MARKS}]+[^\W_]*)*")
+#: A space, or a character of a script that writes words without spaces (Thai to Khmer, Japanese, Chinese).
+_UNJOINED = re.compile("[ \u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def folded(text: str) -> str:
@@ -63,13 +70,19 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word of text runs across start or end."""
+    return all(at in (0, len(text)) or _UNJOINED.search(text, at - 1, at + 1) for at in (start, end))
+
+
 class ItemSearch:
     """Search of one block of items (item_id, folded text)."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float) -> None:
         import ahocorasick
 
-        self.items = [(item_id, text, int(len(text) * error_rate)) for item_id, text in items]
+        self.items = [(item_id, text, int(len(text) * error_rate) if len(text) >= LEAST_CHARS else 0)
+                      for item_id, text in items]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for n, (_, text, edits) in enumerate(self.items):
             cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
@@ -90,6 +103,11 @@ class ItemSearch:
                     starts[n].append(end + 1 - offset)
         for n, own in starts.items():
             item_id, pattern, edits = self.items[n]
+            if len(pattern) < LEAST_CHARS:
+                ends = (a + len(pattern) for a in own if _whole_words(text, a, a + len(pattern)))
+                if end := next(ends, None):
+                    yield item_id, 0, end
+                continue
             best = (edits + 1, 0)
             for a, b in _spans(sorted(own), edits, len(pattern)):
                 distance, end = best_match(pattern, text[a:b])
@@ -120,12 +138,13 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     for n in range(count):
         rows = usable.where(F.pmod(F.xxhash64("text"), F.lit(count)) == n).distinct().collect()
         texts = [(r.item_id, folded(r.text)) for r in rows]
-        yield sorted((t for t in texts if len(t[1]) >= LEAST_CHARS), key=str)
+        yield sorted((t for t in texts if t[1]), key=str)
 
 
 def contaminated(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """Which documents (doc_id, text) hold which items (item_id, text), with up to error_rate edits per character.
 
+    Items of fewer than LEAST_CHARS characters count only unchanged and as whole words.
     Returns one row per document row and item found: doc_id, item_id, edits (of the closest
     occurrence), item_chars, text_end (its end in the folded text).  Null texts hold nothing;
     repeated rows are reported each.

@@ -53,6 +53,18 @@ def test_edited_items_are_found_up_to_the_budget(spark, monkeypatch):
     assert decontaminate.contaminated(table, bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found_unchanged_as_whole_words(spark):
+    # Made-up questions and documents.
+    items = [(1, "Who wrote Hamlet?"), (2, "谁写了红楼梦？"), (3, "हिन्दी"), (4, "?!")]
+    docs = [(1, "Quiz: who wrote\nHAMLET"), (2, "who wrote hamlets"), (3, "who wrota hamlet"), (4, "请问谁写了红楼梦呢"),
+            (5, "谁写了西游记"), (6, "हिन्दी में"), (7, "हन्द"), (8, "who wrote hamlets, who wrote Hamlet."), (9, "?!")]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.edits) for r in decontaminate.contaminated(table, bench).collect()}
+    assert got == {(1, 1, 0), (4, 2, 0), (6, 3, 0), (8, 1, 0)}
+    assert {r.doc_id for r in decontaminate.drop_contaminated(table, bench).collect()} == {2, 3, 5, 7, 9}
+
+
 def test_planted_items(spark, data_root):
     items = [folded(r.text) for r in spark.read.parquet(f"{data_root}/sf0.01/benchmark.parquet").collect()]
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()
