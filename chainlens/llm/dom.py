@@ -7,8 +7,10 @@ import re
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements whose text is never shown as running text.
-HIDDEN = frozenset("head script style template noscript title svg math iframe object".split())
+#: Elements whose text is never shown, among them the descriptions inside drawings and formulas.
+HIDDEN = frozenset("head script style template noscript title iframe desc metadata annotation annotation-xml".split())
+#: Elements that can stand in a head; any other ends it, as its end tag may be left out.
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset("address article aside blockquote body button caption center dd details dialog div dl dt fieldset "
                    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p "
@@ -67,7 +69,13 @@ class Page(HTMLParser):
             self.hidden -= self.tags[element] in HIDDEN
         del self.stack[i:]
 
+    def _end_head(self) -> None:
+        if self.tags[self.stack[-1]] == "head":
+            self._close_from(len(self.stack) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head()
         if tag in BLOCKS:
             self._end(*_PARAGRAPH)
             self.block += 1
@@ -104,6 +112,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and not data.isspace():
+            self._end_head()
         if not self.hidden:
             self.pieces.append((self.stack[-1], self.block, data))
 

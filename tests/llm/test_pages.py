@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chainlens.llm import page_text
 from chainlens.llm.dom import Page
@@ -47,6 +48,24 @@ def test_odd_pages(spark, trees):
     assert page_text.main_text(docs.limit(0), trees).count() == 0
 
 
+def test_head_without_end_tag(spark, data_root, trees):
+    pages = spark.read.parquet(f"{data_root}/sf0.001/pages.parquet")
+    whole = {r.page_id: r.text for r in page_text.main_text(pages, trees).collect()}
+    for start in ("<body>", ""):
+        cut = pages.withColumn("html", F.regexp_replace("html", "</head><body>", start))
+        assert {r.page_id: r.text for r in page_text.main_text(cut, trees).collect()} == whole and all(whole.values())
+
+
+def test_formulas_objects_and_drawings_are_text(spark, data_root, trees):
+    # Made-up elements put into the first paragraph of every article.
+    added = ("<math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math> "
+             "<object data='a.pdf'>see the file</object> <svg><title>t</title><text>drawn</text></svg> ")
+    pages = spark.read.parquet(f"{data_root}/sf0.001/pages.parquet") \
+        .withColumn("html", F.regexp_replace("html", "</h1><p>", "</h1><p>" + added))
+    for r in page_text.main_text(pages, trees).collect():
+        assert r.text.split("\n")[1].startswith("x=2 see the file drawn ")
+
+
 def test_no_element_contradicts_those_above():
     parents = [-1, 0, 1, 2, 3, 0]
     assert page_text.consistent(parents, [0.1, 0.9, 0.9, 0.1, 0.9, 0.2])[3:] in ([False, False, False], [True, True, False])
