@@ -3,7 +3,8 @@
 A rule is a host with a path beginning.  URLs that rules allow or block are the
 examples for two smoothed variable-order Markov models; any other URL is judged
 by the difference of its log-likelihoods under them, per character, against a
-threshold calibrated on examples that the models did not count.
+threshold calibrated on examples that the models did not count.  The models are a
+table of exact counts, which grows with what the examples hold.
 """
 
 from __future__ import annotations
@@ -13,13 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
+
+from chainlens.llm.common import written
 
 #: Longest context in characters.
 MAX_ORDER = 5
-#: Hashed counters per order, which bounds the model whatever the corpus.
-SLOTS = 1 << 16
+#: A sequence is common if it makes up at least one in so many of all, which also bounds how many are common.
+COMMON = 1 << 16
 #: Weight of the shorter context's estimate, in observations.
 BACKOFF = 2.0
 #: One example in so many calibrates the threshold instead of being counted.
@@ -49,81 +53,126 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
     return F.array_max(F.array(*fits))
 
 
-def _slots(urls: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each character: its URL, and per order the counters of its context and of context and character."""
+def _sequences(urls: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each character: its URL, and the character with the MAX_ORDER before it as one number."""
     pad = b"\0" * MAX_ORDER
-    data = np.frombuffer(b"".join(pad + u for u in urls) or b"", np.uint8).astype(np.uint32)
+    data = np.frombuffer(b"".join(pad + u for u in urls) or b"", np.uint8).astype(np.int64)
     sizes = np.array([len(u) for u in urls], np.int64)
     starts = np.cumsum(sizes + MAX_ORDER) - sizes
     url = np.repeat(np.arange(len(urls)), sizes)
     at = np.arange(len(url)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[url]
-    context = np.zeros((MAX_ORDER + 1, len(at)), np.int64)
-    full = np.zeros_like(context)
-    h = np.full(len(at), 7, np.uint32)
-    for order in range(MAX_ORDER + 1):
-        if order:
-            h = (h ^ data[at - order]) * np.uint32(0x01000193)
-            h ^= h >> np.uint32(13)
-        context[order] = h % SLOTS + order * SLOTS
-        both = (h ^ data[at] ^ np.uint32(0x5BD1E995)) * np.uint32(0x9E3779B1)
-        full[order] = (both ^ (both >> np.uint32(16))) % SLOTS + order * SLOTS
-    return url, context, full
+    sequence = np.zeros(len(at), np.int64)
+    for back in range(MAX_ORDER + 1):
+        sequence |= data[at - back] << (8 * back)
+    return url, sequence
+
+
+def _bytes(column: pa.Array) -> list[bytes]:
+    return [u.encode() for u in column.to_pylist()]
+
+
+def _uses(urls: DataFrame) -> DataFrame:
+    """How often each sequence occurs in urls (url), counted per batch: sequence, uses."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sequence, uses = np.unique(_sequences(_bytes(batch.column(0)))[1], return_counts=True)
+            yield pa.record_batch({"sequence": sequence, "uses": uses.astype(np.int64)})
+
+    return urls.select("url").mapInArrow(count, "sequence long, uses long")
 
 
 @dataclass
 class UrlModel:
-    """Counters of contexts and of contexts with their next character, one column for accepted and rejected URLs."""
+    """Table of the sequences in accepted and rejected URLs, with their exact counts."""
 
-    contexts: np.ndarray
-    full: np.ndarray
+    counts: DataFrame
     threshold: float = 0.0
 
-    def score(self, urls: list[bytes]) -> np.ndarray:
-        """Log-likelihood per character under the accepted URLs less that under the rejected; 0 for an empty URL."""
-        url, context, full = _slots(urls)
-        p = np.full((len(url), 2), 1 / 256)
+    def gains(self, urls: DataFrame) -> DataFrame:
+        """Every sequence in urls with its uses there and its log-likelihood if accepted less that if rejected.
+
+        Sequences that end alike share the estimate of their common end.  A context has at most 256 next
+        characters and an end at most 256 characters before it, so no group or key of a join is large.
+        """
+        asked = _uses(urls).select("sequence", F.lit(0).alias("accepted"), F.lit(0).alias("rejected"), "uses")
+        every = self.counts.withColumn("uses", F.lit(0)).unionByName(asked)
+        total = [F.sum(name).alias(name) for name in ("accepted", "rejected", "uses")]
+        every = written(every.groupBy("sequence").agg(*total), "url_sequences")
+        context = Window.partitionBy(F.shiftright("sequence", 8))
+        shorter = None
         for order in range(MAX_ORDER + 1):
-            p = (self.full[full[order]] + BACKOFF * p) / (np.maximum(self.contexts[context[order]],
-                                                                     self.full[full[order]]) + BACKOFF)
-        gain = np.log(p[:, 0]) - np.log(p[:, 1])
-        return np.bincount(url, gain, len(urls)) / np.maximum(np.bincount(url, minlength=len(urls)), 1)
+            mask = (1 << 8 * (order + 1)) - 1
+            level = every.groupBy(F.col("sequence").bitwiseAND(F.lit(mask)).cast("long").alias("sequence")).agg(*total)
+            for kind in ("accepted", "rejected"):
+                level = level.withColumn(f"{kind}_context", F.sum(kind).over(context))
+            if shorter is None:
+                level = level.withColumns({"p_accepted": F.lit(1 / 256), "p_rejected": F.lit(1 / 256)})
+            else:
+                level = level.withColumn("end", F.col("sequence").bitwiseAND(F.lit(mask >> 8)).cast("long")).join(shorter, "end")
+            estimate = {f"p_{kind}": (F.col(kind) + BACKOFF * F.col(f"p_{kind}")) / (F.col(f"{kind}_context") + BACKOFF)
+                        for kind in ("accepted", "rejected")}
+            level = level.withColumns(estimate)
+            shorter = level.select(F.col("sequence").alias("end"), "p_accepted", "p_rejected")
+        return level.where("uses > 0").select("sequence", "uses", (F.log("p_accepted") - F.log("p_rejected")).alias("gain"))
+
+    def scored(self, urls: DataFrame) -> DataFrame:
+        """urls (url and other columns) with score: the mean gain of the URL's sequences, 0 for an empty URL.
+
+        The few sequences that make up most of all URLs are added up where the URL is read; the others are joined.
+        """
+        gains = written(self.gains(urls), "url_gains")
+        uses = gains.agg(F.sum("uses")).first()[0] or 0
+        is_common = F.col("uses") * COMMON >= uses
+        common = gains.where(is_common).orderBy("sequence").toPandas()
+        known, gain = np.r_[common["sequence"].to_numpy(np.int64), -1], np.r_[common["gain"].to_numpy(float), 0.0]
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                own = _bytes(batch.column("url"))
+                url, sequence = _sequences(own)
+                at = np.searchsorted(known[:-1], sequence)
+                found = known[at] == sequence
+                ends = np.r_[0, np.cumsum(np.bincount(url[~found], minlength=len(own)))]
+                columns = dict(zip(batch.schema.names, batch.columns))
+                yield pa.record_batch(columns | {
+                    "url_size": pa.array([len(u) for u in own], pa.int64()),
+                    "url_gain": np.bincount(url[found], gain[at[found]], len(own)).astype(float),
+                    "url_rest": pa.LargeListArray.from_arrays(ends, sequence[~found]).cast(pa.list_(pa.int64()))})
+
+        numbered = urls.withColumn("url_row", F.monotonically_increasing_id())
+        schema = StructType([*numbered.schema.fields]).add("url_size", "long").add("url_gain", "double") \
+            .add("url_rest", ArrayType(LongType()))
+        parts = written(numbered.mapInArrow(add, schema), "url_parts")
+        rest = parts.select("url_row", F.explode("url_rest").alias("sequence")).join(gains.where(~is_common), "sequence") \
+            .groupBy("url_row").agg(F.sum("gain").alias("rest_gain"))
+        total = F.col("url_gain") + F.coalesce("rest_gain", F.lit(0.0))
+        return parts.join(rest, "url_row", "left") \
+            .select(*urls.columns, F.round(total / F.greatest("url_size", F.lit(1)), 9).alias("score"))
 
-
-def _bytes(column: pa.Array) -> list[bytes]:
-    return [u.encode() for u in column.to_pylist()]
+    def score(self, urls: list[bytes]) -> np.ndarray:
+        """Scores of a few URLs, in their order."""
+        rows = self.counts.sparkSession.createDataFrame([(i, u.decode()) for i, u in enumerate(urls)], "place long, url string")
+        return np.array([r.score for r in sorted(self.scored(rows).collect(), key=lambda r: r.place)])
 
 
 def fit(examples: DataFrame) -> UrlModel:
     """Learn from all examples (url, accepted); without examples of both kinds every URL scores 0."""
     held_out = F.pmod(F.crc32("url"), F.lit(CALIBRATION)) == 0
-    size = (MAX_ORDER + 1) * SLOTS
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2 * size, 2), np.int64)
-        for batch in batches:
-            url, context, full = _slots(_bytes(batch.column(0)))
-            side = np.array(batch.column(1).to_pylist(), bool)[url]
-            for kind, accepted in enumerate((side, ~side)):
-                for first, slots in ((0, context), (size, full)):
-                    counts[:, kind] += np.bincount(slots[:, accepted].ravel() + first, minlength=2 * size)
-        seen = np.flatnonzero(counts.any(1))
-        yield pa.record_batch({"slot": seen, "accepted": counts[seen, 0], "rejected": counts[seen, 1]})
-
-    rows = examples.where(~held_out).select("url", "accepted").mapInArrow(count, "slot long, accepted long, rejected long") \
-        .groupBy("slot").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")).toPandas()
-    counts = np.zeros((2 * size, 2))
-    counts[rows["slot"].to_numpy(np.int64)] = rows[["accepted", "rejected"]].to_numpy(float)
-    if not counts.any(0).all():
-        counts[:] = 0
-    model = UrlModel(counts[:size], counts[size:])
+    sides = [_uses(examples.where(~held_out & (F.col("accepted") == side)))
+             .select("sequence", (F.col("uses") * int(side)).alias("accepted"), (F.col("uses") * int(not side)).alias("rejected"))
+             for side in (True, False)]
+    counts = written(sides[0].unionByName(sides[1]).groupBy("sequence")
+                     .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")), "url_counts")
+    if not all(counts.agg(F.sum("accepted"), F.sum("rejected")).first()):
+        counts = counts.limit(0)
+    model = UrlModel(counts)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bins = np.digitize(model.score(_bytes(batch.column(0))), _BINS)
-            yield pa.record_batch({"bin": bins, "accepted": batch.column(1)})
+            yield pa.record_batch({"bin": np.digitize(batch.column(0).to_numpy(), _BINS), "accepted": batch.column(1)})
 
-    bins = examples.where(held_out).select("url", "accepted").mapInArrow(place, "bin long, accepted boolean") \
-        .groupBy("bin", "accepted").count().collect()
+    bins = model.scored(examples.where(held_out).select("url", "accepted")).select("score", "accepted") \
+        .mapInArrow(place, "bin long, accepted boolean").groupBy("bin", "accepted").count().collect()
     model.threshold = _best_threshold([(r.bin, r.accepted, r["count"]) for r in bins])
     return model
 
@@ -153,13 +202,5 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     judged = judged.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)) \
         .select("page_id", "url", "host", "path", "fit.rule", "fit.verdict")
     model = fit(judged.where("rule is not null").select("url", (F.col("verdict") == "allow").alias("accepted")))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = model.score(_bytes(batch.column(1)))
-            columns = {name: batch.column(name) for name in ("page_id", "host", "path", "rule", "verdict")}
-            yield pa.record_batch(columns | {"score": own})
-
-    scored = judged.mapInArrow(score, "page_id long, host string, path string, rule string, verdict string, score double")
     learned = F.when(F.col("score") >= model.threshold, "allow").otherwise("block")
-    return scored.withColumn("verdict", F.coalesce("verdict", learned))
+    return model.scored(judged).select("page_id", "host", "path", "rule", F.coalesce("verdict", learned).alias("verdict"), "score")

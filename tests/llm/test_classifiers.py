@@ -1,7 +1,9 @@
 """Language, toxicity and URL classifiers: accuracy on rows they did not learn from, and odd rows."""
 
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -102,3 +104,33 @@ def test_models_learn_what_rules_know(spark):
     fresh = [f"http://{name('abcde')}.net/".encode() for _ in range(50)] + [f"http://{name('vwxyz')}.net/".encode() for _ in range(50)]
     right = (model.score(fresh) >= model.threshold) == (np.arange(100) < 50)
     assert right.mean() > 0.95
+
+
+@pytest.mark.parametrize("common", [urls.COMMON, 20])
+def test_url_scores_follow_exact_counts(spark, monkeypatch, common):
+    """Far more different sequences than any fixed set of counters could keep apart."""
+    monkeypatch.setattr(urls, "COMMON", common)
+    rng = random.Random(4)
+    examples = [("http://" + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=60)), i % 3 > 0) for i in range(4000)]
+    counts = {True: Counter(), False: Counter()}
+    for url, accepted in examples:
+        if zlib.crc32(url.encode()) % urls.CALIBRATION:
+            padded = "\0" * urls.MAX_ORDER + url
+            for at in range(urls.MAX_ORDER, len(padded)):
+                for order in range(urls.MAX_ORDER + 1):
+                    counts[accepted].update([padded[at - order:at + 1], (padded[at - order:at],)])
+
+    def expected(url):
+        padded, gain = "\0" * urls.MAX_ORDER + url, 0
+        for at in range(urls.MAX_ORDER, len(padded)):
+            for side, sign in ((True, 1), (False, -1)):
+                p = 1 / 256
+                for order in range(urls.MAX_ORDER + 1):
+                    p = (counts[side][padded[at - order:at + 1]] + urls.BACKOFF * p) \
+                        / (counts[side][padded[at - order:at],] + urls.BACKOFF)
+                gain += sign * math.log(p)
+        return gain / len(url)
+
+    model = urls.fit(spark.createDataFrame(examples, "url string, accepted boolean"))
+    asked = [url for url, _ in examples[:40]] + ["http://example.org/", "x"]
+    assert model.score([u.encode() for u in asked]) == pytest.approx([expected(u) for u in asked], abs=1e-6)
