@@ -7,7 +7,8 @@ Suffixes are split into groups that fit in memory by a prefix of variable length
 the words up to and including the suffix's smallest-hashed run of ANCHOR words.
 Equal windows have equal prefixes and meet in one group.  Neighbouring suffixes
 mostly end their prefixes at the same anchor, so they go to the same group as one
-stretch of text instead of one copy of the text each.
+stretch of text instead of one copy of the text each.  Where so many windows share
+an anchor that their group would not fit, the prefix is the whole window.
 
 Every task first builds the tree of its own documents.  Later occurrences found
 there are settled at once and only the first one travels, so a passage that a
@@ -34,6 +35,8 @@ EDGE = 4
 #: Text that a task builds one tree over, and text that a group of suffixes is sized for.
 TASK_BYTES, GROUP_BYTES = 6_000_000, 16_000_000
 LEAST_GROUPS = 64
+#: An anchor with twice as many different windows has them spread over all groups; one with fewer than these never.
+GROUP_WINDOWS = 100_000
 
 _SEGMENTS = pa.schema([("bucket", pa.int32()), ("cut", pa.bool_()), ("doc_ids", pa.binary()), ("row_keys", pa.binary()),
                        ("starts", pa.binary()), ("windows", pa.binary()), ("text", pa.binary())])
@@ -100,6 +103,16 @@ def _anchors(words: np.ndarray, window: int) -> np.ndarray:
     return h
 
 
+def _window_hashes(words: np.ndarray, window: int) -> np.ndarray:
+    """For every window start, a hash of the whole window."""
+    h, have = words, 1
+    while have < window:
+        step = min(have, window - have)
+        h = _mixed(_mixed(h[:-step]) ^ h[step:])
+        have += step
+    return h
+
+
 def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the stretches in which all keys stay equal."""
     change = np.zeros(max(0, len(keys[0]) - 1), bool)
@@ -112,30 +125,41 @@ def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class _Batch:
     """Documents of one task: (doc_id, key of the row, text)."""
 
-    def __init__(self, rows: list[tuple[int, int, bytes]], window: int, groups: int) -> None:
-        self.window, self.groups = window, groups
+    def __init__(self, rows: list[tuple[int, int, bytes]], window: int) -> None:
+        self.window = window
         rows = sorted(rows, key=lambda r: r[:2])
         self.ids = np.array([r[0] for r in rows], np.int64)
         self.keys = np.array([r[1] for r in rows], np.uint32)
         split = [r[2].split() for r in rows]
-        self.lengths = np.array([len(s) for s in split])
+        lengths = np.array([len(s) for s in split])
         self.words = [w for s in split for w in s]
+        windows = np.maximum(lengths - window + 1, 0)
+        self.doc = np.repeat(np.arange(len(windows)), windows)
+        self.start = np.arange(len(self.doc)) - np.repeat(np.cumsum(windows) - windows, windows)
+        self.at = (np.cumsum(lengths) - lengths)[self.doc] + self.start
+
+    def anchor_sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Anchors and how many different windows have each."""
+        if not len(self.at):
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        hashes = word_hashes(self.words)
+        _, first = np.unique(_window_hashes(hashes, self.window)[self.at], return_index=True)
+        return np.unique(_anchors(hashes, self.window)[self.at[first]], return_counts=True)
 
-    def rows(self) -> Iterator[dict]:
-        first = np.cumsum(self.lengths) - self.lengths
-        windows = np.maximum(self.lengths - self.window + 1, 0)
-        if not windows.sum():
+    def rows(self, groups: int, crowded: np.ndarray) -> Iterator[dict]:
+        """Stretches of windows by group; windows with a crowded anchor are grouped by all their words."""
+        doc, start, at = self.doc, self.start, self.at
+        if not len(at):
             return
-        doc = np.repeat(np.arange(len(windows)), windows)
-        start = np.arange(len(doc)) - np.repeat(np.cumsum(windows) - windows, windows)
-        at = first[doc] + start
         hashes = word_hashes(self.words)
         later = np.zeros(len(at), bool)
         later[later_occurrences(hashes, at, self.window, (self.ids[doc], self.keys[doc], start))] = True
         anchor = _anchors(hashes, self.window)[at]
+        if len(crowded):
+            anchor = np.where(np.isin(anchor, crowded), _window_hashes(hashes, self.window)[at], anchor)
         a, b = _runs(doc, later, np.where(later, 0, anchor))
         cut = later[a]
-        bucket = np.where(cut, self.ids[doc[a]] % self.groups, (_mixed(anchor[a]) % np.uint64(self.groups)).astype(np.int64))
+        bucket = np.where(cut, self.ids[doc[a]] % groups, (_mixed(anchor[a]) % np.uint64(groups)).astype(np.int64))
         order = np.lexsort([np.arange(len(a)), cut, bucket])
         lows, highs = _runs(bucket[order], cut[order])
         packer = zstandard.ZstdCompressor(level=5)
@@ -158,28 +182,54 @@ def _cuts(ids: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarra
                      "high": ends.astype(np.int64)})
 
 
-def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
-    """Word ranges of texts (doc_id, row_key, text) covered by windows that occur earlier: cut_id, cut_key, low, high."""
+def _batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[_Batch, int]]:
+    """Rows (doc_id, row_key, text) in batches of about TASK_BYTES, with the bytes of text in each."""
+    held, size = [], 0
+    for batch in batches:
+        for doc_id, key, text in zip(*(c.to_pylist() for c in batch.columns)):
+            text = text.encode()
+            if held and size + len(text) > TASK_BYTES:
+                yield _Batch(held, window), size
+                held, size = [], 0
+            held.append((doc_id, key, text))
+            size += len(text)
+    if held:
+        yield _Batch(held, window), size
+
+
+def crowded_anchors(texts: DataFrame, window: int, size: int) -> np.ndarray:
+    """Anchors whose windows would not fit in one group; size is the bytes of all texts.
+
+    A batch leaves out anchors with less than its share of GROUP_WINDOWS, so a sum lacks less than GROUP_WINDOWS.
+    """
+    share = GROUP_WINDOWS / max(size, 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, own_size in _batches(batches, window):
+            anchors, windows = batch.anchor_sizes()
+            many = windows >= share * own_size
+            yield pa.record_batch({"anchor": anchors[many].view(np.int64), "windows": windows[many].astype(np.int64)})
+
+    rows = texts.mapInArrow(count, "anchor long, windows long").groupBy("anchor").agg(F.sum("windows").alias("windows")) \
+        .where(F.col("windows") >= GROUP_WINDOWS).select("anchor").toPandas()
+    return rows["anchor"].to_numpy(np.int64).view(np.uint64)
+
+
+def grouped_windows(texts: DataFrame, window: int) -> DataFrame:
+    """The windows of texts (doc_id, row_key, text) as packed stretches, each with the group (bucket) it belongs to."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(LEAST_GROUPS, 4 * size // GROUP_BYTES)
+    crowded = crowded_anchors(texts, window, size)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        for batch, _ in _batches(batches, window):
+            yield pa.RecordBatch.from_pylist(list(batch.rows(groups, crowded)), schema=_SEGMENTS)
 
-        def flush() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pylist(list(_Batch(held, window, groups).rows()), schema=_SEGMENTS)
+    return texts.mapInArrow(split, _SEGMENTS_DDL)
 
-        for batch in batches:
-            for doc_id, key, text in zip(*(c.to_pylist() for c in batch.columns)):
-                text = text.encode()
-                if held and size + len(text) > TASK_BYTES:
-                    yield flush()
-                    held, size = [], 0
-                held.append((doc_id, key, text))
-                size += len(text)
-        if held:
-            yield flush()
 
+def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
+    """Word ranges of texts (doc_id, row_key, text) covered by windows that occur earlier: cut_id, cut_key, low, high."""
     def settle(table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
         known, hashes, ids, keys, starts, counts = [], [], [], [], [], []
@@ -208,7 +258,7 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
                 known.append(_cuts(ids[of], keys[of], start[later[a]], start[later[b - 1]] + window))
         return pa.concat_tables(known) if known else _cuts(*[np.zeros(0, np.int64)] * 4)
 
-    return texts.mapInArrow(split, _SEGMENTS_DDL).groupBy("bucket") \
+    return grouped_windows(texts, window).groupBy("bucket") \
         .applyInArrow(settle, "cut_id long, cut_key long, low long, high long")
 
 

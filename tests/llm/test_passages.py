@@ -3,8 +3,11 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
+import zstandard
 
 from chainlens.llm import jobs, passages
 
@@ -44,6 +47,23 @@ def test_small_alphabet(spark, window, monkeypatch):
     assert _got(passages.drop_repeated_passages(docs, window)) == _expected(rows, window)
 
 
+def test_windows_around_a_common_phrase_are_spread(spark, monkeypatch):
+    """A phrase that is the anchor of nearly every window must not bring them all into one group."""
+    rng = random.Random(8)
+    phrases = [[str(rng.random()).encode() for _ in range(passages.ANCHOR)] for _ in range(20_000)]
+    phrase = min(phrases, key=lambda p: passages._anchors(passages.word_hashes(p), passages.ANCHOR)[0])
+    words = lambda n: " ".join(str(rng.randrange(10**6)) for _ in range(n))
+    rows = [(i, f"{words(14)} {b' '.join(phrase).decode()} {words(14)}") for i in range(400)]
+    rows += [(i + 400, text + " end") for i, text in rows[:50]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(passages, "GROUP_WINDOWS", 100)
+    sizes = Counter()
+    for r in passages.grouped_windows(docs.selectExpr("doc_id", "crc32(text) row_key", "text"), 20).where("not cut").collect():
+        sizes[r.bucket] += int(np.frombuffer(zstandard.ZstdDecompressor().decompress(r.windows), "<i8").sum())
+    assert sum(sizes.values()) >= 6000 and max(sizes.values()) < 400
+    assert _got(passages.drop_repeated_passages(docs, 20)) == _expected(rows, 20)
+
+
 def test_odd_rows(spark):
     text = " ".join(map(str, range(30)))
     docs = spark.createDataFrame([(1, text, 0), (1, text, 0), (2, text + " end", 0), (None, "a", 0)],
