@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import decontaminate, exact_dedup, language, packing, page_text, passages, simhash, toxicity, urls
+from chainlens.llm import (
+    decontaminate,
+    exact_dedup,
+    language,
+    packing,
+    page_text,
+    passages,
+    simhash,
+    toxicity,
+    urls,
+    whitening,
+)
 from chainlens.llm.common import documents
 from chainlens.llm.sampling import id_remainder
 from chainlens.sources.tables import read_table
@@ -66,3 +77,9 @@ def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The article text of every page."""
     return page_text.main_text(read_table(spark, base_dir, "pages"), page_text.train(spark))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the four axes of largest variance; a deviation that no long can hold is null."""
+    result = whitening.whitened_vectors(read_table(spark, base_dir, "embeddings"), components=4)
+    return result.withColumn("deviation", F.col("deviation").try_cast("long"))
