@@ -23,9 +23,8 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of a window, and neighbouring windows of which the rarest is a feature (a power of two).
@@ -36,6 +35,8 @@ LEVELS, LEAST_ENTROPY = 1000, 1.5
 FEATURES, FILTER_BITS, HASHES = 256, 2048, 4
 #: Bytes worked on at once; each takes some 60 bytes of memory meanwhile.
 BYTES_AT_ONCE = 1 << 19
+#: Rows whose texts a task holds as Python strings.
+ROWS_AT_ONCE = 500
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.uint64(2**64 - 1)
@@ -128,7 +129,7 @@ def features(texts: list[str], ranks: np.ndarray) -> list[np.ndarray]:
             runs = key[start:start + max(1, windows - RUN + 1)]
             found[i].append(runs[:1])
             found[i].append(runs[1:][runs[1:] != runs[:-1]])
-    return [pd.unique(np.concatenate(f)) if f else np.zeros(0, np.uint64) for f in found]
+    return [np.array(list(dict.fromkeys(np.concatenate(f).tolist())) if f else [], np.uint64) for f in found]
 
 
 def fingerprint(feature: np.ndarray) -> str:
@@ -178,28 +179,28 @@ def learn_ranks(docs: DataFrame, text: str = "text") -> np.ndarray:
     return ranks
 
 
-def fingerprint_texts(df: DataFrame, ranks: np.ndarray, columns: dict[str, str]) -> DataFrame:
-    """Replace text columns of df by their fingerprints; columns maps each text column to the new name."""
+def fingerprint_texts(df: DataFrame, ranks: np.ndarray, columns: dict[str, str],
+                      compare: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Replace text columns of df by their fingerprints; columns maps each text column to the new name.
+
+    compare names further columns: the likeness of two of the fingerprints each.
+    """
     others = [f for f in df.schema.fields if f.name not in columns]
+    compare = compare or {}
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = {f.name: batch.column(len(columns) + i) for i, f in enumerate(others)}
-            made = {new: [fingerprint(f) for f in features([t.as_py() or "" for t in batch.column(i)], ranks)]
-                    for i, new in enumerate(columns.values())}
-            yield pa.record_batch(kept | {new: pa.array(v, pa.string()) for new, v in made.items()})
-
-    clash = {f.name for f in others} & set(columns.values())
+        for whole in batches:
+            for start in range(0, len(whole), ROWS_AT_ONCE):
+                batch = whole.slice(start, ROWS_AT_ONCE)
+                made = {new: [fingerprint(f) for f in features([t.as_py() or "" for t in batch.column(i)], ranks)]
+                        for i, new in enumerate(columns.values())}
+                near = {new: pa.array(map(likeness, made[a], made[b]), pa.float64()) for new, (a, b) in compare.items()}
+                kept = {f.name: batch.column(len(columns) + i) for i, f in enumerate(others)}
+                yield pa.record_batch(kept | {new: pa.array(v, pa.string()) for new, v in made.items()} | near)
+
+    clash = {f.name for f in others} & {*columns.values(), *compare}
     if clash:
         raise ValueError(f"columns {sorted(clash)} exist already")
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in others] + [f"`{n}` string" for n in columns.values()])
-    return df.select(*columns, *[f.name for f in others]).mapInArrow(compute, schema)
-
-
-def likeness_of(a: str, b: str) -> Column:
-    """The likeness of two fingerprint columns; null fingerprints count as those of empty texts."""
-    @F.pandas_udf("double")
-    def compare(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series([likeness(p or "", q or "") for p, q in zip(x, y)], dtype=float)
-
-    return compare(a, b)
+    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in others]
+    schema += [f"`{n}` string" for n in columns.values()] + [f"`{n}` double" for n in compare]
+    return df.select(*columns, *[f.name for f in others]).mapInArrow(compute, ", ".join(schema))

@@ -71,10 +71,10 @@ def test_documents(spark, data_root, table):
 def test_odd_rows_and_clashing_names(spark):
     rows = [(None, None, "k"), (1, "", "k"), (1, "", "k"), (2, "text", "k")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, mark string")
-    got = rare.fingerprint_texts(docs, RANKS, {"text": "print"}).withColumn("same", rare.likeness_of("print", "mark"))
+    got = rare.fingerprint_texts(docs, RANKS, {"text": "print"}, {"same": ("print", "print")})
     assert got.columns == ["doc_id", "mark", "print", "same"]
-    assert sorted((r.doc_id or 0, r.print == "") for r in got.select("doc_id", "print").collect()) == \
-        [(0, True), (1, True), (1, True), (2, False)]
+    assert sorted((r.doc_id or 0, r.print == "", r.same) for r in got.collect()) == \
+        [(0, True, 1), (1, True, 1), (1, True, 1), (2, False, 1)]
     with pytest.raises(ValueError, match="mark"):
         rare.fingerprint_texts(docs, RANKS, {"text": "mark"})
     assert rare.fingerprint_texts(docs.limit(0), rare.learn_ranks(docs.limit(0)), {"text": "print"}).count() == 0
