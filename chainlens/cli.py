@@ -3,8 +3,12 @@
   python -m chainlens.cli list
   python -m chainlens.cli prepare DATA_DIR [--master local[*]]
   python -m chainlens.cli run JOB DATA_DIR --out OUT [--format parquet|csv|json] [--master local[*]]
+  python -m chainlens.cli pack DATA_DIR --out OUT [--pack FILE.json] [--set OPERATOR.PARAMETER=VALUE ...]
   python -m chainlens.cli analyze DATA_DIR --out OUT [--start yyyy-MM-dd] [--end yyyy-MM-dd]
 
+pack runs operators with parameters: {"inventory_risk": {"z": 2.05}} in a JSON file, or the planner's own pack; --set
+counts before both.  Values are JSON, or text where they are not.
+
 prepare parses the landed export lines once, into a table that later jobs read.
 Results go to a new folder (one that exists is an error), written by the executors (one distributed write); nothing is
 collected to the driver.  CSV output has a header and no index column.
@@ -14,6 +18,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
 from chainlens import jobs
@@ -37,6 +42,21 @@ def export(df, out: str, fmt: str) -> None:
         w.parquet(out)
 
 
+def parameters(settings: list[str]) -> dict[str, dict]:
+    """Parameters by operator from OPERATOR.PARAMETER=VALUE."""
+    found: dict[str, dict] = {}
+    for setting in settings:
+        name, equals, value = setting.partition("=")
+        operator, dot, parameter = name.partition(".")
+        if not (equals and dot):
+            raise ValueError(f"{setting!r} is not OPERATOR.PARAMETER=VALUE")
+        try:
+            found.setdefault(operator, {})[parameter] = json.loads(value)
+        except json.JSONDecodeError:
+            found[operator][parameter] = value
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="chainlens")
     sub = p.add_subparsers(dest="cmd", required=True)
@@ -50,6 +70,13 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--out", required=True)
     r.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
     r.add_argument("--master", default="local[*]")
+    k = sub.add_parser("pack")
+    k.add_argument("data_dir")
+    k.add_argument("--out", required=True)
+    k.add_argument("--pack")
+    k.add_argument("--set", action="append", default=[], dest="settings")
+    k.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+    k.add_argument("--master", default="local[*]")
     a = sub.add_parser("analyze")
     a.add_argument("data_dir")
     a.add_argument("--out", required=True)
@@ -70,6 +97,13 @@ def main(argv: list[str] | None = None) -> int:
             return 2
         export(getattr(jobs, args.job)(spark, args.data_dir), args.out, args.format)
         return 0
+    if args.cmd == "pack":
+        pack = jobs.PLANNER_PACK
+        if args.pack:
+            with open(args.pack, encoding="utf-8") as f:
+                pack = json.load(f)
+        export(jobs.custom_pack_run(spark, args.data_dir, pack, parameters(args.settings)), args.out, args.format)
+        return 0
     manifest = batch.analyze(spark, args.data_dir, args.out, kpis=jobs.kpi_snapshot(spark, args.data_dir),
                              start=args.start, end=args.end)
     manifest.show(truncate=False)

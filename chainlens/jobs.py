@@ -9,6 +9,9 @@ chainlens.operators take them as arguments for other values.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from chainlens.operators import (
     finance,
     inventory,
     logistics,
+    planning,
     procurement,
     production,
     quality,
@@ -30,7 +34,7 @@ from chainlens.plans import batch, bundle, kpis, packs
 from chainlens.functions.ordered import materialize
 from chainlens.session import work_dir
 from chainlens.sources import feed as feed_src
-from chainlens.sources import sheets, snapshot, state
+from chainlens.sources import catalog, conform, orders, sheets, snapshot, state, workbooks
 from chainlens.sources.tables import read_table, table_path
 from chainlens.streaming import feed_stream, tracking
 
@@ -155,6 +159,10 @@ def forecast_exp_smoothing(spark: SparkSession, base: str) -> DataFrame:
     return demand.forecast_exp_smoothing(_feed(spark, base))
 
 
+def forecast_method_comparison(spark: SparkSession, base: str) -> DataFrame:
+    return demand.compare_forecast_methods(_feed(spark, base))
+
+
 # ------------------------------------------------------------------ exploration
 
 
@@ -287,6 +295,10 @@ def inventory_aging(spark: SparkSession, base: str) -> DataFrame:
     return inventory.inventory_aging(read_table(spark, base, "stock_lots"), AS_OF)
 
 
+def expiry_exposure(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.expiry_exposure(read_table(spark, base, "stock_lots"), _feed(spark, base), AS_OF)
+
+
 def inventory_aging_buckets(spark: SparkSession, base: str) -> DataFrame:
     return inventory.inventory_aging_buckets(inventory.inventory_aging(read_table(spark, base, "stock_lots"), AS_OF))
 
@@ -338,6 +350,10 @@ def po_aging_buckets(spark: SparkSession, base: str) -> DataFrame:
     return procurement.po_aging_buckets(procurement.po_aging(_po(spark, base), AS_OF))
 
 
+def po_backlog_month_end(spark: SparkSession, base: str) -> DataFrame:
+    return procurement.backlog_at_month_ends(read_table(spark, base, "po_lines"))
+
+
 def contract_compliance(spark: SparkSession, base: str) -> DataFrame:
     return procurement.contract_compliance(_po(spark, base))
 
@@ -369,6 +385,11 @@ def carrier_lane_top_cost(spark: SparkSession, base: str) -> DataFrame:
     return logistics.carrier_lane_top_cost(logistics.carrier_lane(_ships(spark, base)))
 
 
+def order_delivery_trace(spark: SparkSession, base: str) -> DataFrame:
+    return logistics.order_delivery_trace(_feed(spark, base), read_table(spark, base, "shipments"),
+                                          read_table(spark, base, "shipment_events"))
+
+
 # ------------------------------------------------------------------ warehouse
 
 
@@ -476,6 +497,14 @@ def infer_column_types(spark: SparkSession, base: str) -> DataFrame:
     return quality.infer_column_types(feed_src.read_landed(spark, base), skip=["source_file", "sheet"])
 
 
+def feed_correction_log(spark: SparkSession, base: str) -> DataFrame:
+    return quality.correction_log(feed_src.read_landed(spark, base))
+
+
+def feed_sku_resolution(spark: SparkSession, base: str) -> DataFrame:
+    return quality.resolve_skus(_feed(spark, base), read_table(spark, base, "sku_master"))
+
+
 def relationship_health(spark: SparkSession, base: str) -> DataFrame:
     t = {n: read_table(spark, base, n) for n in ["feed_rows", "sku_master", "po_lines", "stock_positions",
                                                   "stock_lots", "warehouse_tasks", "production_runs", "bom_links",
@@ -592,16 +621,68 @@ def pack_inventory_exceptions(spark: SparkSession, base: str) -> DataFrame:
     ])
 
 
+#: A planner's pack: operators with the parameters that differ from their defaults.
+PLANNER_PACK = {
+    "inventory_risk": {"z": 2.05, "lead_factor": 1.2},
+    "forecast_moving_average": {"periods": 6, "window": 4},
+    "inventory_aging": {"as_of": "2025-07-01"},
+    "warehouse_process": {"sla_hours": 48.0},
+}
+#: What the caller changes in it unless told otherwise.
+PLANNER_CHOICES = {"inventory_risk": {"z": 2.33}, "forecast_moving_average": {"periods": 12}}
+
+
+def pack_operators(spark: SparkSession, base: str) -> packs.Operators:
+    """The operators that packs can be made of, over the tables of base."""
+    def inventory_risk(z: float = 1.65, uplift: float = 0.0, lead_factor: float = 1.0) -> DataFrame:
+        return inventory.inventory_risk(_feed(spark, base), z, uplift, lead_factor)
+
+    def forecast_moving_average(periods: int = 6, window: int = 3) -> DataFrame:
+        return demand.forecast(_feed(spark, base), "moving_average", periods, window)
+
+    def inventory_aging(as_of: str = AS_OF) -> DataFrame:
+        return inventory.inventory_aging(read_table(spark, base, "stock_lots"), as_of)
+
+    def warehouse_process(sla_hours: float = 24.0) -> DataFrame:
+        return warehouse.warehouse_process(_tasks(spark, base), sla_hours)
+
+    return {
+        "inventory_risk": (inventory_risk, {"items_at_risk": packs.count_true("at_risk"), "safety_stock": packs.total("safety_stock")}),
+        "forecast_moving_average": (forecast_moving_average, {"periods": F.count_distinct("period"),
+                                                              "forecast": packs.total("forecast")}),
+        "inventory_aging": (inventory_aging, {"obsolete_value": F.coalesce(F.sum(F.when(F.col("obsolete"), F.col("value"))),
+                                                                           F.lit(0.0))}),
+        "warehouse_process": (warehouse_process, {"sla_breaches": packs.count_true("sla_breach")}),
+    }
+
+
+def custom_pack_run(spark: SparkSession, base: str, pack: dict | None = None, choices: dict | None = None) -> DataFrame:
+    """A pack of the caller's own; without one, the planner's pack."""
+    if pack is None:
+        pack, choices = PLANNER_PACK, PLANNER_CHOICES if choices is None else choices
+    return packs.run_custom_pack(pack_operators(spark, base), pack, choices or {})
+
+
 # ------------------------------------------------------------------ materials
 
 
+def _on_hand(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.latest_positions(read_table(spark, base, "stock_positions")).groupBy("sku").agg(
+        F.sum(F.coalesce(F.col("on_hand_qty"), F.lit(0.0))).alias("on_hand"))
+
+
 def bom_explosion(spark: SparkSession, base: str) -> DataFrame:
     f = _feed(spark, base)
     independent = f.filter(F.col("sku").isNotNull()).groupBy("sku").agg(
         F.coalesce(F.sum("demand"), F.lit(0.0)).alias("independent"))
-    on_hand = inventory.latest_positions(read_table(spark, base, "stock_positions")).groupBy("sku").agg(
-        F.sum(F.coalesce(F.col("on_hand_qty"), F.lit(0.0))).alias("on_hand"))
-    return bom.bom_explosion(independent, read_table(spark, base, "bom_links"), on_hand)
+    return bom.bom_explosion(independent, read_table(spark, base, "bom_links"), _on_hand(spark, base))
+
+
+def mrp_monthly_plan(spark: SparkSession, base: str) -> DataFrame:
+    """The production and purchasing plan for the first half of 2026."""
+    return planning.monthly_plan(
+        demand.forecast_moving_average(_feed(spark, base)), read_table(spark, base, "bom_links"), _on_hand(spark, base),
+        planning.open_receipts(_po(spark, base)), first_month=AS_OF, months=6)
 
 
 # ------------------------------------------------------------------ sheets, snapshots and writes
@@ -671,6 +752,58 @@ def scan_counts_daily_stream(spark: SparkSession, base: str) -> DataFrame:
     return tracking.read_tracking(spark, f"{root}/state", "daily")
 
 
+#: How each table is cleaned by clean_tables_run.
+CLEANING = {
+    "feed_rows": cleaning.CleanOptions(convert=True, drop_duplicates=True, keep_text=("source_file", "sheet")),
+    "po_lines": cleaning.CleanOptions(drop_duplicates=True, missing="median_mode"),
+    "shipments": cleaning.CleanOptions(drop_duplicates=True, missing="zero"),
+    "stock_lots": cleaning.CleanOptions(drop_duplicates=True, missing="drop"),
+    "warehouse_tasks": cleaning.CleanOptions(missing="forward", order_by=("task_id",)),
+    "production_runs": cleaning.CleanOptions(),
+}
+
+
+def clean_tables_run(spark: SparkSession, base: str) -> DataFrame:
+    """Write every table cleaned by its options; return what each column was missing before and after."""
+    out, reports = work_dir(spark, "clean_tables"), []
+    for name, options in CLEANING.items():
+        table = read_table(spark, base, name)
+        cleaning.clean_table(table, options).write.parquet(f"{out}/{name}")
+        reports.append(cleaning.cleaning_report(name, table, spark.read.parquet(f"{out}/{name}")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def snapshot_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Save cleaned tables as named snapshots, replacing one by its current state; return the catalogue."""
+    database = f"snapshots_{uuid.uuid4().hex}"
+    catalog.save(_feed(spark, base), database, "Clean feed")
+    catalog.save(read_table(spark, base, "shipments"), database, " Shipments (all) ")
+    catalog.save(read_table(spark, base, "po_lines"), database, "PO lines / current")
+    catalog.save(_po(spark, base), database, "PO lines / current")
+    return catalog.listing(spark, database)
+
+
+def workbook_order_load(spark: SparkSession, base: str) -> DataFrame:
+    """Write the order lines of all landed workbooks, the headings taken and what was skipped; return the lines."""
+    out = work_dir(spark, "workbook_orders")
+    loaded = orders.load_orders(workbooks.latest_files(read_table(spark, base, "workbook_files")))
+    for name, table in loaded._asdict().items():
+        table.write.parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/lines")
+
+
+def mapped_source_union(spark: SparkSession, base: str) -> DataFrame:
+    """Stack four tables under shared roles; the report on their columns is written beside the rows."""
+    out = work_dir(spark, "mapped_sources")
+    rows, report = conform.union_by_role(
+        {name: read_table(spark, base, name) for name in ["po_lines", "stock_lots", "production_runs", "shipments"]},
+        template={"date": "order_date", "lot_quantity": "good_qty"},
+        choices={"po_lines": {"date": "due_date", "cost": "actual_price"}})
+    rows.write.parquet(f"{out}/rows")
+    report.write.parquet(f"{out}/columns")
+    return spark.read.parquet(f"{out}/rows")
+
+
 def report_bundle_export(spark: SparkSession, base: str) -> DataFrame:
     """Write the standard analysis bundle and return its manifest."""
     f = _shared_feed(spark, base)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlens.functions.ordered import forward_fill
+from chainlens.functions.ordered import forward_fill, materialize
 from chainlens.functions.quantiles import grouped_quantiles
+from chainlens.operators.quality import infer_column_types
+from chainlens.sources.feed import parse_columns
 
 
 def _kinds(df: DataFrame) -> dict[str, str]:
@@ -95,3 +99,61 @@ def dedupe_rows(df: DataFrame, business: list[str], order_by: list[str]) -> Data
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     """Rows with a value in every column."""
     return df.na.drop(how="any")
+
+
+#: What clean_table can do about missing values.
+MISSING = ("keep", "zero", "median_mode", "forward", "drop")
+
+
+@dataclass(frozen=True)
+class CleanOptions:
+    """Steps of clean_table, applied in this order: convert texts, drop repeated rows, treat missing values.
+
+    convert parses text columns that hold dates or numbers, and leaves those in keep_text alone.  missing is one of
+    MISSING; forward needs order_by, the columns of a total order.
+    """
+
+    convert: bool = False
+    drop_duplicates: bool = False
+    missing: str = "keep"
+    order_by: tuple[str, ...] = ()
+    keep_text: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        if self.missing not in MISSING:
+            raise ValueError(f"unknown treatment {self.missing!r} of missing values; use one of {MISSING}")
+        if self.missing == "forward" and not self.order_by:
+            raise ValueError("filling forward needs order_by")
+
+
+def convert_types(df: DataFrame, keep_text: tuple[str, ...] = ()) -> DataFrame:
+    """Null tokens become null, and text columns are parsed if their names and values say that they hold dates or numbers."""
+    kinds = {r.column_name: {"numeric": "number"}.get(r.kind, r.kind)
+             for r in infer_column_types(df, skip=list(keep_text)).select("column_name", "kind").collect()}
+    others = [c for c in df.columns if c not in kinds]
+    return parse_columns(df, [(c, c, kind) for c, kind in kinds.items()], others).select(*df.columns)
+
+
+def clean_table(df: DataFrame, options: CleanOptions) -> DataFrame:
+    """Clean one table by its options.  A step that needs a look at all rows first reads what the step before wrote."""
+    if options.convert:
+        df = convert_types(df, options.keep_text)
+    if options.drop_duplicates:
+        df = df.dropDuplicates()
+    if options.missing == "median_mode":
+        return fill_median_mode(materialize(df))
+    if options.missing == "forward":
+        return fill_forward(df, list(options.order_by))
+    return {"zero": fill_zero, "drop": drop_incomplete_rows}.get(options.missing, lambda same: same)(df)
+
+
+def cleaning_report(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per column: rows and missing values before and after cleaning, and the sum of the cleaned values of type double."""
+    counts = lambda df, tag: [F.count(F.lit(1)).alias(f"_rows_{tag}"), *[F.count(c).alias(f"_{tag}_{c}") for c in df.columns]]
+    totals = [F.coalesce(F.sum(c), F.lit(0.0)).alias(f"_total_{c}") for c, kind in after.dtypes if kind == "double"]
+    both = before.agg(*counts(before, "before")).crossJoin(after.agg(*counts(after, "after"), *totals))
+    missing = lambda c, tag: (F.col(f"_rows_{tag}") - F.col(f"_{tag}_{c}")).alias(f"missing_{tag}")
+    return both.select(F.inline(F.array(*[F.struct(
+        F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col("_rows_before").alias("rows_before"),
+        F.col("_rows_after").alias("rows_after"), missing(c, "before"), missing(c, "after"),
+        (F.col(f"_total_{c}") if kind == "double" else F.lit(None).cast("double")).alias("total")) for c, kind in after.dtypes])))

@@ -165,6 +165,25 @@ def _mean_last(acc, window: int):
     return F.aggregate(F.slice(acc, -k, k), F.lit(0.0), lambda s, x: s + x) / k
 
 
+def _continued(values: Column, method: str, periods: int, window: int, alpha: float) -> Column:
+    """The next `periods` values of an array by a forecast method; see forecast()."""
+    if method not in METHOD_NAMES:
+        raise ValueError(f"unknown forecast method {method!r}; use one of {sorted(METHOD_NAMES)}")
+    n = F.size(values)
+    if method == "exp_smoothing":
+        level = F.aggregate(F.slice(values, 2, F.greatest(n - 1, F.lit(0))), F.element_at(values, 1),
+                            lambda lv, v: F.lit(alpha) * v + F.lit(1 - alpha) * lv)
+        return F.array_repeat(level, periods)
+
+    def following(acc: Column, _: Column) -> Column:
+        mean = _mean_last(acc, window)
+        if method == "seasonal_naive":
+            mean = F.when(F.size(acc) >= 12, F.element_at(acc, -12)).otherwise(mean)
+        return F.concat(acc, F.array(mean))
+
+    return F.slice(F.aggregate(F.sequence(F.lit(1), F.lit(periods)), values, following), n + 1, periods)
+
+
 def forecast(feed: DataFrame, method: str = "moving_average", periods: int = 6, window: int = 3,
              alpha: float = 0.3) -> DataFrame:
     """Recursive per-item forecast for `periods` months after each item's last month.
@@ -176,31 +195,37 @@ def forecast(feed: DataFrame, method: str = "moving_average", periods: int = 6,
     smoothing, flat over the horizon.  The recursion runs as a higher-order
     `aggregate` over each item's short array, inside the JVM.
     """
-    if method not in METHOD_NAMES:
-        raise ValueError(f"unknown forecast method {method!r}; use one of {sorted(METHOD_NAMES)}")
-    h = monthly_history(feed)
-    values = F.col("values")
-    n = F.size(values)
-    steps = F.sequence(F.lit(1), F.lit(periods))
-    if method == "moving_average":
-        extended = F.aggregate(steps, values, lambda acc, i: F.concat(acc, F.array(_mean_last(acc, window))))
-        fc = F.slice(extended, n + 1, periods)
-    elif method == "seasonal_naive":
-        def step(acc, i):
-            nxt = F.when(F.size(acc) >= 12, F.element_at(acc, -12)).otherwise(_mean_last(acc, window))
-            return F.concat(acc, F.array(nxt))
-        extended = F.aggregate(steps, values, step)
-        fc = F.slice(extended, n + 1, periods)
-    else:
-        level = F.aggregate(F.slice(values, 2, F.greatest(n - 1, F.lit(0))), F.element_at(values, 1),
-                            lambda lv, v: F.lit(alpha) * v + F.lit(1 - alpha) * lv)
-        fc = F.array_repeat(level, periods)
-    return (h.select("sku", "last_month", F.posexplode(fc).alias("i", "forecast"))
+    fc = _continued(F.col("values"), method, periods, window, alpha)
+    return (monthly_history(feed).select("sku", "last_month", F.posexplode(fc).alias("i", "forecast"))
             .select("sku", F.add_months("last_month", F.col("i") + 1).alias("period"),
                     F.col("forecast").cast("double").alias("forecast"),
                     F.lit(METHOD_NAMES[method]).alias("method")))
 
 
+def compare_forecast_methods(feed: DataFrame, held_out: int = 6, window: int = 3, alpha: float = 0.3,
+                             tie: float = 1e-6) -> DataFrame:
+    """Per item and method, its error on the item's last held_out months, forecast from the months before.
+
+    Items with no earlier month are left out.  The lowest absolute error is best; of errors less than tie apart, the
+    method named first in METHOD_NAMES.
+    """
+    values = F.col("values")
+    known = F.slice(values, 1, F.size(values) - held_out)
+    items = monthly_history(feed).where(F.size(values) > held_out).select(
+        "sku", F.slice(values, -held_out, held_out).alias("actual"),
+        *[_continued(known, method, held_out, window, alpha).alias(method) for method in METHOD_NAMES])
+    total = lambda c: F.aggregate(c, F.lit(0.0), lambda s, x: s + x)
+    error = lambda method: total(F.zip_with(method, "actual", lambda f, a: F.abs(f - a)))
+    items = items.select("sku", total(F.col("actual")).alias("actual"), F.array(*[
+        F.struct(F.lit(name).alias("method"), total(F.col(method)).alias("forecast"), error(method).alias("abs_error"))
+        for method, name in METHOD_NAMES.items()]).alias("results"))
+    least = F.array_min("results.abs_error")
+    best = F.filter("results", lambda r: r["abs_error"] < least + tie)[0]["method"]
+    return items.select("sku", "actual", best.alias("best"), F.inline("results")).select(
+        "sku", "method", "actual", "forecast", "abs_error",
+        ratio_or_zero(100 * F.col("abs_error"), F.col("actual")).alias("wape_pct"), (F.col("method") == F.col("best")).alias("best"))
+
+
 def forecast_moving_average(feed: DataFrame) -> DataFrame:
     return forecast(feed, "moving_average")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.sources.feed import feed_sql
@@ -192,6 +192,43 @@ def inventory_aging(lots: DataFrame, as_of: str = "2026-01-01") -> DataFrame:
                     "bucket_order", (F.col("age_days") >= 180).alias("obsolete")))
 
 
+def expiry_exposure(lots: DataFrame, feed: DataFrame, as_of: str = "2026-01-01", demand_year: int = 2025) -> DataFrame:
+    """Per lot with stock and an expiry date, what will be used before it expires at current demand, and what will not.
+
+    The lots of a warehouse and item are used in order of expiry.  Until a lot expires, demand can use no more than
+    the daily demand times the days left.  So the use of all lots up to one is the least, over that lot and every
+    earlier one, of what demand allows by the earlier one's expiry plus the lots after it: a running sum and a
+    running minimum.  They run over one row per day first, then over the lots of each day, so the lots of one item
+    are split by their day of expiry.
+    """
+    at = _ts(as_of)
+    in_year = F.year("date") == demand_year
+    daily = feed.groupBy(F.col("warehouse").alias("warehouse_id"), "sku") \
+        .agg((F.greatest(F.sum(F.when(in_year, F.col("demand"))), F.lit(0.0)) / 365).alias("daily"))
+    key = ["warehouse_id", "sku"]
+    stock = lots.dropDuplicates().where("lot_qty > 0 and expiry_date is not null").withColumn(
+        "days", F.greatest(whole_days_between(at, "expiry_date"), F.lit(0)))
+    by_day = stock.groupBy(*key, "days").agg(F.sum("lot_qty").alias("day_qty")).join(daily, key, "left") \
+        .withColumn("allowed", F.coalesce("daily", F.lit(0.0)) * F.col("days"))
+    ordered = Window.partitionBy(*key).orderBy("days")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lots_so_far = F.sum("day_qty").over(so_far)
+    by_day = by_day.withColumn("total", lots_so_far).withColumn("slack", F.min(F.col("allowed") - F.col("total")).over(so_far))
+    used = F.col("total") + F.least(F.col("slack"), F.lit(0.0))
+    by_day = by_day.withColumn("used", used).select(
+        *[F.col(c).alias(f"_{c}") for c in [*key, "days"]], (F.col("allowed") - F.coalesce(F.lag("used").over(ordered), F.lit(0.0))).alias("still_allowed"))
+    # Expired lots need no order among themselves: nothing of them can be used.
+    apart = F.when(F.col("days") == 0, F.xxhash64("lot_id"))
+    before = Window.partitionBy(*key, "days", apart).orderBy("expiry_date", "lot_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce(F.sum("lot_qty").over(before), F.lit(0.0))
+    usable = F.least(F.col("lot_qty"), F.greatest(F.col("still_allowed") - F.col("earlier"), F.lit(0.0)))
+    expiring = F.col("lot_qty") - F.col("usable_qty")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*key, "days"]]
+    return stock.withColumn("earlier", earlier).join(by_day, same).withColumn("usable_qty", usable).select(
+        "lot_id", *key, "expiry_date", "lot_qty", "usable_qty", expiring.alias("expiring_qty"),
+        (expiring * F.coalesce("unit_cost", F.lit(1.0))).alias("expiring_value"))
+
+
 def inventory_aging_buckets(aged: DataFrame) -> DataFrame:
     """Value per aging bucket, all five buckets, with obsolete rows and value."""
     grid = aged.sparkSession.createDataFrame(AGING_BUCKETS, "bucket string, bucket_order int")

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.exprs import month_start, on_time, ratio_or_zero, sum0
 from chainlens.functions.ordered import number_few
+from chainlens.sources.feed import feed_sql
 
 
 def distinct_shipments(shipments: DataFrame) -> DataFrame:
-    """Shipments with exact copies once (rows equal in shipment_id are copies)."""
-    return shipments.dropDuplicates(["shipment_id"])
+    """Shipments with exact copies once; different rows without an id, or of one id, all stay."""
+    return shipments.dropDuplicates()
 
 
 def _on_time():
@@ -39,7 +40,7 @@ def late_delivery_trend(ships: DataFrame) -> DataFrame:
 
 def shipment_matrix(ships: DataFrame) -> DataFrame:
     """Freight by warehouse and region in long form: every warehouse-region pair of values
-    present (rows with a region), empty pairs as 0; built with Spark's pivot."""
+    present (rows with a region), empty pairs as 0."""
     from chainlens.operators.explore import pivot_table
 
     base = ships.filter(F.col("region").isNotNull()).withColumn(
@@ -71,6 +72,31 @@ def carrier_lane_top_cost(lanes: DataFrame, k: int = 20) -> DataFrame:
 
 _SHIPS = "WITH s AS (SELECT DISTINCT * FROM shipments)\n"
 
+
+def order_delivery_trace(feed: DataFrame, ships: DataFrame, events: DataFrame) -> DataFrame:
+    """Every order of the feed with its lines, shipments, deliveries, freight and status.
+
+    Lines, shipments and scans have different grains, so each is reduced to one row per order or shipment before it
+    is joined: nothing multiplies, and repeated scans change nothing.
+    """
+    orders = feed.where("order_id is not null").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), sum0("demand").alias("units"), sum0("revenue").alias("revenue"))
+    arrivals = events.where(F.upper("event_type") == "DELIVERED").groupBy("shipment_id") \
+        .agg(F.min("event_time").alias("delivered_at"))
+    sent = ships.dropDuplicates().where("order_id is not null").join(arrivals, "shipment_id", "left").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("shipments"), F.count("delivered_at").alias("delivered"),
+        F.count_if(F.col("delivered_at") > F.col("promised_date")).alias("late"), sum0("freight_cost").alias("freight"),
+        F.min("ship_date").alias("first_shipped"), F.max("delivered_at").alias("last_delivery"))
+    all_there = F.col("delivered") == F.col("shipments")
+    status = F.when(F.col("shipments").isNull(), "not shipped").when(all_there, "delivered") \
+        .when(F.col("delivered") > 0, "partly delivered").otherwise("in transit")
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return orders.join(sent, "order_id", "left").select(
+        "order_id", "lines", "units", "revenue", count("shipments"), count("delivered"), count("late"),
+        F.coalesce("freight", F.lit(0.0)).alias("freight"), "first_shipped",
+        F.when(all_there, F.col("last_delivery")).alias("completed_at"), status.alias("status"))
+
+
 # Reference SQL: logistics headline figures.
 LOGISTICS_KPIS_SQL = _SHIPS + """
 SELECT coalesce(sum(freight_cost), 0) AS total_freight,
@@ -117,3 +143,17 @@ SELECT CAST(row_number() OVER (ORDER BY freight DESC, carrier, route) AS INTEGER
        CASE WHEN distance <> 0 THEN freight / distance ELSE 0 END AS cost_per_mile
 FROM l ORDER BY rank LIMIT 20
 """
+
+# Reference SQL: every order of the feed with its shipments and deliveries.
+ORDER_DELIVERY_TRACE_SQL = feed_sql("""
+WITH o AS (SELECT order_id, count(*) AS lines, coalesce(sum(demand), 0) AS units, coalesce(sum(revenue), 0) AS revenue
+           FROM clean_feed WHERE order_id IS NOT NULL GROUP BY order_id),
+e AS (SELECT shipment_id, min(event_time) AS arrived FROM shipment_events WHERE upper(event_type) = 'DELIVERED' GROUP BY shipment_id),
+s AS (SELECT order_id, count(*) AS n, count(arrived) AS d, count(*) FILTER (arrived > promised_date) AS late,
+             coalesce(sum(freight_cost), 0) AS freight, min(ship_date) AS first_shipped, max(arrived) AS last_at
+      FROM (SELECT DISTINCT * FROM shipments) LEFT JOIN e USING (shipment_id) GROUP BY order_id)
+SELECT o.order_id, lines, units, revenue, coalesce(n, 0) AS shipments, coalesce(d, 0) AS delivered, coalesce(late, 0) AS late,
+  coalesce(freight, 0) AS freight, first_shipped, CASE WHEN n = d THEN last_at END AS completed_at,
+  CASE WHEN n IS NULL THEN 'not shipped' WHEN n = d THEN 'delivered' WHEN d > 0 THEN 'partly delivered' ELSE 'in transit' END AS status
+FROM o LEFT JOIN s ON o.order_id = s.order_id
+""")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlens.functions.exprs import on_time, one_row, ratio_or_null, ratio_or_zero, sum0, whole_days_between
+from chainlens.functions.exprs import month_start, on_time, one_row, ratio_or_null, ratio_or_zero, sum0, whole_days_between
 from chainlens.functions.ordered import number_few
 
 PO_KEY = ["po_id", "po_line"]
@@ -144,6 +144,38 @@ def po_aging_buckets(aged: DataFrame) -> DataFrame:
     return per.unionByName(total)
 
 
+def backlog_at_month_ends(po_lines: DataFrame) -> DataFrame:
+    """Open lines, quantity and value per supplier as they stood at each month's end, from all versions of each line.
+
+    A version stands at the month ends from its own month up to the month before the next version's; the latest one
+    stands to the end.  Standing versions become counted starts and ends per supplier and month, and running sums
+    over these few rows give every month, so no line is repeated for the months it stays open.
+    """
+    versions = po_lines.dropDuplicates(PO_KEY + ["updated_at"]).withColumn("start", month_start("updated_at"))
+    later = F.lead("start").over(Window.partitionBy(*PO_KEY).orderBy("updated_at"))
+    left = F.greatest(F.col("order_qty") - F.coalesce("received_qty", F.lit(0.0)), F.lit(0.0))
+    last = po_lines.agg(month_start(F.max("updated_at")).alias("last"))
+    standing = open_lines(versions.withColumn("stop", later)).where("stop is null or stop > start").select(
+        "supplier_id", "start", "stop", left.alias("quantity"), (left * F.coalesce("actual_price", F.lit(0.0))).alias("value"),
+        F.greatest("start", month_start("due_date")).alias("overdue"), F.col("due_date").isNotNull().alias("due"))
+    event = lambda month, lines, late: F.struct(
+        F.col(month).alias("month"), F.lit(lines).alias("open_lines"), (F.col("quantity") * lines).alias("open_qty"),
+        (F.col("value") * lines).alias("open_value"), F.lit(late).alias("overdue_lines"))
+    # A line is overdue from the month of its due date, if it still stands then.
+    overdue = F.col("due") & (F.col("stop").isNull() | (F.col("overdue") < F.col("stop")))
+    events = F.array(event("start", 1, 0), event("stop", -1, 0), F.when(overdue, event("overdue", 0, 1)),
+                     F.when(overdue, event("stop", 0, -1)))
+    figures = ["open_lines", "open_qty", "open_value", "overdue_lines"]
+    changes = standing.select("supplier_id", F.inline(events)).where("month is not null") \
+        .groupBy("supplier_id", "month").agg(*[F.sum(c).alias(c) for c in figures])
+    so_far = Window.partitionBy("supplier_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    following = F.lead("month").over(Window.partitionBy("supplier_id").orderBy("month"))
+    levels = changes.select("supplier_id", "month", following.alias("next"), *[F.sum(c).over(so_far).alias(c) for c in figures])
+    until = F.coalesce(F.add_months("next", -1), "last")
+    return levels.where("open_lines > 0").crossJoin(F.broadcast(last)).where(F.col("month") <= until).select(
+        F.explode(F.sequence("month", until, F.expr("interval 1 month"))).alias("month"), "supplier_id", *figures)
+
+
 def contract_compliance(po: DataFrame) -> DataFrame:
     """Per (supplier_id, sku) over lines with actual and contract price: quantity, PPV,
     off-contract spend and price compliance %."""
@@ -273,3 +305,19 @@ x AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS period, order_qty
 SELECT period, coalesce(sum(p), 0) AS procurement_cost, coalesce(sum(l), 0) AS logistics_cost FROM x
 WHERE period IS NOT NULL GROUP BY period
 """
+
+# Reference SQL: the open backlog per supplier at the end of every month, each version looked up month by month.
+PO_BACKLOG_MONTH_END_SQL = """
+WITH v AS (SELECT DISTINCT * FROM po_lines),
+months AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(updated_at)), date_trunc('month', max(updated_at)),
+                                              INTERVAL 1 MONTH)) AS DATE) AS month FROM v),
+standing AS (
+  SELECT month, v.*, row_number() OVER (PARTITION BY month, po_id, po_line ORDER BY updated_at DESC) AS rn
+  FROM months JOIN v ON v.updated_at < month + INTERVAL 1 MONTH)
+SELECT month, supplier_id, count(*) AS open_lines, sum(greatest(order_qty - coalesce(received_qty, 0), 0)) AS open_qty,
+  sum(greatest(order_qty - coalesce(received_qty, 0), 0) * coalesce(actual_price, 0)) AS open_value,
+  count(*) FILTER (due_date < month + INTERVAL 1 MONTH) AS overdue_lines
+FROM standing
+WHERE rn = 1 AND coalesce(lower(po_status), '') NOT IN ('closed', 'complete', 'completed', 'received')
+GROUP BY month, supplier_id
+"""

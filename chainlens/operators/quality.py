@@ -10,12 +10,23 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlens.functions.parsing import null_text, parse_date, parse_flag, parse_number
+from chainlens.functions.parsing import null_text, parse_date, parse_flag, parse_number, trim_ws
 from chainlens.functions.quantiles import grouped_quantiles
-from chainlens.sources.feed import FEED_FIELDS, RAW_DATE_COLUMNS, RAW_NUMBER_COLUMNS, current_lines, parse_columns
+from chainlens.functions.sqltext import sql_trim
+from chainlens.sources.feed import (
+    FEED_FIELDS,
+    LANDING_COLUMNS,
+    LINE_KEY,
+    RAW_DATE_COLUMNS,
+    RAW_NUMBER_COLUMNS,
+    current_lines,
+    feed_sql,
+    parse_columns,
+)
+from chainlens.sources.tables import FEED_TEXT_COLUMNS
 
 _TYPE_NAMES = {"long": "bigint", "integer": "int", "timestamp_ntz": "timestamp", "string": "string",
                "double": "double", "boolean": "boolean", "timestamp": "timestamp"}
@@ -331,12 +342,48 @@ def relationship_health(sources: list[tuple[str, str, DataFrame]], references: d
         .alias("orphan_keys"))
 
 
+def correction_log(landed: DataFrame) -> DataFrame:
+    """Every value that a later landing of a line changed: the line, when, the column, and both raw texts.
+
+    Each landing is compared with the one before it, so exact copies add nothing.
+    """
+    values = [c for c in landed.columns if c not in LANDING_COLUMNS]
+    w = Window.partitionBy(*LINE_KEY).orderBy("loaded_at")
+    changes = [F.when(~F.col(c).eqNullSafe(F.col("before")[c]), F.struct(
+        F.lit(c).alias("column_name"), F.col("before")[c].alias("old_value"), F.col(c).alias("new_value"))) for c in values]
+    return landed.withColumn("before", F.lag(F.struct(*values)).over(w)).where("before is not null") \
+        .select(*LANDING_COLUMNS, F.inline(F.array_compact(F.array(*changes))))
+
+
+def resolve_skus(feed: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Every feed line with its catalogue sku, found by code or else by a product name that only one sku has.
+
+    Codes and names compare trimmed and regardless of case.  name_conflict marks lines whose code belongs to another
+    product than the one they name.  The lookup by name runs only for lines without a known code; the others get keys
+    that match nothing but differ, so they do not meet in one task.
+    """
+    plain = lambda c: F.lower(trim_ws(F.col(c)))
+    codes = catalogue.groupBy(plain("sku").alias("code")).agg(
+        F.min("sku").alias("by_code"), F.min_by(plain("product_name"), "sku").alias("known_name"))
+    names = catalogue.where("product_name is not null").groupBy(plain("product_name").alias("name")) \
+        .agg(F.min("sku").alias("by_name"), F.max("sku").alias("_last")).where("by_name = _last").drop("_last")
+    lines = feed.select(*LINE_KEY, "sku", "product", plain("sku").alias("code"), plain("product").alias("own_name")) \
+        .join(codes, "code", "left")
+    unmatched = F.when(F.col("by_code").isNull(), F.col("own_name"))
+    lines = lines.withColumn("name", F.coalesce(unmatched, F.concat(F.lit("\0"), F.col("line_no").cast("string")))) \
+        .join(names, "name", "left")
+    return lines.select(
+        *LINE_KEY, "sku", "product", F.coalesce("by_code", "by_name").alias("catalogue_sku"),
+        F.when(F.col("by_code").isNotNull(), "code").when(F.col("by_name").isNotNull(), "name").otherwise("none").alias("method"),
+        F.coalesce(F.col("own_name") != F.col("known_name"), F.lit(False)).alias("name_conflict"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
 
 
 def _reference_sql() -> dict[str, str]:
     from chainlens.functions.sqltext import sql_date, sql_null_text, sql_number
-    from chainlens.sources.feed import BUSINESS_COLUMNS, NUMBER_COLUMNS, feed_sql
+    from chainlens.sources.feed import BUSINESS_COLUMNS, NUMBER_COLUMNS
 
     def num(c):
         return sql_number(sql_null_text(c))
@@ -419,3 +466,24 @@ RELATIONSHIP_HEALTH_SQL = "\nUNION ALL\n".join(
     f"count(*) - count(r.v) AS orphan_keys FROM (SELECT DISTINCT {c} AS v FROM {t} WHERE {c} IS NOT NULL) s "
     f"LEFT JOIN (SELECT DISTINCT {_REL_REFS[k][1]} AS v FROM {_REL_REFS[k][0]}) r ON s.v = r.v"
     for k, t, c in _REL_SOURCES)
+
+# Reference SQL: values changed by a later landing of a line.
+FEED_CORRECTION_LOG_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM feed_rows),
+long AS (SELECT * FROM v UNPIVOT INCLUDE NULLS (new_value FOR column_name IN ({", ".join(FEED_TEXT_COLUMNS)}))),
+pairs AS (SELECT source_file, sheet, line_no, loaded_at, column_name, lag(new_value) OVER w AS old_value, new_value,
+                 row_number() OVER w AS version
+          FROM long WINDOW w AS (PARTITION BY source_file, sheet, line_no, column_name ORDER BY loaded_at))
+SELECT * EXCLUDE (version) FROM pairs WHERE version > 1 AND old_value IS DISTINCT FROM new_value
+"""
+
+# Reference SQL: feed lines tied to the catalogue by code, else by a name that is unique there.
+FEED_SKU_RESOLUTION_SQL = feed_sql(f"""
+WITH m AS (SELECT sku, lower({sql_trim("sku")}) AS code, lower({sql_trim("product_name")}) AS name FROM sku_master),
+c AS (SELECT code, min(sku) AS sku, min_by(name, sku) AS name FROM m GROUP BY code),
+n AS (SELECT name, min(sku) AS sku FROM m GROUP BY name HAVING count(DISTINCT sku) = 1)
+SELECT source_file, sheet, line_no, f.sku, f.product, coalesce(c.sku, n.sku) AS catalogue_sku,
+  CASE WHEN c.sku IS NOT NULL THEN 'code' WHEN n.sku IS NOT NULL THEN 'name' ELSE 'none' END AS method,
+  coalesce(lower({sql_trim("f.product")}) <> c.name, false) AS name_conflict
+FROM clean_feed f LEFT JOIN c ON lower({sql_trim("f.sku")}) = c.code LEFT JOIN n ON lower({sql_trim("f.product")}) = n.name
+""")

@@ -67,6 +67,10 @@ CASES = {
     "supplier_scorecard": (jobs.supplier_scorecard, procurement.SUPPLIER_SCORECARD_SQL),
     "po_aging": (jobs.po_aging, procurement.PO_AGING_SQL),
     "po_aging_buckets": (jobs.po_aging_buckets, procurement.PO_AGING_BUCKETS_SQL),
+    "po_backlog_month_end": (jobs.po_backlog_month_end, procurement.PO_BACKLOG_MONTH_END_SQL),
+    "feed_correction_log": (jobs.feed_correction_log, quality.FEED_CORRECTION_LOG_SQL),
+    "feed_sku_resolution": (jobs.feed_sku_resolution, quality.FEED_SKU_RESOLUTION_SQL),
+    "order_delivery_trace": (jobs.order_delivery_trace, logistics.ORDER_DELIVERY_TRACE_SQL),
     "contract_compliance": (jobs.contract_compliance, procurement.CONTRACT_COMPLIANCE_SQL),
     "contract_top_ppv": (jobs.contract_top_ppv, procurement.CONTRACT_TOP_PPV_SQL),
     "cost_split_trend": (jobs.cost_split_trend, procurement.COST_SPLIT_TREND_SQL),

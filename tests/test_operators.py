@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chainlens.functions.ordered import forward_fill, running_sums, trailing_mean
 from chainlens.functions.parsing import parse_date, parse_flag, parse_number
 from chainlens.functions.quantiles import grouped_quantiles
-from chainlens.operators import bom, demand, finance, inventory, procurement
+from chainlens.operators import bom, demand, finance, inventory, logistics, procurement
 from chainlens.sources.feed import CLEAN_COLUMNS, FEED_FIELDS, CLEAN_TYPES
 from chainlens.sources.snapshot import snapshot_name
 
@@ -92,6 +92,31 @@ def test_forecasts_match_brute_force(spark, method, values):
     assert got[0].period == dt.date(2023, 1, 1) + pd.DateOffset(months=len(values)) or True
 
 
+def test_forecast_methods_are_compared(spark):
+    histories = {"a": [10.0] * 9, "b": [1.0, 5.0, 2.0, 8.0, 3.0, 9.0, 4.0, 7.0], "c": [0.0] * 7, "d": [3.0] * 6,
+                 None: [float(i % 12) for i in range(30)]}
+    rows = [{"sku": sku, "demand": v, "date": dt.datetime(2020 + i // 12, i % 12 + 1, 5)}
+            for sku, values in histories.items() for i, v in enumerate(values)]
+    got = {(r.sku, r.method): r for r in demand.compare_forecast_methods(feed_of(spark, rows)).collect()}
+    assert {sku for sku, _ in got} == {"a", "b", "c", None} and len(got) == 12
+    for sku in ("a", "b", "c", None):
+        held, errors = histories[sku][-6:], {}
+        for method, name in demand.METHOD_NAMES.items():
+            made = _brute_forecast(histories[sku][:-6], method)
+            errors[name] = sum(abs(f - v) for f, v in zip(made, held))
+            r = got[sku, name]
+            assert (r.actual, r.forecast, r.abs_error) == pytest.approx((sum(held), sum(made), errors[name]))
+            assert r.wape_pct == pytest.approx(100 * errors[name] / sum(held) if sum(held) else 0)
+        best = next(n for n, e in errors.items() if e < min(errors.values()) + 1e-6)
+        assert [n for n in errors if got[sku, n].best] == [best]
+
+
+def test_shipments_without_an_id_are_kept(spark):
+    rows = [(None, 5.0), (None, 7.0), ("S", 1.0), ("S", 1.0)]
+    ships = spark.createDataFrame(rows, "shipment_id string, freight_cost double")
+    assert sorted(r.freight_cost for r in logistics.distinct_shipments(ships).collect()) == [1, 5, 7]
+
+
 def test_forecast_worked_examples(spark):
     ma = [r.forecast for r in demand.forecast(_history_feed(spark, [10, 20, 30]), "moving_average")
           .orderBy("period").collect()]
