@@ -11,6 +11,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 HIDDEN = frozenset("head script style template noscript title iframe desc metadata annotation annotation-xml".split())
 #: Elements that can stand in a head; any other ends it, as its end tag may be left out.
 _IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Elements that every page has, written or not.  They stand for the page itself.
+WHOLE_PAGE = frozenset(("html", "body"))
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset("address article aside blockquote body button caption center dd details dialog div dl dt fieldset "
                    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p "
@@ -23,6 +25,12 @@ ENDS = {"li": (frozenset(("li",)), frozenset(("ul", "ol", "menu"))), "dt": (froz
         "option": (frozenset(("option",)), frozenset(("select",)))}
 _PARAGRAPH = (frozenset(("p",)), frozenset(("td", "th", "table", "button", "caption")))
 
+#: Elements that hold the running text of an article.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure b i em strong a span br math".split())
+
+#: Parts of a text, a list or a table, which belong where the whole belongs unless their attributes say something else.
+PARTS = frozenset("li dt dd tr td th tbody thead tfoot a b i em strong span small code u sub sup mark br caption".split())
+
 TAG_GROUPS = ["nav menu", "header", "footer", "aside", "form input button select textarea label fieldset", "article main",
               "section", "h1", "h2 h3 h4 h5 h6", "p", "ul ol li dl dt dd", "div", "a", "table tbody thead tr td th",
               "blockquote pre figure figcaption", "b i em strong span small code u sub sup mark"]
@@ -52,21 +60,23 @@ class Page(HTMLParser):
         self.tags, self.parents, self.attributes, self.marks = ["#page"], [-1], [0], [None]
         self.pieces: list[tuple[int, int, str]] = []  # element, block, text
         self.stack, self.block, self.hidden = [0], 0, 0
+        self.open: dict[str, list[int]] = {}  # places in the stack of the open elements of each tag
         self.feed(html)
         self.close()
 
+    def _innermost(self, kinds: frozenset[str]) -> int:
+        """Place in the stack of the innermost open element of these kinds, or 0."""
+        return max((self.open[tag][-1] for tag in kinds if self.open.get(tag)), default=0)
+
     def _end(self, kinds: frozenset[str], bounds: frozenset[str]) -> None:
-        for i in range(len(self.stack) - 1, 0, -1):
-            tag = self.tags[self.stack[i]]
-            if tag in kinds:
-                self._close_from(i)
-                return
-            if tag in bounds:
-                return
+        place = self._innermost(kinds)
+        if place > self._innermost(bounds):
+            self._close_from(place)
 
     def _close_from(self, i: int) -> None:
         for element in self.stack[i:]:
             self.hidden -= self.tags[element] in HIDDEN
+            self.open[self.tags[element]].pop()
         del self.stack[i:]
 
     def _end_head(self) -> None:
@@ -93,6 +103,11 @@ class Page(HTMLParser):
                         groups |= 1 << _TOKENS[token]
             elif name == TRAINING_MARK:
                 mark = value
+        if tag in WHOLE_PAGE:
+            self.attributes[0] |= groups
+            self.marks[0] = mark or self.marks[0]
+            return
+        self.open.setdefault(tag, []).append(len(self.stack))
         self.stack.append(len(self.tags))
         self.parents.append(self.stack[-2])
         self.tags.append(tag)
@@ -106,10 +121,8 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.block += 1
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.tags[self.stack[i]] == tag:
-                self._close_from(i)
-                return
+        if self.open.get(tag):
+            self._close_from(self.open[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if self.hidden and not data.isspace():
@@ -140,9 +153,13 @@ class Page(HTMLParser):
             children[p] += 1
             above[i] = above[p] | self.attributes[p] | (1 << (N_ATTRIBUTES + _GROUP.get(self.tags[p], N_TAGS)))
         total, tags = own[:], [1] * n
+        flowing, largest = own[:], [0] * n  # text in the element's own paragraphs and headings, and in its largest part
         for i in range(n - 1, 0, -1):
             p = self.parents[i]
             total[p] += total[i]
+            largest[p] = max(largest[p], total[i])
+            if self.tags[i] in PROSE and not self.attributes[i]:
+                flowing[p] += total[i]
             linked[p] += linked[i]
             blocks[p] += blocks[i]
             tags[p] += tags[i]
@@ -160,11 +177,15 @@ class Page(HTMLParser):
             for k in range(6):  # inside navigation, header, footer, aside, form, article
                 row[N_TAGS + 2 * N_ATTRIBUTES + k] = float(above[i] >> (N_ATTRIBUTES + k) & 1)
             size = total[i]
-            rows.append(row + [depth[i], math.log1p(size), math.log1p(own[i]), linked[i] / (size + 1), tags[i] / (size + 1),
+            rows.append(row + [flowing[i] / (size + 1), largest[i] / (size + 1), flowing[p] / (total[p] + 1), depth[i], math.log1p(size), math.log1p(own[i]), linked[i] / (size + 1), tags[i] / (size + 1),
                                size / (blocks[i] + 1), size / page, size / (total[p] + 1), children[i],
                                order[i] / (children[p] + 1), children[p]])
         return rows
 
+    def follows(self) -> list[bool]:
+        """Which elements are mere parts of their parent."""
+        return [tag in PARTS and not groups for tag, groups in zip(self.tags, self.attributes)]
+
     def text(self, kept: list[bool]) -> str:
         """Blocks of the kept elements, one line each, with white space inside a block as single spaces."""
         lines: list[str] = []

@@ -64,18 +64,23 @@ class _Maker:
         return f'<{tag}{name} {TRAINING_MARK}="0">{inner}</{tag}>'
 
     def article(self) -> str:
+        """What stands in an article, without an element around it."""
         r = self.rng
         parts = [f"<h1>{self.words(2, 14)}</h1>"] if r.random() < 0.85 else []
+        loose = r.random() < 0.15  # text that stands in no paragraph
         for _ in range(r.randint(1, 14) if r.random() < 0.75 else 1):
             text, kind = self.words(1, 250), r.random()
-            if kind < 0.72:
+            if loose and kind < 0.4:
+                parts.append(text + r.choice(["", "<br>", "<br><br>"]))
+            elif kind < 0.72:
                 end = r.choice(["</p>", "</p>", "</p>", ""])
                 link = f' <a href="/z">{self.words(1, 4)}</a> ' if r.random() < 0.2 else ""
                 parts.append(f"<p>{r.choice(['', '', '<b>', '<em>'])}{text}{link}{r.choice(['', '', '<br>'])}{end}")
             elif kind < 0.8:
                 parts.append(f"<h2>{self.words(1, 10)}</h2>")
             elif kind < 0.87:
-                parts.append("<ul>" + "".join(f"<li>{self.words(2, 25)}</li>" for _ in range(r.randint(2, 6))) + "</ul>")
+                item = r.choice(["{}", "{}", '<a href="/w">{}</a>', '<a href="/w">{}</a>, see there'])
+                parts.append("<ul>" + "".join(f"<li>{item.format(self.words(2, 25))}</li>" for _ in range(r.randint(1, 6))) + "</ul>")
             elif kind < 0.92:
                 parts.append(f"<blockquote><p>{self.words(5, 60)}</p></blockquote>")
             elif kind < 0.95:
@@ -87,23 +92,37 @@ class _Maker:
                 parts.append(self.surroundings(r.choice(["advert", "notice", "form", "sidebar", "menu"])))
         if r.random() < 0.15:
             parts.append(self.surroundings("comments"))
-        tag = r.choice(["article", "article", "main", "div", "section"])
+        return "".join(parts)
+
+    def container(self, article: str) -> str:
+        """The article in an element of its own, which mostly says what it is."""
+        r = self.rng
+        tag = r.choice(["article", "article", "main", "div", "section", "div"])
         names = ["content", "article-body", "post", "entry-content", "story", "main-text"]
-        name = f' class="{r.choice(names)}"' if tag in ("div", "section") or r.random() < 0.3 else ""
-        return f'<{tag}{name} {TRAINING_MARK}="1">{"".join(parts)}</{tag}>'
+        named = r.random() < (0.7 if tag in ("div", "section") else 0.3)
+        name = f' class="{r.choice(names)}"' if named else ""
+        return f'<{tag}{name} {TRAINING_MARK}="1">{article}</{tag}>'
 
     def page(self) -> str:
         r = self.rng
-        before = [k for k in ("notice", "header", "menu", "advert", "form") if r.random() < 0.5]
-        after = [k for k in ("sidebar", "comments", "advert", "form", "notice") if r.random() < 0.35]
+        if r.random() < 0.04:  # nothing but text, with or without paragraphs
+            text = "\n".join(self.words(1, 250) for _ in range(r.randint(1, 5)))
+            return f'<body {TRAINING_MARK}="1">{text}'
+        busy = r.random() < 0.85
+        before = [k for k in ("notice", "header", "menu", "advert", "form") if busy and r.random() < 0.5]
+        after = [k for k in ("sidebar", "comments", "advert", "form", "notice") if busy and r.random() < 0.35]
         r.shuffle(before)
         r.shuffle(after)
-        middle = "".join(map(self.surroundings, before[2:])) + self.article() + "".join(map(self.surroundings, after))
-        if r.random() < 0.4:
-            middle = f'<div class="{r.choice(["wrapper", "container", "page", "row"])}">{middle}</div>'
-        foot = self.surroundings("footer") if r.random() < 0.9 else ""
-        return ("<!DOCTYPE html><html><head><title>x</title></head><body>" + "".join(map(self.surroundings, before[:2]))
-                + middle + foot + r.choice(["</body></html>", ""]))
+        bare = r.random() < 0.3  # the article shares its element with its surroundings
+        article = self.article() if bare else self.container(self.article())
+        middle = "".join(map(self.surroundings, before[2:])) + article + "".join(map(self.surroundings, after))
+        wrapped = r.random() < 0.4
+        if wrapped:
+            name = r.choice(["", *(f' class="{n}"' for n in ("wrapper", "container", "page", "row"))])
+            middle = f'<div{name} {TRAINING_MARK}="{int(bare)}">{middle}</div>'
+        foot = self.surroundings("footer") if busy and r.random() < 0.9 else ""
+        return (f'<!DOCTYPE html><html><head><title>x</title></head><body {TRAINING_MARK}="{int(bare and not wrapped)}">'
+                + "".join(map(self.surroundings, before[:2])) + middle + foot + r.choice(["</body></html>", ""]))
 
 
 def sample_page(seed: int) -> str:

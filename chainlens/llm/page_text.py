@@ -24,7 +24,7 @@ from chainlens.llm.dom import Page
 from chainlens.llm.page_samples import sample_page
 
 #: Made pages to train on, and size of the model.
-TRAINING_PAGES, TREES, DEPTH = 1_500, 20, 5
+TRAINING_PAGES, TREES, DEPTH = 3_000, 30, 6
 #: Cost of entering or leaving the article, as a log probability.
 SWITCH = 1.0
 
@@ -75,7 +75,7 @@ def train(spark: SparkSession) -> BoostedTrees:
             labels, rows = [], []
             for seed in batch.column(0).to_pylist():
                 page = Page(sample_page(seed))
-                own = [0.0] * len(page.tags)
+                own = [float(page.marks[0] or 0)] * len(page.tags)
                 for i in range(1, len(own)):
                     own[i] = own[page.parents[i]] if page.marks[i] is None else float(page.marks[i])
                 labels += own
@@ -88,21 +88,28 @@ def train(spark: SparkSession) -> BoostedTrees:
     return BoostedTrees.from_model(model)
 
 
-def consistent(parents: list[int], probability: list[float]) -> list[bool]:
-    """The likeliest choice of article elements in which every path enters the article at most once."""
+def consistent(parents: list[int], probability: list[float], follows: list[bool] | None = None) -> list[bool]:
+    """The likeliest choice of article elements in which every path enters the article at most once.
+
+    Elements that follow are always decided as their parent is.
+    """
     n = len(parents)
+    follows = follows or [False] * n
     inside = [-math.log(min(max(p, 1e-4), 1 - 1e-4)) for p in probability]
     outside = [-math.log(1 - min(max(p, 1e-4), 1 - 1e-4)) for p in probability]
     before, within, after = outside[:], inside[:], outside[:]  # least cost of each subtree by the state of its top
     for i in range(n - 1, 0, -1):
         p = parents[i]
         after[p] += after[i]
-        within[p] += min(within[i], after[i] + SWITCH)
-        before[p] += min(before[i], within[i] + SWITCH)
-    state = [0] * n
+        within[p] += within[i] if follows[i] else min(within[i], after[i] + SWITCH)
+        before[p] += before[i] if follows[i] else min(before[i], within[i] + SWITCH)
+    # The page itself may be the article, where nothing but its surroundings is set apart.
+    state = [int(within[0] + SWITCH < before[0])] + [0] * (n - 1)
     for i in range(1, n):
         above = state[parents[i]]
-        if above == 0:
+        if follows[i]:
+            state[i] = above
+        elif above == 0:
             state[i] = int(within[i] + SWITCH < before[i])
         else:
             state[i] = 2 if above == 2 or after[i] + SWITCH < within[i] else 1
@@ -123,7 +130,7 @@ def main_text(pages: DataFrame, trees: BoostedTrees) -> DataFrame:
                 chance = trees.probability(np.array([r for own in rows for r in own])).tolist()
                 texts, at = [], 0
                 for page in parsed:
-                    texts.append(page.text(consistent(page.parents, chance[at:at + len(page.tags)])))
+                    texts.append(page.text(consistent(page.parents, chance[at:at + len(page.tags)], page.follows())))
                     at += len(page.tags)
                 yield pa.record_batch({"page_id": part.column(0), "url": part.column(1), "text": pa.array(texts, pa.string()),
                                        "n_chars": pa.array(map(len, texts), pa.int64())})

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import numpy as np
 import pytest
@@ -21,10 +22,10 @@ def test_unseen_made_pages(trees):
     right = 0
     for seed in range(10**6, 10**6 + 200):
         page = Page(sample_page(seed))
-        own = [False] * len(page.tags)
+        own = [page.marks[0] == "1"] * len(page.tags)
         for i in range(1, len(own)):
             own[i] = own[page.parents[i]] if page.marks[i] is None else page.marks[i] == "1"
-        chosen = page_text.consistent(page.parents, trees.probability(np.array(page.features())).tolist())
+        chosen = page_text.consistent(page.parents, trees.probability(np.array(page.features())).tolist(), page.follows())
         right += page.text(chosen) == page.text(own)
     assert right >= 180
 
@@ -69,3 +70,34 @@ def test_formulas_objects_and_drawings_are_text(spark, data_root, trees):
 def test_no_element_contradicts_those_above():
     parents = [-1, 0, 1, 2, 3, 0]
     assert page_text.consistent(parents, [0.1, 0.9, 0.9, 0.1, 0.9, 0.2])[3:] in ([False, False, False], [True, True, False])
+
+
+MENU = "<nav><ul><li><a href='/a'>Home</a></li><li><a href='/b'>News</a></li></ul></nav>"
+FOOTER = "<footer>&copy; 2024 Example Press. All rights reserved.</footer>"
+TITLE = "<h1>How the harbour was built</h1>"
+PROSE = ("<p>The first stones were laid in spring, when the river stood low and the workers could walk to the bank.</p>"
+         "<p>It took eleven years until ships could enter, and another three until the cranes arrived from the north.</p>")
+LINES = ["How the harbour was built", "The first stones were laid in spring, when the river stood low and the workers could walk to the bank.",
+         "It took eleven years until ships could enter, and another three until the cranes arrived from the north."]
+
+
+# Made-up pages without an element that names the article.
+@pytest.mark.parametrize("page, lines", [
+    (f"<html><head><title>x</title></head><body>{TITLE}{PROSE}</body></html>", LINES),
+    (f"<html><body>{MENU}{TITLE}{PROSE}{FOOTER}</body></html>", LINES),
+    (f"<html><body><div>{TITLE}{PROSE}</div></body></html>", LINES),
+    (f"<html><body>{MENU}<div>{TITLE}{PROSE}</div>{FOOTER}</body></html>", LINES),
+    (f"<html><body>Opened last week, after long works.{PROSE}</body></html>", ["Opened last week, after long works.", *LINES[1:]]),
+    (f"{TITLE}{PROSE}", LINES),
+    ("The first stones were laid in spring, when the river stood low.", ["The first stones were laid in spring, when the river stood low."]),
+    (f"<body>{MENU}<article>{TITLE}{PROSE}<ul><li><a href='/map'>A map of the old harbour</a></li><li>Its first ships</li></ul>"
+     f"</article>{FOOTER}</body>", [*LINES, "A map of the old harbour", "Its first ships"])])
+def test_articles_without_a_container(spark, trees, page, lines):
+    frame = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert page_text.main_text(frame, trees).first().text.split("\n") == lines
+
+
+def test_deep_nesting_takes_seconds():
+    started = time.monotonic()
+    page = Page("<p><button>" + "<div><b>" * 50_000 + "text" + "</b></i>" * 50_000)
+    assert len(page.features()) == len(page.tags) > 100_000 and time.monotonic() - started < 30
