@@ -9,6 +9,10 @@ types, and SHA-1 digests.  Repeated payloads become revisit records.
 Archives are read as (path, content) rows, as Spark's binaryFile source gives
 them, and written by Spark's text writer: a WARC record ends with two empty
 lines, which serve as the writer's line separator.
+
+Defined results for odd rows: a file without content, or with no header line in it,
+gives no records; an empty payload is stored like any other; very long records are
+read one at a time; an empty table gives archives without records.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ import io
 import re
 import uuid
 from collections.abc import Iterator
+from functools import cache
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +41,8 @@ ARC_FIELDS = {
 #: Payloads below this size are always stored.
 LEAST_REVISIT_BYTES = 1000
 RECORD_END = "\r\n\r\n"
+#: Records in one file at most, as readers get each file whole.
+RECORDS_PER_FILE = 5_000
 _BATCH = 500
 
 _RECORD = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("uri", pa.string()), ("ip", pa.string()),
@@ -46,8 +54,9 @@ RECORD_DDL = ("record_id string, record_type string, uri string, ip string, date
               "refers_to string")
 
 
-def _plain(content: bytes) -> bytes:
-    return gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+def _opened(content: bytes) -> BinaryIO:
+    """An archive as a stream, so that a compressed one is never held unpacked."""
+    return gzip.open(io.BytesIO(content)) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
 
 
 def _http_parts(block: bytes) -> tuple[bytes, dict[str, str], bytes]:
@@ -66,34 +75,37 @@ def _iso_date(digits: str) -> str:
     return f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
 
 
+#: What a field of an ARC header line can hold.  Addresses and content types may hold spaces.
+_FIELD_PATTERNS = {"URL": ".*", "IP-address": r"[\da-fA-F.:]+", "Archive-date": r"\d+", "Content-type": ".*?", "Archive-length": r"\d+"}
+
+
+@cache
+def _header_pattern(fields: tuple[str, ...]) -> re.Pattern:
+    return re.compile(" ".join(f"({_FIELD_PATTERNS.get(name, '[^ ]*')})" for name in fields))
+
+
 def parse_arc(path: str, content: bytes) -> Iterator[dict]:
     """The records of one ARC file as WARC records.  Lines that are no header are passed over to the next that is."""
-    data, at, fields = _plain(content), 0, ARC_FIELDS["1"].split()
-    while at < len(data):
-        end = data.find(b"\n", at)
-        end = len(data) if end < 0 else end
-        parts = data[at:end].decode("utf-8", "replace").rstrip("\r").split(" ")
-        start = end + 1
-        if parts[0].startswith("filedesc:") and parts[-1].isdigit():
-            lines = data[start:start + int(parts[-1])].decode("utf-8", "replace").splitlines()
+    stream, fields = _opened(content), tuple(ARC_FIELDS["1"].split())
+    at = 0
+    while line := stream.readline():
+        text = line.decode("utf-8", "replace").rstrip("\r\n")
+        size = text.rpartition(" ")[2]
+        if text.startswith("filedesc:") and size.isdigit():
+            lines = stream.read(int(size)).decode("utf-8", "replace").splitlines()
             version = lines[0].split(" ")[0] if lines else "1"
             named = lines[1].split(" ") if len(lines) > 1 else []
-            fields = named if "Archive-length" in named else ARC_FIELDS.get(version, ARC_FIELDS["1"]).split()
-            at = start + int(parts[-1])
-            continue
-        named = dict(zip(fields, parts))
-        if len(parts) != len(fields) or not named["Archive-length"].isdigit():
-            at = start
-            continue
-        size = int(named["Archive-length"])
-        head, headers, payload = _http_parts(data[start:start + size])
-        digest = hashlib.sha1(payload).hexdigest()
-        date = _iso_date(named["Archive-date"])
-        yield {"record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path} {at} {named['URL']} {date} {digest}')}",
-               "record_type": "response" if head else "resource", "uri": named["URL"], "ip": named["IP-address"],
-               "date": date, "content_type": named["Content-type"], "http_head": head, "http_headers": headers,
-               "payload": payload, "payload_bytes": len(payload), "payload_sha1": digest, "refers_to": None}
-        at = start + size
+            fields = tuple(named if "Archive-length" in named else ARC_FIELDS.get(version, ARC_FIELDS["1"]).split())
+        elif found := _header_pattern(fields).fullmatch(text):
+            named = dict(zip(fields, found.groups()))
+            head, headers, payload = _http_parts(stream.read(int(size)))
+            digest = hashlib.sha1(payload).hexdigest()
+            date = _iso_date(named["Archive-date"])
+            yield {"record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path} {at} {named['URL']} {date} {digest}')}",
+                   "record_type": "response" if head else "resource", "uri": named["URL"], "ip": named["IP-address"],
+                   "date": date, "content_type": named["Content-type"], "http_head": head, "http_headers": headers,
+                   "payload": payload, "payload_bytes": len(payload), "payload_sha1": digest, "refers_to": None}
+        at = stream.tell()
 
 
 def _records(files: DataFrame, parse) -> DataFrame:
@@ -152,8 +164,8 @@ def _render(record: dict) -> bytes:
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields if v).encode() + b"\r\n" + block
 
 
-def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write records (columns of RECORD_DDL) as WARC files under a new folder, one file per task."""
+def write_warc(records: DataFrame, path: str, compression: str = "gzip", per_file: int = RECORDS_PER_FILE) -> None:
+    """Write records (columns of RECORD_DDL) as WARC files of up to per_file records under a new folder."""
     names = _RECORD.names
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,12 +173,12 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None
             yield pa.record_batch({"record": pa.array([_render(r) for r in batch.to_pylist()], pa.binary())})
 
     records.select(*names).drop("http_headers").mapInArrow(render, "record binary") \
-        .select(F.col("record").cast("string")).write.text(path, compression=compression, lineSep=RECORD_END)
+        .select(F.col("record").cast("string")).write.option("maxRecordsPerFile", per_file).text(path, compression=compression, lineSep=RECORD_END)
 
 
 def parse_warc(path: str, content: bytes) -> Iterator[dict]:
     """The records of one WARC file.  A record that ends early or has another block digest raises an error."""
-    stream = io.BytesIO(_plain(content))
+    stream = _opened(content)
     while line := stream.readline():
         if not line.strip():
             continue

@@ -24,7 +24,7 @@ from chainlens.llm.common import text_or_empty
 #: Edits allowed per character of an item.
 ERROR_RATE = 0.08
 #: Shorter items are searched without edits and at word boundaries only.
-LEAST_CHARS = 20
+EDITS_FROM = 20
 #: Characters of items in one automaton.
 BLOCK_CHARS = 5_000_000
 
@@ -76,12 +76,13 @@ def _whole_words(text: str, start: int, end: int) -> bool:
 
 
 class ItemSearch:
-    """Search of one block of items (item_id, folded text)."""
+    """Search of one block of items (item_id, folded text); those shorter than edits_from must occur unchanged."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float) -> None:
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, edits_from: int = EDITS_FROM) -> None:
         import ahocorasick
 
-        self.items = [(item_id, text, int(len(text) * error_rate) if len(text) >= LEAST_CHARS else 0)
+        self.edits_from = edits_from
+        self.items = [(item_id, text, int(len(text) * error_rate) if len(text) >= edits_from else 0)
                       for item_id, text in items]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for n, (_, text, edits) in enumerate(self.items):
@@ -94,8 +95,8 @@ class ItemSearch:
         if pieces:
             self.automaton.make_automaton()
 
-    def find(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """item_id, edits and end position in the folded text of each item found; its closest occurrence."""
+    def find(self, text: str) -> Iterator[tuple[int, int, int, int]]:
+        """item_id, edits, size of the item and end position in the folded text of each item found; its closest occurrence."""
         starts: dict[int, list[int]] = defaultdict(list)
         if len(self.automaton):
             for end, places in self.automaton.iter(text):
@@ -103,17 +104,17 @@ class ItemSearch:
                     starts[n].append(end + 1 - offset)
         for n, own in starts.items():
             item_id, pattern, edits = self.items[n]
-            if len(pattern) < LEAST_CHARS:
+            if len(pattern) < self.edits_from:
                 ends = (a + len(pattern) for a in own if _whole_words(text, a, a + len(pattern)))
                 if end := next(ends, None):
-                    yield item_id, 0, end
+                    yield item_id, 0, len(pattern), end
                 continue
             best = (edits + 1, 0)
             for a, b in _spans(sorted(own), edits, len(pattern)):
                 distance, end = best_match(pattern, text[a:b])
                 best = min(best, (distance, a + end))
             if best[0] <= edits:
-                yield item_id, best[0], best[1]
+                yield item_id, best[0], len(pattern), best[1]
 
 
 def _spans(starts: list[int], edits: int, size: int) -> Iterator[tuple[int, int]]:
@@ -131,20 +132,22 @@ def _spans(starts: list[int], edits: int, size: int) -> Iterator[tuple[int, int]
         yield a, b
 
 
-def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
+def _blocks(items: DataFrame, search_from: int) -> Iterator[list[tuple[int, str]]]:
     usable = items.where(F.col("text").isNotNull()).select("item_id", "text")
     chars = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     count = chars // BLOCK_CHARS + 1
     for n in range(count):
         rows = usable.where(F.pmod(F.xxhash64("text"), F.lit(count)) == n).distinct().collect()
         texts = [(r.item_id, folded(r.text)) for r in rows]
-        yield sorted((t for t in texts if t[1]), key=str)
+        yield sorted((t for t in texts if len(t[1]) >= max(search_from, 1)), key=str)
 
 
-def contaminated(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+def contaminated(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE, edits_from: int = EDITS_FROM,
+                 search_from: int = 1) -> DataFrame:
     """Which documents (doc_id, text) hold which items (item_id, text), with up to error_rate edits per character.
 
-    Items of fewer than LEAST_CHARS characters count only unchanged and as whole words.
+    Items of fewer than edits_from characters count only unchanged and as whole words.  An item of one common word is
+    thus found in every document with that word; items of fewer than search_from characters are not searched at all.
     Returns one row per document row and item found: doc_id, item_id, edits (of the closest
     occurrence), item_chars, text_end (its end in the folded text).  Null texts hold nothing;
     repeated rows are reported each.
@@ -153,15 +156,13 @@ def contaminated(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RA
     names = [f.strip().split()[0] for f in schema.split(",")]
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     found = None
-    for block in _blocks(items):
-        sizes = {item_id: len(text) for item_id, text in block}
-
-        def search(batches: Iterator[pa.RecordBatch], block=block, sizes=sizes) -> Iterator[pa.RecordBatch]:
-            finder = ItemSearch(block, error_rate)
+    for block in _blocks(items, search_from):
+        def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
+            finder = ItemSearch(block, error_rate, edits_from)
             for batch in batches:
-                rows = [(doc_id, item_id, edits, sizes[item_id], end)
+                rows = [(doc_id, *match)
                         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                        for item_id, edits, end in finder.find(folded(text.as_py()))]
+                        for match in finder.find(folded(text.as_py()))]
                 columns = zip(*rows) if rows else [()] * len(names)
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=names)
 
@@ -170,11 +171,12 @@ def contaminated(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RA
     return found
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """The rows of docs that hold no item, with all their columns."""
-    for block in _blocks(items):
+def drop_contaminated(docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE, edits_from: int = EDITS_FROM,
+                      search_from: int = 1) -> DataFrame:
+    """The rows of docs that hold no item, with all their columns; the parameters are those of contaminated()."""
+    for block in _blocks(items, search_from):
         def keep(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            finder = ItemSearch(block, error_rate)
+            finder = ItemSearch(block, error_rate, edits_from)
             for batch in batches:
                 texts = batch.column(batch.schema.get_field_index("text"))
                 yield batch.filter(pa.array([next(finder.find(folded(t.as_py() or "")), None) is None for t in texts],

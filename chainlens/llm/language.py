@@ -12,6 +12,7 @@ the counts up, and all labelled documents take part.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -39,14 +40,14 @@ _letters: np.ndarray | None = None
 
 
 def _letter_table() -> np.ndarray:
-    """Lower-case letter for each code point below 2**17, or a space."""
+    """Lower-case letter for each code point (the first, where there are several), or a space."""
     global _letters
     if _letters is None:
-        _letters = np.full(0x20000, 0x20, np.uint32)
-        for code in range(0x20000):
-            c = chr(code).lower()
-            if len(c) == 1 and unicodedata.category(c)[0] in "LM":
-                _letters[code] = ord(c)
+        _letters = np.full(sys.maxunicode + 1, 0x20, np.uint32)
+        for code in range(len(_letters)):
+            c = chr(code)
+            if unicodedata.category(c)[0] in "LM":
+                _letters[code] = ord(c.lower()[0])
     return _letters
 
 
@@ -54,7 +55,7 @@ def ngrams(text: str) -> Iterator[np.ndarray]:
     """Hashed n-grams of the letters of a text, in chunks; runs of anything else count as one space."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     for i in range(0, len(codes), _CHUNK):
-        c = _letter_table()[np.minimum(codes[i:i + _CHUNK], 0x1FFFF)]
+        c = _letter_table()[codes[i:i + _CHUNK]]
         c = np.r_[np.uint32(32), c, np.uint32(32)]
         c = c[np.r_[True, (c[1:] != 32) | (c[:-1] != 32)]]
         if len(c) < 3:
@@ -103,7 +104,9 @@ class LanguageModel:
         return cls(languages, code, odds.astype(np.float32), trust / max(trust.sum(), 1e-9))
 
     def predict(self, text: str) -> tuple[str, float, bool]:
-        """Language, probability, and whether another language comes close."""
+        """Language, probability, and whether another language comes close.  Accents alone are no letters."""
+        if not any(map(str.isalpha, text)):
+            return UNKNOWN, 0.0, True
         total, n = np.zeros(self.code.shape[1]), 0
         for h in ngrams(text):
             total += self.weights[h].sum(0)

@@ -59,3 +59,25 @@ def test_damage_is_reported():
     data = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <a>\r\nContent-Length: 9\r\n\r\nshort"
     with pytest.raises(ValueError, match="damaged record"):
         list(archives.parse_warc("f", data))
+
+
+def test_addresses_and_types_with_spaces():
+    # Made-up headers as crawlers wrote them, and text that only looks like one.
+    for version in "12":
+        data = _arc(version, [("http://a/my file 1.html", "19990102030405", b"first"), ("http://b/", "1999", b"second")])
+        data = data.replace(b"http://b/", b"see http://c for text 5\nhttp://b/").replace(b"text/html", b"text/html; charset=utf-8")
+        got = [(r["uri"], r["content_type"], r["payload"]) for r in archives.parse_arc("a.arc", data)]
+        assert got == [("http://a/my file 1.html", "text/html; charset=utf-8", b"first"), ("http://b/", "text/html; charset=utf-8", b"second")]
+
+
+def test_many_files_extra_columns_and_no_rows(spark):
+    data = _arc("1", [(f"http://h/{i}", "2001", HTTP % i + b"x" * i) for i in range(250)])
+    table = spark.createDataFrame([("a", data, "clash")], "path string, content binary, payload string")
+    path = work_dir(spark, "warc_test")
+    archives.write_warc(archives.arc_records(table), path, per_file=100)
+    files = [sum(1 for _ in archives.parse_warc(f.path, bytes(f.content))) for f in spark.read.format("binaryFile").load(path).collect()]
+    assert sum(files) == 250 and max(files) == 100
+    assert sorted(r.payload_bytes for r in archives.read_warc(spark, path).collect()) == list(range(250))
+    path = work_dir(spark, "warc_test")
+    archives.write_warc(archives.mark_revisits(archives.arc_records(table.limit(0)), "date"), path)
+    assert archives.read_warc(spark, path).count() == 0

@@ -30,6 +30,7 @@ def test_language_odd_rows(spark):
            language.predict_language(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
     assert [got[k][0] for k in (1, 2, 3, 4, 5, None)] == ["und", "und", "und", "yy", "xx", "yy"]
     assert got[1][1] == 0
+    assert [model.predict(t)[0] == "und" for t in ("\u0301", "\U00020000\U00020001", "\u0130", "\u0301a")] == [True, False, False, False]
     nothing = language.fit(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert nothing.predict("some text")[0] == "und"
 

@@ -63,6 +63,11 @@ def test_short_items_are_found_unchanged_as_whole_words(spark):
     got = {(r.doc_id, r.item_id, r.edits) for r in decontaminate.contaminated(table, bench).collect()}
     assert got == {(1, 1, 0), (4, 2, 0), (6, 3, 0), (8, 1, 0)}
     assert {r.doc_id for r in decontaminate.drop_contaminated(table, bench).collect()} == {2, 3, 5, 7, 9}
+    longer = decontaminate.contaminated(table, bench.where("item_id < 3"), search_from=8)
+    assert {(r.doc_id, r.item_id, r.item_chars) for r in longer.collect()} == {(1, 1, 16), (8, 1, 16)}
+    # Two items of one id keep their own sizes.
+    twins = spark.createDataFrame([(1, "who wrote"), (1, "quiz")], "item_id long, text string")
+    assert {r.item_chars for r in decontaminate.contaminated(table.where("doc_id = 1"), twins).collect()} == {9, 4}
 
 
 def test_planted_items(spark, data_root):
