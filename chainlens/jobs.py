@@ -743,13 +743,13 @@ def demand_by_month_stream(spark: SparkSession, base: str) -> DataFrame:
 def shipment_tracking_stream(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "shipment_tracking_stream")
     tracking.track_shipments(spark, table_path(base, "shipment_events"), f"{root}/state", f"{root}/checkpoint")
-    return tracking.read_tracking(spark, f"{root}/state", "shipments")
+    return tracking.read_shipments(spark, f"{root}/state")
 
 
 def scan_counts_daily_stream(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "scan_counts_daily_stream")
     tracking.track_shipments(spark, table_path(base, "shipment_events"), f"{root}/state", f"{root}/checkpoint")
-    return tracking.read_tracking(spark, f"{root}/state", "daily")
+    return tracking.read_daily(spark, f"{root}/state")
 
 
 #: How each table is cleaned by clean_tables_run.

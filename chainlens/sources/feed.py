@@ -26,8 +26,7 @@ from chainlens.functions.parsing import (
     parse_number_text,
     trim_ws,
 )
-from chainlens.sources.snapshot import write_snapshot
-from chainlens.sources.state import newest_table, next_table
+from chainlens.sources.snapshot import following, newest, write_snapshot
 from chainlens.sources.tables import read_table, table_path
 
 LINE_KEY = ["source_file", "sheet", "line_no"]
@@ -164,7 +163,7 @@ def clean_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Reading the table lets filters and column selections reach the files.
     """
-    path = newest_table(spark, table_path(base_dir, SNAPSHOT_TABLE))
+    path = newest(spark, table_path(base_dir, SNAPSHOT_TABLE))
     if path:
         return spark.read.schema(CLEAN_SCHEMA).parquet(path)
     return clean_feed_from(read_landed(spark, base_dir))
@@ -175,7 +174,7 @@ def prepare(spark: SparkSession, base_dir: str) -> None:
 
     Run it again after new lines land; every job over base_dir reads the newest table from then on.
     """
-    write_snapshot(clean_feed_from(read_landed(spark, base_dir)), next_table(spark, table_path(base_dir, SNAPSHOT_TABLE)))
+    write_snapshot(clean_feed_from(read_landed(spark, base_dir)), following(spark, table_path(base_dir, SNAPSHOT_TABLE)))
 
 
 def current_raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,10 +4,34 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder on any file system that Spark reads; none if there is no such folder."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table whose write completed lies at path."""
+    return "_SUCCESS" in _names(spark, path)
+
+
+def newest(spark: SparkSession, path: str) -> str | None:
+    """The newest complete one of the numbered snapshots under path."""
+    done = [int(n) for n in _names(spark, path) if n.isdigit() and exists(spark, f"{path}/{n}")]
+    return f"{path}/{max(done)}" if done else None
+
+
+def following(spark: SparkSession, path: str) -> str:
+    """A new number under path, above any that a finished or broken-off write has used."""
+    return f"{path}/{max([int(n) for n in _names(spark, path) if n.isdigit()], default=0) + 1}"
+
+
 def snapshot_name(name: str) -> str:
     """A safe table name: letters, digits and '_' only, not starting with a digit, at most 60 characters."""
     s = re.sub(r"[^A-Za-z0-9_]", "_", name.strip())

@@ -1,12 +1,11 @@
 """Shipment tracking state and daily scan counts from the tracking-scan stream.
 
 Scans arrive in ingestion order, some late and some twice.  Each micro-batch is
-merged into a store of distinct events (keyed by event_id, first arrival kept; a
-repeated scan names the same shipment).  The per-shipment state and the
-per-(day, event type) counts are then recomputed only for the shipments and days
-that the batch touched, from the event store.  A late scan therefore lands in its
-own day and never overrides a newer scan of its shipment, and a repeated scan
-changes nothing.
+compared with the earlier scans of its shipments (keyed by event_id, first arrival
+kept; a repeated scan names the same shipment).  It appends the new state of these
+shipments, and what they change in the counts per day and event type.  A late scan
+therefore lands in its own day and never overrides a newer scan of its shipment, and
+a repeated scan changes nothing.
 """
 
 from __future__ import annotations
@@ -15,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.ordered import materialize
-from chainlens.sources.state import PARTS, KeyedState
+from chainlens.sources import state
 from chainlens.sources.tables import schema_of
 from chainlens.streaming.runner import landing_stream, run_available
 
 
+SHIP_KEY, DAY_KEY, DAY_COUNTS = ["shipment_id"], ["day", "event_type"], ["scans", "shipments"]
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per event_id (its first arrival)."""
     w = Window.partitionBy("event_id").orderBy(F.col("ingested_at").asc())
@@ -44,37 +46,38 @@ def daily_scan_counts(events: DataFrame) -> DataFrame:
         F.count_distinct("event_id").alias("scans"), F.count_distinct("shipment_id").alias("shipments"))
 
 
-def track_batch(spark: SparkSession, state_path: str, batch: DataFrame) -> None:
-    """Apply one micro-batch of scans.  Events are kept by shipment, so only the shipments it touches are read and written."""
-    state = KeyedState(spark, state_path)
+def track_batch(spark: SparkSession, state_path: str, batch: DataFrame, batch_id: int) -> None:
+    """Apply one micro-batch of scans.  Scans are laid out by shipment, so only parts with its shipments are read."""
     incoming = materialize(distinct_events(batch))
-    ships = incoming.select("shipment_id").distinct()
-    parts = state.touched(ships, ["shipment_id"])
-    current = state.read("events", parts)
-    events = materialize(incoming if current is None else distinct_events(current.unionByName(incoming)))
-    fresh_ships = shipment_state(events.join(ships, "shipment_id", "left_semi"))
-    day, kind = F.to_date("event_time"), F.upper("event_type")
-    days = materialize(incoming.select(day.alias("day"), kind.alias("event_type")).distinct())
-    others = state.read("events", set(range(PARTS)) - parts)
-    all_events = events if others is None else events.unionByName(others)
-    same_day = day.eqNullSafe(F.col("_day")) & kind.eqNullSafe(F.col("_kind"))
-    touched = all_events.join(days.toDF("_day", "_kind"), same_day, "left_semi")
-    state.commit({
-        "events": (events, parts, ["shipment_id"]),
-        "shipments": state.replace("shipments", ships, fresh_ships, ["shipment_id"]),
-        "daily": state.replace("daily", days, daily_scan_counts(touched), ["day", "event_type"]),
-    })
+    before = incoming.limit(0)
+    earlier = state.stored(spark, f"{state_path}/events", batch_id, incoming, SHIP_KEY)
+    if earlier is not None:
+        before = distinct_events(earlier.join(incoming.select(*SHIP_KEY), SHIP_KEY, "left_semi").select(*incoming.columns))
+    before = materialize(before)
+    after = materialize(distinct_events(before.unionByName(incoming)))
+    removed = daily_scan_counts(before).withColumns({c: -F.col(c) for c in DAY_COUNTS})
+    changes = daily_scan_counts(after).unionByName(removed).groupBy(*DAY_KEY).agg(*[F.sum(c).alias(c) for c in DAY_COUNTS])
+    state.append(shipment_state(after), f"{state_path}/shipments", SHIP_KEY, batch_id)
+    state.append(changes, f"{state_path}/daily", DAY_KEY, batch_id)
+    # The scans come last: until they are there, the batch can run again from the same state.
+    state.append(incoming, f"{state_path}/events", SHIP_KEY, batch_id)
 
 
 def track_shipments(spark: SparkSession, landing: str, state_path: str, checkpoint: str,
                     files_per_batch: int | None = None) -> None:
     """Run tracking over everything landed so far (resumable from checkpoint)."""
     stream = landing_stream(spark, landing, schema_of("shipment_events"), files_per_batch)
-    run_available(stream, checkpoint, lambda df, _id: track_batch(spark, state_path, df))
+    run_available(stream, checkpoint, lambda df, batch_id: track_batch(spark, state_path, df, batch_id))
+
+
+def read_shipments(spark: SparkSession, state_path: str) -> DataFrame:
+    """The current state of every shipment."""
+    return state.latest(spark, f"{state_path}/shipments", SHIP_KEY)
 
 
-def read_tracking(spark: SparkSession, state_path: str, name: str) -> DataFrame:
-    return KeyedState(spark, state_path).read(name)
+def read_daily(spark: SparkSession, state_path: str) -> DataFrame:
+    """Scans and shipments per day and event type."""
+    return state.summed(spark, f"{state_path}/daily", DAY_KEY, DAY_COUNTS).where("scans > 0")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests

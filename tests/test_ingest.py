@@ -3,11 +3,13 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainlens.operators.procurement import current_po_lines
 from chainlens.sources import feed
-from chainlens.sources.state import KeyedState, part_of, read_current, unused_folders, upsert_latest
+from chainlens.sources import state as tables
+from chainlens.sources.state import upsert_latest
 from chainlens.sources.tables import read_table
 from chainlens.streaming import feed_stream, tracking
 from tests.helpers import assert_frames_match
@@ -56,9 +58,38 @@ def test_tracking_is_independent_of_arrival_grouping(spark, data_root):
     root = tempfile.mkdtemp(prefix="track-")
     _land_in_parts(events, f"{root}/landing", "ingested_at", 3)
     tracking.track_shipments(spark, f"{root}/landing/*", f"{root}/state", f"{root}/ckpt", files_per_batch=1)
-    got = tracking.read_tracking(spark, f"{root}/state", "shipments").toPandas()
-    want = tracking.shipment_state(tracking.distinct_events(events)).toPandas()
-    assert_frames_match(got, want)
+    distinct = tracking.distinct_events(events)
+    assert_frames_match(tracking.read_shipments(spark, f"{root}/state").toPandas(), tracking.shipment_state(distinct).toPandas())
+    assert_frames_match(tracking.read_daily(spark, f"{root}/state").toPandas(), tracking.daily_scan_counts(distinct).toPandas())
+
+
+def test_batches_that_run_again_change_nothing(spark, data_root, monkeypatch):
+    base, root = f"{data_root}/odd", tempfile.mkdtemp(prefix="again-")
+    landed, events = read_table(spark, base, "feed_rows"), read_table(spark, base, "shipment_events")
+    half = F.pmod(F.xxhash64("line_no"), F.lit(2))
+    batches = [landed.where(half == 0), landed.where(half == 1).unionByName(landed.where("loaded_at > '2025-01-01'"))]
+    append = tables.append
+
+    def stop_before_lines(rows, path, *args):
+        if path.endswith("/lines"):
+            raise InterruptedError
+        append(rows, path, *args)
+
+    for i, batch in enumerate(batches):
+        monkeypatch.setattr(tables, "append", stop_before_lines)  # as if the job were stopped halfway
+        with pytest.raises(InterruptedError):
+            feed_stream.ingest_batch(spark, root, batch, i, True)
+        monkeypatch.setattr(tables, "append", append)
+        for _ in range(2):
+            feed_stream.ingest_batch(spark, root, batch, i, True)
+            tracking.track_batch(spark, root, events.where(F.col("event_id") % 2 >= 1 - i), i)
+    clean = feed.clean_feed(spark, base)
+    columns = ["sku", "period", "demand", "lines"]
+    assert_frames_match(feed_stream.read_monthly(spark, root).select(columns).toPandas(),
+                        feed_stream.monthly_demand(clean).select(columns).toPandas())
+    assert feed_stream.read_lines(spark, root).count() == clean.count()
+    assert_frames_match(tracking.read_daily(spark, root).toPandas(),
+                        tracking.daily_scan_counts(tracking.distinct_events(events)).toPandas())
 
 
 def test_po_upsert_is_order_independent_and_idempotent(spark, data_root):
@@ -68,8 +99,8 @@ def test_po_upsert_is_order_independent_and_idempotent(spark, data_root):
     path = tempfile.mkdtemp(prefix="po-") + "/current"
     upsert_latest(spark, path, newer, ["po_id", "po_line"], "updated_at")
     upsert_latest(spark, path, older, ["po_id", "po_line"], "updated_at")
-    upsert_latest(spark, path, po, ["po_id", "po_line"], "updated_at")
-    assert_frames_match(read_current(spark, path).toPandas(), current_po_lines(po).toPandas())
+    merged = upsert_latest(spark, path, po, ["po_id", "po_line"], "updated_at")
+    assert_frames_match(merged.toPandas(), current_po_lines(po).toPandas())
 
 
 def test_quarantine_partitions_current_lines(spark, data_root):
@@ -80,20 +111,16 @@ def test_quarantine_partitions_current_lines(spark, data_root):
     assert passing.count() + quarantined.count() == cur.count()
 
 
-def test_upsert_rewrites_only_touched_parts(spark):
+def test_only_parts_with_the_keys_are_read(spark):
     path = tempfile.mkdtemp(prefix="parts-") + "/current"
-    rows = spark.range(500).select("id", F.lit(1).alias("version"))
+    assert tables.latest(spark, path, ["id"]) is None
+    rows = spark.range(5000).select("id", F.lit(1).alias("version"))
     upsert_latest(spark, path, rows, ["id"], "version")
-    before = KeyedState(spark, path)
-    upsert_latest(spark, path, spark.createDataFrame([(7, 2)], "id long, version int"), ["id"], "version")
-    after = KeyedState(spark, path)
-    part = spark.createDataFrame([(7,)], "id long").select(part_of(["id"])).first()[0]
-    changed = {p for p, folder in after.folders["rows"].items() if before.folders["rows"][p] != folder}
-    assert changed == {part} and after.read("rows").count() == 500
-    assert after.read("rows").filter("version = 2").count() == 1
-    assert unused_folders(spark, path) == []
-    upsert_latest(spark, path, rows.withColumn("version", F.lit(3)), ["id"], "version")
-    assert len(unused_folders(spark, path)) == 2
+    one = spark.createDataFrame([(7, 2)], "id long, version int")
+    merged = upsert_latest(spark, path, one, ["id"], "version")
+    assert merged.count() == 5000 and merged.where("version = 2").count() == 1 and merged.columns == ["id", "version"]
+    near = tables.stored(spark, path, near=one, key=["id"])
+    assert near.where("id = 7").count() == 2 and near.count() < 300
 
 
 def test_prepared_feed_gives_the_same_rows_and_takes_filters(spark, data_root):
