@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chainlens.sources.feed import feed_sql
 from chainlens.functions.exprs import month_start, on_time, one_row, ratio_or_zero, sum0
-from chainlens.functions.ordered import number_few
+from chainlens.functions.ordered import materialize, number_few
 from chainlens.operators.explore import top_category
 
 
@@ -114,6 +114,7 @@ def cost_to_serve(landed: DataFrame) -> DataFrame:
     g = landed.groupingSets([["sku", "customer"], []], "sku", "customer").agg(
         F.grouping_id().alias("gid"), sum0("revenue").alias("revenue"), sum0("landed_cost").alias("landed_cost"),
         sum0("landed_margin").alias("landed_margin"), sum0("allocated_freight").alias("allocated_freight"))
+    g = materialize(g)  # both levels come from one pass
     figures = ["revenue", "landed_cost", "landed_margin", "allocated_freight"]
     overall = one_row(g.filter(F.col("gid") != 0).select("sku", "customer", *figures), dict.fromkeys(figures, 0.0))
     return g.filter(F.col("gid") == 0).select(F.lit("item_customer").alias("level"), "sku", "customer", *figures) \

@@ -22,7 +22,7 @@ from chainlens.functions.exprs import (
     sum0,
     whole_days_between,
 )
-from chainlens.functions.ordered import running_sums
+from chainlens.functions.ordered import materialize, running_sums
 from chainlens.functions.quantiles import grouped_quantiles
 
 
@@ -161,6 +161,7 @@ def scenario_compare(feed: DataFrame, z: float = 1.65, uplift: float = 10.0, lea
         sum0("inventory").alias("inventory"), F.avg(F.coalesce(F.col("lead_time"), F.lit(1.0))).alias("_lt"),
         F.avg(F.coalesce(F.col("cost"), F.lit(1.0))).alias("unit_cost"),
         sum0("revenue").alias("_rev"), sum0("cost").alias("_cost"))
+    g = materialize(g)  # both scenarios and their totals come from one pass
     items = g.filter(F.col("gid") == 0)
     rows = []
     for name, zz, up, lf, cu in [("Base", z, 0.0, 1.0, 0.0), ("What-if", z, uplift, lead_factor, cost_uplift)]:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.exprs import month_start, on_time, one_row, ratio_or_null, ratio_or_zero, sum0, whole_days_between
-from chainlens.functions.ordered import number_few
+from chainlens.functions.ordered import materialize, number_few
 
 PO_KEY = ["po_id", "po_line"]
 CLOSED_STATUSES = ["closed", "complete", "completed", "received"]
@@ -133,6 +133,7 @@ def po_aging_buckets(aged: DataFrame) -> DataFrame:
     g = aged.groupingSets([["bucket"], []], "bucket").agg(
         F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("lines"), sum0("spend").alias("spend"),
         F.count_distinct("po_id").alias("open_pos"), F.count_if(F.col("age_days") > 0).alias("late_lines"))
+    g = materialize(g)  # buckets and total come from one pass
     per = grid.join(g.filter((F.col("gid") == 0) & F.col("bucket").isNotNull()), "bucket", "left").select(
         "bucket", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce("spend", F.lit(0.0)).alias("spend"), F.lit(None).cast("bigint").alias("open_pos"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions.exprs import hours_between, month_start, one_row, ratio_or_null, ratio_or_zero, sum0
+from chainlens.functions.ordered import materialize
 
 
 def warehouse_kpis(tasks: DataFrame) -> DataFrame:
@@ -68,6 +69,7 @@ def warehouse_process_summary(process: DataFrame) -> DataFrame:
         F.grouping_id().alias("gid"), F.avg("dock_to_stock_hours").alias("avg_dock_to_stock_hours"),
         F.avg("pick_hours").alias("avg_pick_hours"), F.avg("picks_per_hour").alias("avg_picks_per_hour"),
         F.count_if(F.col("sla_breach")).cast("bigint").alias("breaches"))
+    g = materialize(g)  # both levels come from one pass
     overall = one_row(g.filter(F.col("gid") == 1).drop("gid"), {"breaches": 0})
     figures = ["warehouse_id", "avg_dock_to_stock_hours", "avg_pick_hours", "avg_picks_per_hour", "breaches"]
     return g.filter(F.col("gid") == 0).select(F.lit("warehouse").alias("level"), *figures) \

@@ -9,7 +9,7 @@ import pytest
 from chainlens import cli, jobs
 from chainlens.operators.cleaning import CleanOptions, clean_table, cleaning_report
 from chainlens.plans import packs
-from chainlens.sources import catalog
+from chainlens.sources import catalog, sheets
 from chainlens.sources.conform import choose_columns, union_by_role
 from chainlens.sources.orders import load_orders
 from chainlens.sources.workbooks import latest_files
@@ -50,6 +50,20 @@ def test_orders_with_differing_headings(spark):
     assert {(r.path, r.sheet) for r in loaded.skipped.collect()} == {("b.xlsx", "S"), ("c.xlsx", None)}
 
 
+def test_csv_files_as_people_export_them(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes('\ufeffsku,"Qty, units",sku,\r\n S1 ,"1\r\n2","say ""hi""\\",x\r\nN/A,,"\n",\r\n'.encode())
+    (tmp_path / "b.CSV").write_text("note,sku\nn,S2,beyond\n\n,\n")
+    (tmp_path / "c.csv").write_text("")
+    rows = sheets.read_csv(spark, str(tmp_path)).drop("_path")
+    assert set(rows.columns) == {"sku", "Qty, units", "sku.1", "column_4", "note", "column_3"}
+    got = sorted((tuple(r[c] for c in ["sku", "Qty, units", "sku.1", "column_4", "note", "column_3"]) for r in rows.collect()), key=str)
+    assert got == sorted([(" S1 ", "1\r\n2", 'say "hi"\\', "x", None, None), (None, None, "\n", None, None, None),
+                          ("S2", None, None, None, "n", "beyond"), (None,) * 6], key=str)
+    (tmp_path / "d.pdf").write_text("x")
+    with pytest.raises(ValueError, match="d.pdf"):
+        sheets.read_csv(spark, str(tmp_path))
+
+
 def test_columns_are_chosen_by_rank(spark):
     roles = {"date": ["period"], "cost": ["total_cost"]}
     columns = ["ship_date", "freight_cost", "total cost", "Period"]

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from chainlens import cli
+from chainlens import cli, jobs
 from chainlens.functions.ordered import forward_fill, running_sums, trailing_mean
 from chainlens.operators import bom, demand, explore, finance, inventory, procurement, warehouse
 from chainlens.plans.bundle import write_bundle
@@ -124,3 +124,10 @@ def test_bundle_refuses_names_that_collide(spark, tmp_path):
     t = spark.range(1)
     with pytest.raises(ValueError, match="share the folder"):
         write_bundle(spark, str(tmp_path / "b"), {"x" * 70: t, "x" * 65: t})
+
+
+@pytest.mark.parametrize("name", ["cost_to_serve", "scenario_compare", "po_aging_buckets", "warehouse_process_summary"])
+def test_levels_of_one_aggregate_read_their_source_once(spark, data_root, name):
+    # The aggregate is written once and both levels are taken from it, so no scan of a table is left in the plan.
+    plan = getattr(jobs, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "parquet" not in plan and "LogicalRDD" in plan
