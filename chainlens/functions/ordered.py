@@ -87,15 +87,26 @@ def trailing_mean(df: DataFrame, order: list[Column], value: str, out: str, rows
                   blocks: int | None = None) -> DataFrame:
     """Mean of value over the row and up to rows-1 rows before it in a total order.
 
-    Each row's value is sent to the positions it covers (rows copies), then
-    grouped by position: an equi-join and an aggregate, both partitioned.
+    Each block takes its own means; only the last rows-1 values before a block are
+    carried into it, for the rows at its start.
     """
-    indexed = materialize(global_row_number(df, order, "_pos", blocks))
-    spread = indexed.select(F.col("_pos"), F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("_k"),
-                            F.col(value).alias("_v")) \
-        .select((F.col("_pos") + F.col("_k")).alias("_pos"), "_v")
-    window_vals = spread.groupBy("_pos").agg(F.avg("_v").alias(out))
-    return indexed.join(window_vals, "_pos").drop("_pos")
+    b = _blocks(df, order, blocks)
+    w = Window.partitionBy(_BLK).orderBy(*order)
+    recent = w.rowsBetween(1 - rows, Window.currentRow)
+    local = b.select("*", F.sum(value).over(recent).alias("_sum"), F.count(value).over(recent).alias("_n"),
+                     F.row_number().over(w).alias("_i"))
+    sizes = b.groupBy(_BLK).agg(F.count(F.lit(1)).alias("_size"))
+    ends = local.join(F.broadcast(sizes), _BLK).where(F.col("_i") > F.col("_size") - (rows - 1)).groupBy(_BLK) \
+        .agg(F.sort_array(F.collect_list(F.struct("_i", F.col(value).cast("double").alias("_v")))).alias("_end"))
+    before = Window.orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.flatten(F.collect_list(F.col("_end")["_v"]).over(before))
+    carried = ends.select(_BLK, F.reverse(earlier).alias("_earlier"))
+    # The carried values run backward from the start of the block.
+    needed = F.filter(F.slice("_earlier", 1, F.greatest(F.lit(rows) - F.col("_i"), F.lit(0))), lambda v: v.isNotNull())
+    total = F.coalesce("_sum", F.lit(0.0)) + F.aggregate("_needed", F.lit(0.0), lambda s, v: s + v)
+    count = F.col("_n") + F.size("_needed")
+    return local.join(F.broadcast(carried), _BLK).withColumn("_needed", needed) \
+        .select(*df.columns, F.when(count > 0, total / count).alias(out))
 
 
 def forward_fill(df: DataFrame, order_cols: list[str], columns: list[str], blocks: int | None = None) -> DataFrame:

@@ -79,14 +79,68 @@ def test_packs_cover_the_smallest_tables(spark, data_root, name):
     assert len(rows) >= 3 and len({tuple(r)[:3] for r in rows}) == len(rows)
 
 
-def test_approximate_figures_are_close(spark, data_root):
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_approximate_figures_are_close(spark, data_root, table):
+    base = f"{data_root}/{table}"
+    seen = {}
+    for r in jobs.clean_feed(spark, base).where("region is not null and customer is not null and date is not null").collect():
+        seen.setdefault((r.region, r.date.date().replace(day=1)), set()).add(r.customer)
+    near = {(r.region, r.period): r.customers for r in jobs.approx_distinct_customers(spark, base).collect()}
+    assert near.keys() == seen.keys()
+    assert all(abs(near[k] - len(v)) <= 0.05 * len(v) for k, v in seen.items())
+    stock = {}
+    for r in spark.read.parquet(f"{base}/stock_positions.parquet").where("on_hand_qty is not null").collect():
+        stock.setdefault(r.warehouse_id, []).append(r.on_hand_qty)
+    got = {r.warehouse_id: r for r in jobs.approx_stock_quantiles(spark, base).collect()}
+    assert got.keys() == stock.keys()
+    for key, values in stock.items():
+        assert got[key].n == len(values)
+        for p, value in ((0.5, got[key].p50), (0.9, got[key].p90), (0.99, got[key].p99)):
+            low, high = sum(v < value for v in values), sum(v <= value for v in values)
+            assert value in values and low - 0.01 * len(values) <= p * len(values) <= high + 0.01 * len(values) + 1
+
+
+def test_columns_are_told_by_name_and_values(spark):
+    # Made-up columns: dates and numbers by value, by name, an id of digits, and text.
+    rows = [("2024-01-05", "12", "1,000", "77", "x", "soon"), ("01/06/2024", "3", "abc", "78", "7", "2024-01-01"),
+            ("n/a", None, "5", "79", None, "2024/02/02"), ("2024.02.03", "", "6", "80", "y", None)]
+    df = spark.createDataFrame(rows, "shipped string, pieces string, unit_cost string, lot_id string, note string, received string")
+    got = {r.column_name: (r.kind, r.non_null, r.date_parsed, r.number_parsed) for r in quality.infer_column_types(df, ["lot"]).collect()}
+    assert got == {"shipped": ("date", 4, 3, 0), "pieces": ("text", 3, 0, 2), "unit_cost": ("numeric", 4, 0, 3),
+                   "lot_id": ("text", 4, 0, 4), "note": ("text", 3, 0, 1), "received": ("date", 3, 2, 0)}
+
+
+def test_mapping_coverage_counts_usable_values(spark, data_root):
+    base = f"{data_root}/odd"
+    clean = jobs.clean_feed(spark, base)
+    usable = clean.agg(*[F.count(c).alias(c) for c in clean.columns]).first()
+    rows = jobs.mapping_coverage(spark, base).collect()
+    assert len(rows) == 33 and all(r.usable == usable[r.role] and r.non_null >= r.usable for r in rows)
+    assert {r.column_name: r.confidence for r in rows if r.column_name in ("txn_date", "on_hand")} == {"txn_date": "High", "on_hand": "Medium"}
+
+
+def test_replenishment_of_each_warehouse(spark):
+    feed = spark.createDataFrame([("W", "S", 10.0), ("W", "S", 20.0), ("W", "S", 30.0), ("W", "T", 5.0), (None, "S", 9.0)],
+                                 "warehouse string, sku string, demand double")
+    day = lambda d: dt.datetime(2025, 1, d)
+    columns = "warehouse_id string, sku string, snapshot_date timestamp_ntz, on_hand_qty double, open_po_qty double, " \
+              "in_transit_qty double, lead_time_days double, service_level double"
+    stock = spark.createDataFrame([("W", "S", day(6), 999.0, 0.0, 0.0, 1.0, 0.9), ("W", "S", day(13), 60.0, 30.0, None, 4.0, 0.98),
+                                   ("W", "S", day(13), 60.0, 30.0, None, 4.0, 0.98), ("V", "S", day(13), 1.0, 1.0, 1.0, 1.0, 0.9)], columns)
+    row, = inventory.replenishment_plan(feed, stock).collect()
+    # 2.05 deviations of 10 over the root of 4 days.
+    assert (row.warehouse, row.sku, row.avg_demand, row.net_stock, row.at_risk) == ("W", "S", 20, 90, True)
+    assert (row.safety_stock, row.reorder_point) == pytest.approx((41, 121))
+
+
+def test_bundles_hold_what_their_manifest_says(spark, data_root):
     base = f"{data_root}/sf0.001"
-    feed = jobs.clean_feed(spark, base)
-    near = jobs.approx_distinct_customers(spark, base).toPandas()
-    exact = feed.agg(F.count_distinct("customer")).first()[0]
-    numbers = near.select_dtypes("number")
-    assert len(near) and (numbers.sum().max() >= 0.9 * exact or len(near) > 1)
-    assert jobs.approx_stock_quantiles(spark, base).count() > 0
+    bundle = {r.table_name: r.row_count for r in jobs.report_bundle_export(spark, base).collect()}
+    batch = {r.table_name: r.row_count for r in jobs.batch_analyze_run(spark, base).collect()}
+    lines = jobs.clean_feed(spark, base).count()
+    assert bundle["feed_clean_snapshot"] == batch["cleaned_export"] == batch["snapshot"] == lines
+    assert bundle["inventory_aging"] == jobs.inventory_aging(spark, base).count() and bundle["kpi_snapshot"] == batch["kpi_snapshot"] > 20
+    assert bundle["feed_quarantine_split"] == batch["quarantined_lines"] == jobs.feed_quarantine_split(spark, base).count()
 
 
 def test_exact_quantiles_of_a_group(spark):
