@@ -260,6 +260,17 @@ def core_ratios(spark: SparkSession, base: str) -> DataFrame:
     return finance.core_ratios(_feed(spark, base))
 
 
+#: Taka for one unit of each currency.
+TAKA_RATES = {"BDT": 1.0, "USD": 117.5, "EUR": 128.2}
+
+
+def single_currency_statement(spark: SparkSession, base: str, rates: dict[str, float] | None = None) -> DataFrame:
+    """Write the rows that have no rate; return the monthly statement."""
+    statement, unconverted = finance.single_currency(_feed(spark, base), read_table(spark, base, "shipments"), rates or TAKA_RATES)
+    unconverted.write.parquet(f"{work_dir(spark, 'single_currency_statement')}/unconverted")
+    return statement
+
+
 # ------------------------------------------------------------------ inventory
 
 
@@ -354,6 +365,14 @@ def po_backlog_month_end(spark: SparkSession, base: str) -> DataFrame:
     return procurement.backlog_at_month_ends(read_table(spark, base, "po_lines"))
 
 
+def purchase_line_rule_check(spark: SparkSession, base: str) -> DataFrame:
+    """Write the lines that break no rule; return every broken rule by line."""
+    out = work_dir(spark, "purchase_line_rule_check")
+    lines = materialize(procurement.checked_lines(_po(spark, base), read_table(spark, base, "sku_master")))
+    lines.where(F.size("broken") == 0).drop("broken").write.parquet(f"{out}/sound_lines")
+    return lines.select(*procurement.PO_KEY, F.inline("broken"))
+
+
 def contract_compliance(spark: SparkSession, base: str) -> DataFrame:
     return procurement.contract_compliance(_po(spark, base))
 
@@ -678,6 +697,14 @@ def bom_explosion(spark: SparkSession, base: str) -> DataFrame:
     return bom.bom_explosion(independent, read_table(spark, base, "bom_links"), _on_hand(spark, base))
 
 
+def integrated_planning_table(spark: SparkSession, base: str) -> DataFrame:
+    """Write the wide table that planners start from; return it."""
+    out = work_dir(spark, "integrated_planning_table")
+    planning.integrated_table(_feed(spark, base), _po(spark, base), _runs(spark, base), _tasks(spark, base),
+                              read_table(spark, base, "stock_positions")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def mrp_monthly_plan(spark: SparkSession, base: str) -> DataFrame:
     """The production and purchasing plan for the first half of 2026."""
     return planning.monthly_plan(

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from chainlens.sources.feed import feed_sql
 from chainlens.functions.exprs import month_start, on_time, one_row, ratio_or_zero, sum0
 from chainlens.functions.ordered import materialize, number_few
+from chainlens.functions.parsing import trim_ws
+from chainlens.functions.sqltext import sql_trim
 from chainlens.operators.explore import top_category
 
 
@@ -174,6 +176,29 @@ def core_ratios(feed: DataFrame) -> DataFrame:
     return a.select(*[F.round(v.cast("double"), 6).alias(k) for k, v in r])
 
 
+def single_currency(feed: DataFrame, ships: DataFrame, rates: dict[str, float]) -> tuple[DataFrame, DataFrame]:
+    """Revenue, cost of goods, freight and margin per month in one currency, and the rows that have no rate.
+
+    rates gives the value of one unit of each currency, whose codes compare trimmed and in upper case.  Amounts without
+    a rate are counted, not added.
+    """
+    rate = F.try_element_at(F.create_map(*[F.lit(x) for pair in rates.items() for x in pair]), F.upper(trim_ws(F.col("currency"))))
+    lines = feed.select(month_start("date").alias("month"), "currency", rate.alias("rate"), "revenue", "cogs",
+                        F.concat_ws(" ", "source_file", "sheet", "line_no").alias("row"), F.lit("feed").alias("source"))
+    sent = ships.dropDuplicates().select(month_start("ship_date").alias("month"), "currency", rate.alias("rate"), "freight_cost",
+                                         F.col("shipment_id").alias("row"), F.lit("shipments").alias("source"))
+    rows = lines.unionByName(sent, allowMissingColumns=True)
+    lost = F.col("rate").isNull() & F.coalesce("revenue", "cogs", "freight_cost").isNotNull()
+    total = lambda c: sum0(F.col(c) * F.col("rate"))
+    statement = rows.groupBy("month").agg(
+        total("revenue").alias("revenue"), total("cogs").alias("cogs"), total("freight_cost").alias("freight"),
+        F.count_if(lost & (F.col("source") == "feed")).alias("unconverted_lines"),
+        F.count_if(lost & (F.col("source") == "shipments")).alias("unconverted_shipments")).where("month is not null")
+    margin = F.col("revenue") - F.col("cogs") - F.col("freight")
+    return statement.select("month", "revenue", "cogs", "freight", margin.alias("margin"), "unconverted_lines", "unconverted_shipments"), \
+        rows.where(lost).select("source", "row", "month", "currency", "revenue", "cogs", "freight_cost")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests
 
 # Reference SQL: headline cost figures.
@@ -291,3 +316,20 @@ SELECT round(CASE WHEN d <> 0 THEN s / d ELSE 0 END, 6) AS fill_rate,
        round(CASE WHEN tu <> 0 THEN df / tu ELSE 0 END, 6) AS defect_rate
 FROM a
 """)
+
+# Reference SQL: monthly statement in taka at fixed rates.
+SINGLE_CURRENCY_STATEMENT_SQL = feed_sql(f"""
+WITH rates AS (SELECT * FROM (VALUES ('BDT', 1.0), ('USD', 117.5), ('EUR', 128.2)) AS t(code, rate)),
+r AS (
+  SELECT date_trunc('month', date) AS month, rate, revenue, cogs, NULL AS freight, 1 AS line
+  FROM clean_feed LEFT JOIN rates ON upper({sql_trim("currency")}) = code
+  UNION ALL
+  SELECT date_trunc('month', ship_date), rate, NULL, NULL, freight_cost, 0
+  FROM (SELECT DISTINCT * FROM shipments) LEFT JOIN rates ON upper({sql_trim("currency")}) = code)
+SELECT CAST(month AS DATE) AS month, coalesce(sum(revenue * rate), 0) AS revenue, coalesce(sum(cogs * rate), 0) AS cogs,
+  coalesce(sum(freight * rate), 0) AS freight,
+  coalesce(sum(revenue * rate), 0) - coalesce(sum(cogs * rate), 0) - coalesce(sum(freight * rate), 0) AS margin,
+  count(*) FILTER (rate IS NULL AND line = 1 AND coalesce(revenue, cogs) IS NOT NULL) AS unconverted_lines,
+  count(*) FILTER (rate IS NULL AND line = 0 AND freight IS NOT NULL) AS unconverted_shipments
+FROM r WHERE month IS NOT NULL GROUP BY month
+""")

@@ -1,4 +1,6 @@
-"""Monthly material planning: forecasts exploded through the bill of materials, netted at every level.
+"""Monthly planning: the table planners start from, and material planning through the bill of materials.
+
+The material plan explodes forecasts through the bill of materials and nets them at every level.
 
 An item can only be planned once all items that use it are.  Items are therefore taken by level, the longest way
 down from a finished product.  Within an item, stock left over from one month serves the next; this runs over a
@@ -11,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.functions.exprs import month_start
+from chainlens.functions.exprs import month_start, sum0
+from chainlens.functions.parsing import trim_ws
+from chainlens.functions.sqltext import sql_trim
 from chainlens.operators.bom import BomCycleError, bom_links, cycle_member
 from chainlens.operators.procurement import open_lines
 from chainlens.session import checkpoint_root
+from chainlens.sources.feed import feed_sql
 
 
 def open_receipts(po: DataFrame) -> DataFrame:
@@ -97,3 +102,50 @@ def monthly_plan(forecasts: DataFrame, links: DataFrame, on_hand: DataFrame, rec
     rows = plans.select("sku", F.posexplode(F.arrays_zip("gross", "receipts", "plan")).alias("place", "row"))
     return rows.select("sku", F.add_months(first, F.col("place")).alias("month"), "row.gross", "row.receipts",
                        "row.plan.planned", "row.plan.closing_stock")
+
+
+def integrated_table(feed: DataFrame, po: DataFrame, runs: DataFrame, tasks: DataFrame, positions: DataFrame) -> DataFrame:
+    """Demand, purchasing, production, picking and stock per item and month of any record.
+
+    Sources are stacked, not joined, so none multiplies another's figures, and one aggregate serves them all.  Items
+    compare trimmed and in upper case.  closing_stock adds up each warehouse's last snapshot of the month and is null
+    without one; other figures are 0 over nothing.
+    """
+    def part(rows: DataFrame, date: str, **figures: str) -> DataFrame:
+        return rows.select(F.upper(trim_ws(F.col("sku"))).alias("sku"), month_start(date).alias("month"),
+                           *[F.col(c).alias(name) for name, c in figures.items()])
+
+    stock = part(positions, "snapshot_date", warehouse_id="warehouse_id", snapshot_date="snapshot_date", on_hand_qty="on_hand_qty") \
+        .groupBy("sku", "month", "warehouse_id") \
+        .agg(F.max_by(F.coalesce("on_hand_qty", F.lit(0.0)), "snapshot_date").alias("closing_stock")).drop("warehouse_id")
+    parts = [part(feed, "date", demand="demand", revenue="revenue"), part(po, "order_date", ordered_qty="order_qty"),
+             part(po, "received_date", received_qty="received_qty"), part(runs, "production_date", good_qty="good_qty"),
+             part(tasks, "end_time", outbound_qty="outbound_qty"), stock]
+    rows = parts[0]
+    for more in parts[1:]:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    sums = [sum0(c).alias(c) for c in ("demand", "revenue", "ordered_qty", "received_qty", "good_qty", "outbound_qty")]
+    # Keys are tested after the aggregate: a filter before it would be merged into the code that parses the feed.
+    return rows.groupBy("sku", "month").agg(*sums, F.sum("closing_stock").alias("closing_stock")) \
+        .where("sku is not null and month is not null")
+
+
+# Reference SQL: each source summed per item and month, then brought together.
+INTEGRATED_PLANNING_TABLE_SQL = feed_sql(f"""
+WITH po AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY po_id, po_line ORDER BY updated_at DESC) AS rn
+                                        FROM po_lines) WHERE rn = 1),
+s AS (SELECT sku, snapshot_date, coalesce(on_hand_qty, 0) AS q, row_number() OVER (
+        PARTITION BY warehouse_id, upper({sql_trim("sku")}), date_trunc('month', snapshot_date) ORDER BY snapshot_date DESC) AS rn
+      FROM stock_positions),
+r AS (
+  SELECT sku, date AS placed, demand, revenue, NULL AS o, NULL AS r, NULL AS g, NULL AS u, NULL AS c FROM clean_feed
+  UNION ALL SELECT sku, order_date, NULL, NULL, order_qty, NULL, NULL, NULL, NULL FROM po
+  UNION ALL SELECT sku, received_date, NULL, NULL, NULL, received_qty, NULL, NULL, NULL FROM po
+  UNION ALL SELECT sku, production_date, NULL, NULL, NULL, NULL, good_qty, NULL, NULL FROM production_runs
+  UNION ALL SELECT sku, end_time, NULL, NULL, NULL, NULL, NULL, outbound_qty, NULL FROM warehouse_tasks
+  UNION ALL SELECT sku, snapshot_date, NULL, NULL, NULL, NULL, NULL, NULL, q FROM s WHERE rn = 1)
+SELECT upper({sql_trim("sku")}) AS sku, CAST(date_trunc('month', placed) AS DATE) AS month, coalesce(sum(demand), 0) AS demand,
+  coalesce(sum(revenue), 0) AS revenue, coalesce(sum(o), 0) AS ordered_qty, coalesce(sum(r), 0) AS received_qty,
+  coalesce(sum(g), 0) AS good_qty, coalesce(sum(u), 0) AS outbound_qty, sum(c) AS closing_stock
+FROM r WHERE sku IS NOT NULL AND placed IS NOT NULL GROUP BY 1, 2
+""")

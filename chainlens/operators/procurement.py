@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.exprs import month_start, on_time, one_row, ratio_or_null, ratio_or_zero, sum0, whole_days_between
 from chainlens.functions.ordered import materialize, number_few
+from chainlens.functions.parsing import trim_ws
+from chainlens.functions.quantiles import grouped_quantiles
 
 PO_KEY = ["po_id", "po_line"]
 CLOSED_STATUSES = ["closed", "complete", "completed", "received"]
@@ -177,6 +179,30 @@ def backlog_at_month_ends(po_lines: DataFrame) -> DataFrame:
         F.explode(F.sequence("month", until, F.expr("interval 1 month"))).alias("month"), "supplier_id", *figures)
 
 
+#: How far beyond the quartiles, in interquartile ranges, an item's price is an outlier, and the least difference that counts.
+OUTLIER_RANGES, LEAST_DIFFERENCE = 1.5, 1e-6
+
+
+def checked_lines(po: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Current purchase-order lines with broken, the rules that each breaks as (rule_id, field).
+
+    A null value breaks no rule but that of the missing currency.  Usual prices are exact quartiles per item.
+    """
+    usual = grouped_quantiles(po.where("actual_price is not null"), ["sku"], "actual_price", {"q1": 0.25, "q3": 0.75}) \
+        .withColumnRenamed("sku", "_priced_sku")
+    known = catalogue.select(F.col("sku").alias("_known_sku")).distinct()
+    price, margin = F.col("actual_price"), OUTLIER_RANGES * (F.col("q3") - F.col("q1")) + LEAST_DIFFERENCE
+    rules = [("NEGATIVE_QUANTITY", "order_qty", F.col("order_qty") < 0), ("ZERO_QUANTITY", "order_qty", F.col("order_qty") == 0),
+             ("RECEIPT_BEFORE_ORDER", "received_date", F.col("received_date") < F.col("order_date")),
+             ("INVALID_SKU", "sku", F.col("sku").isNotNull() & F.col("_known_sku").isNull()),
+             ("MISSING_CURRENCY", "currency", F.coalesce(trim_ws(F.col("currency")), F.lit("")) == ""),
+             ("UNIT_PRICE_OUTLIER", "actual_price", (price <= F.col("q1") - margin) | (price >= F.col("q3") + margin))]
+    broken = F.array_compact(F.array(*[F.when(test, F.struct(F.lit(rule).alias("rule_id"), F.lit(field).alias("field")))
+                                       for rule, field, test in rules]))
+    return po.join(usual, po["sku"] == F.col("_priced_sku"), "left").join(known, po["sku"] == F.col("_known_sku"), "left") \
+        .select(*[po[c] for c in po.columns], broken.alias("broken"))
+
+
 def contract_compliance(po: DataFrame) -> DataFrame:
     """Per (supplier_id, sku) over lines with actual and contract price: quantity, PPV,
     off-contract spend and price compliance %."""
@@ -322,3 +348,17 @@ FROM standing
 WHERE rn = 1 AND coalesce(lower(po_status), '') NOT IN ('closed', 'complete', 'completed', 'received')
 GROUP BY month, supplier_id
 """
+
+# Reference SQL: the rules that current purchase-order lines break.
+PURCHASE_LINE_RULE_CHECK_SQL = """
+WITH c AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY po_id, po_line ORDER BY updated_at DESC) AS rn
+                                       FROM po_lines) WHERE rn = 1),
+q AS (SELECT sku, quantile_cont(actual_price, 0.25) AS q1, quantile_cont(actual_price, 0.75) AS q3 FROM c GROUP BY sku),
+l AS (SELECT c.*, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM c LEFT JOIN q USING (sku))
+SELECT po_id, po_line, 'NEGATIVE_QUANTITY' AS rule_id, 'order_qty' AS field FROM l WHERE order_qty < 0
+UNION ALL SELECT po_id, po_line, 'ZERO_QUANTITY', 'order_qty' FROM l WHERE order_qty = 0
+UNION ALL SELECT po_id, po_line, 'RECEIPT_BEFORE_ORDER', 'received_date' FROM l WHERE received_date < order_date
+UNION ALL SELECT po_id, po_line, 'INVALID_SKU', 'sku' FROM l WHERE sku NOT IN (SELECT sku FROM sku_master)
+UNION ALL SELECT po_id, po_line, 'MISSING_CURRENCY', 'currency' FROM l WHERE coalesce(trim(currency), '') = ''
+UNION ALL SELECT po_id, po_line, 'UNIT_PRICE_OUTLIER', 'actual_price' FROM l WHERE actual_price <= low - 1e-6 OR actual_price >= high + 1e-6
+"""

@@ -4,7 +4,7 @@ on the smallest table set and on the odd tables (nulls, copies, repeated keys)."
 import pytest
 
 from chainlens import jobs
-from chainlens.operators import demand, explore, finance, inventory, logistics, procurement, production, quality
+from chainlens.operators import demand, explore, finance, inventory, logistics, planning, procurement, production, quality
 from chainlens.operators import warehouse
 from chainlens.sources import feed, sheets
 from chainlens.streaming import tracking
@@ -71,6 +71,9 @@ CASES = {
     "feed_correction_log": (jobs.feed_correction_log, quality.FEED_CORRECTION_LOG_SQL),
     "feed_sku_resolution": (jobs.feed_sku_resolution, quality.FEED_SKU_RESOLUTION_SQL),
     "order_delivery_trace": (jobs.order_delivery_trace, logistics.ORDER_DELIVERY_TRACE_SQL),
+    "purchase_line_rule_check": (jobs.purchase_line_rule_check, procurement.PURCHASE_LINE_RULE_CHECK_SQL),
+    "integrated_planning_table": (jobs.integrated_planning_table, planning.INTEGRATED_PLANNING_TABLE_SQL),
+    "single_currency_statement": (jobs.single_currency_statement, finance.SINGLE_CURRENCY_STATEMENT_SQL),
     "contract_compliance": (jobs.contract_compliance, procurement.CONTRACT_COMPLIANCE_SQL),
     "contract_top_ppv": (jobs.contract_top_ppv, procurement.CONTRACT_TOP_PPV_SQL),
     "cost_split_trend": (jobs.cost_split_trend, procurement.COST_SPLIT_TREND_SQL),
