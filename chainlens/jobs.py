@@ -306,6 +306,10 @@ def inventory_aging(spark: SparkSession, base: str) -> DataFrame:
     return inventory.inventory_aging(read_table(spark, base, "stock_lots"), AS_OF)
 
 
+def stock_flow_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.stock_flow(read_table(spark, base, "stock_positions"), _tasks(spark, base))
+
+
 def expiry_exposure(spark: SparkSession, base: str) -> DataFrame:
     return inventory.expiry_exposure(read_table(spark, base, "stock_lots"), _feed(spark, base), AS_OF)
 

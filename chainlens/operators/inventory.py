@@ -193,6 +193,31 @@ def inventory_aging(lots: DataFrame, as_of: str = "2026-01-01") -> DataFrame:
                     "bucket_order", (F.col("age_days") >= 180).alias("obsolete")))
 
 
+def stock_flow(positions: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Each change between two stock snapshots of a warehouse and item, against the movements recorded in between.
+
+    Snapshots and movements of an item are put in one order of time, where every movement belongs to the next snapshot.
+    This takes one window and one aggregate instead of a join on time ranges.
+    """
+    key = ["warehouse_id", "sku"]
+    taken = positions.where("on_hand_qty is not null").dropDuplicates([*key, "snapshot_date"]).select(
+        *key, F.col("snapshot_date").alias("time"), F.col("snapshot_date").alias("taken"), "on_hand_qty", "unit_cost")
+    moved = tasks.select(*key, F.coalesce("end_time", "start_time").alias("time"), "inbound_qty", "outbound_qty").where("time is not null")
+    # Backward in time; a movement at the very time of a snapshot belongs to the next one.
+    backward = Window.partitionBy(*key).orderBy(F.desc("time"), F.asc_nulls_first("taken")) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flows = taken.unionByName(moved, allowMissingColumns=True).withColumn("snapshot_date", F.last("taken", ignorenulls=True).over(backward)) \
+        .where("snapshot_date is not null").groupBy(*key, "snapshot_date").agg(
+            sum0("inbound_qty").alias("inbound_qty"), sum0("outbound_qty").alias("outbound_qty"),
+            F.max("on_hand_qty").alias("closing_qty"), F.max("unit_cost").alias("unit_cost"))
+    forward = Window.partitionBy(*key).orderBy("snapshot_date")
+    unexplained = F.col("closing_qty") - (F.col("opening_qty") + F.col("inbound_qty") - F.col("outbound_qty"))
+    return flows.withColumn("previous_date", F.lag("snapshot_date").over(forward)) \
+        .withColumn("opening_qty", F.lag("closing_qty").over(forward)).where("previous_date is not null").select(
+            *key, "snapshot_date", "previous_date", "opening_qty", "inbound_qty", "outbound_qty", "closing_qty",
+            unexplained.alias("unexplained_qty"), (unexplained * F.col("unit_cost")).alias("unexplained_value"))
+
+
 def expiry_exposure(lots: DataFrame, feed: DataFrame, as_of: str = "2026-01-01", demand_year: int = 2025) -> DataFrame:
     """Per lot with stock and an expiry date, what will be used before it expires at current demand, and what will not.
 
@@ -399,3 +424,18 @@ LEFT JOIN b ON b.bucket_order = k.bucket_order GROUP BY k.bucket, k.bucket_order
 STOCK_COUNTS_SQL = """
 SELECT warehouse_id, count(*) AS n FROM stock_positions WHERE on_hand_qty IS NOT NULL GROUP BY warehouse_id
 """
+
+# Reference SQL: changes between snapshots against the movements whose time lies between them.
+STOCK_FLOW_RECONCILIATION_SQL = """
+WITH s AS (SELECT DISTINCT warehouse_id, sku, snapshot_date, on_hand_qty, unit_cost FROM stock_positions WHERE on_hand_qty IS NOT NULL),
+p AS (SELECT *, lag(snapshot_date) OVER w AS previous_date, lag(on_hand_qty) OVER w AS opening_qty
+      FROM s WINDOW w AS (PARTITION BY warehouse_id, sku ORDER BY snapshot_date)),
+m AS (SELECT warehouse_id, sku, coalesce(end_time, start_time) AS moved, inbound_qty, outbound_qty FROM warehouse_tasks),
+f AS (SELECT p.warehouse_id, p.sku, snapshot_date, previous_date, opening_qty, coalesce(sum(inbound_qty), 0) AS inbound_qty,
+        coalesce(sum(outbound_qty), 0) AS outbound_qty, on_hand_qty AS closing_qty, unit_cost
+      FROM p LEFT JOIN m ON m.warehouse_id = p.warehouse_id AND m.sku = p.sku AND moved >= previous_date AND moved < snapshot_date
+      WHERE previous_date IS NOT NULL GROUP BY ALL)
+SELECT * EXCLUDE (unit_cost), closing_qty - (opening_qty + inbound_qty - outbound_qty) AS unexplained_qty,
+  (closing_qty - (opening_qty + inbound_qty - outbound_qty)) * unit_cost AS unexplained_value
+FROM f
+"""

@@ -74,6 +74,7 @@ CASES = {
     "purchase_line_rule_check": (jobs.purchase_line_rule_check, procurement.PURCHASE_LINE_RULE_CHECK_SQL),
     "integrated_planning_table": (jobs.integrated_planning_table, planning.INTEGRATED_PLANNING_TABLE_SQL),
     "single_currency_statement": (jobs.single_currency_statement, finance.SINGLE_CURRENCY_STATEMENT_SQL),
+    "stock_flow_reconciliation": (jobs.stock_flow_reconciliation, inventory.STOCK_FLOW_RECONCILIATION_SQL),
     "contract_compliance": (jobs.contract_compliance, procurement.CONTRACT_COMPLIANCE_SQL),
     "contract_top_ppv": (jobs.contract_top_ppv, procurement.CONTRACT_TOP_PPV_SQL),
     "cost_split_trend": (jobs.cost_split_trend, procurement.COST_SPLIT_TREND_SQL),

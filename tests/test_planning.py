@@ -138,3 +138,16 @@ def test_exposure_of_given_lots(spark, data_root, table):
     assert len(got) == len(lots)
     expected = _exposure(lots, {k: max(v, 0) / 365 for k, v in sold.items()}, dt.datetime(2026, 1, 1))
     assert {r.lot_id: r.usable_qty for r in got} == pytest.approx(expected, abs=1e-6)
+
+
+def test_movements_explain_stock_changes(spark):
+    at = lambda d, h=0: dt.datetime(2025, 3, d, h)
+    stock = spark.createDataFrame([("W", "S", at(3), 50.0, 2.0), ("W", "S", at(10), 35.0, 3.0), ("W", "S", at(10), 35.0, 3.0),
+                                   ("W", "S", at(17), None, 3.0), ("W", "S", at(24), 40.0, None), ("V", "S", at(3), 9.0, 1.0)],
+                                  "warehouse_id string, sku string, snapshot_date timestamp_ntz, on_hand_qty double, unit_cost double")
+    moves = [("W", "S", None, at(3), 20.0, None), ("W", "S", at(3), at(9, 5), None, 30.0), ("W", "S", None, at(10), 4.0, 0.0),
+             ("W", "S", at(1), at(2), 7.0, 0.0), ("W", "S", None, None, 99.0, 0.0), ("W", "S", at(23), None, 1.0, 0.0)]
+    tasks = spark.createDataFrame(moves, "warehouse_id string, sku string, start_time timestamp_ntz, end_time timestamp_ntz, "
+                                         "inbound_qty double, outbound_qty double")
+    got = [tuple(r)[2:] for r in inventory.stock_flow(stock, tasks).orderBy("snapshot_date").collect()]
+    assert got == [(at(10), at(3), 50, 20, 30, 35, -5, -15), (at(24), at(10), 35, 5, 0, 40, 0, None)]
