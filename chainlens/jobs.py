@@ -709,6 +709,10 @@ def integrated_planning_table(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def supply_delay_impact(spark: SparkSession, base: str) -> DataFrame:
+    return planning.supply_delays(_po(spark, base), read_table(spark, base, "bom_links"), _feed(spark, base), AS_OF, 2025)
+
+
 def mrp_monthly_plan(spark: SparkSession, base: str) -> DataFrame:
     """The production and purchasing plan for the first half of 2026."""
     return planning.monthly_plan(

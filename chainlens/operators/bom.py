@@ -84,3 +84,26 @@ def bom_explosion(independent: DataFrame, links: DataFrame, on_hand: DataFrame)
     oh = F.coalesce(F.col("on_hand"), F.lit(0.0))
     return out.select("sku", ind.alias("independent"), depc.alias("dependent"), (ind + depc).alias("requirement"),
                       oh.alias("on_hand"), F.greatest(ind + depc - oh, F.lit(0.0)).alias("net_requirement"))
+
+
+def where_used(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """Every item that the parts (sku) go into, directly or through other items: part_sku, item_sku, levels, units_per_item.
+
+    levels is the fewest links between them; units_per_item adds up all ways.  Each round goes one level up, so there are
+    as many rounds as the bill of materials is deep.  A cycle among the links is an error that names an item on it.
+    """
+    checkpoint_root(links.sparkSession)
+    edges = bom_links(links).checkpoint(eager=True)
+    if (member := cycle_member(edges)) is not None:
+        raise BomCycleError(f"bill of materials has a cycle through {member}")
+    wave = parts.where("sku is not null").select(F.col("sku").alias("part_sku"), F.col("sku").alias("item_sku"),
+                                                 F.lit(1.0).alias("units")).distinct()
+    found, level = None, 0
+    while True:
+        level += 1
+        wave = wave.join(edges, wave["item_sku"] == edges["component_sku"]).where("parent_sku is not null") \
+            .groupBy("part_sku", F.col("parent_sku").alias("item_sku")).agg(F.sum(F.col("units") * F.col("factor")).alias("units")) \
+            .withColumn("level", F.lit(level)).checkpoint(eager=True)
+        found = wave if found is None else found.unionByName(wave)
+        if wave.isEmpty():
+            return found.groupBy("part_sku", "item_sku").agg(F.min("level").alias("levels"), F.sum("units").alias("units_per_item"))

@@ -182,21 +182,24 @@ def single_currency(feed: DataFrame, ships: DataFrame, rates: dict[str, float])
     rates gives the value of one unit of each currency, whose codes compare trimmed and in upper case.  Amounts without
     a rate are counted, not added.
     """
+    amounts = ["revenue", "cogs", "freight_cost"]
+    lines = feed.select(month_start("date").alias("month"), "currency", "revenue", "cogs", F.lit("feed").alias("source"),
+                        F.concat_ws(" ", "source_file", "sheet", "line_no").alias("row"))
+    sent = ships.dropDuplicates().select(month_start("ship_date").alias("month"), "currency", "freight_cost",
+                                         F.lit("shipments").alias("source"), F.col("shipment_id").alias("row"))
+    rows = materialize(lines.unionByName(sent, allowMissingColumns=True))  # for the statement and the list of what it lacks
     rate = F.try_element_at(F.create_map(*[F.lit(x) for pair in rates.items() for x in pair]), F.upper(trim_ws(F.col("currency"))))
-    lines = feed.select(month_start("date").alias("month"), "currency", rate.alias("rate"), "revenue", "cogs",
-                        F.concat_ws(" ", "source_file", "sheet", "line_no").alias("row"), F.lit("feed").alias("source"))
-    sent = ships.dropDuplicates().select(month_start("ship_date").alias("month"), "currency", rate.alias("rate"), "freight_cost",
-                                         F.col("shipment_id").alias("row"), F.lit("shipments").alias("source"))
-    rows = lines.unionByName(sent, allowMissingColumns=True)
-    lost = F.col("rate").isNull() & F.coalesce("revenue", "cogs", "freight_cost").isNotNull()
+    # Sums per currency come first, so that rates are looked up for a few rows only.
+    sums = rows.groupBy("month", "source", "currency").agg(
+        *[sum0(c).alias(c) for c in amounts], F.count(F.coalesce(*amounts)).alias("valued")).withColumn("rate", rate)
     total = lambda c: sum0(F.col(c) * F.col("rate"))
-    statement = rows.groupBy("month").agg(
+    lost = lambda source: F.coalesce(F.sum(F.when(F.col("rate").isNull() & (F.col("source") == source), F.col("valued"))), F.lit(0))
+    statement = sums.groupBy("month").agg(
         total("revenue").alias("revenue"), total("cogs").alias("cogs"), total("freight_cost").alias("freight"),
-        F.count_if(lost & (F.col("source") == "feed")).alias("unconverted_lines"),
-        F.count_if(lost & (F.col("source") == "shipments")).alias("unconverted_shipments")).where("month is not null")
+        lost("feed").alias("unconverted_lines"), lost("shipments").alias("unconverted_shipments")).where("month is not null")
     margin = F.col("revenue") - F.col("cogs") - F.col("freight")
     return statement.select("month", "revenue", "cogs", "freight", margin.alias("margin"), "unconverted_lines", "unconverted_shipments"), \
-        rows.where(lost).select("source", "row", "month", "currency", "revenue", "cogs", "freight_cost")
+        rows.where(F.coalesce(*amounts).isNotNull() & rate.isNull()).select("source", "row", "month", "currency", *amounts)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB), used by the tests

@@ -13,20 +13,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.functions.exprs import month_start, sum0
+from chainlens.functions.exprs import month_start, sum0, whole_days_between
 from chainlens.functions.parsing import trim_ws
 from chainlens.functions.sqltext import sql_trim
-from chainlens.operators.bom import BomCycleError, bom_links, cycle_member
+from chainlens.operators.bom import BomCycleError, bom_links, cycle_member, where_used
 from chainlens.operators.procurement import open_lines
 from chainlens.session import checkpoint_root
 from chainlens.sources.feed import feed_sql
 
 
+def live_lines(po: DataFrame) -> DataFrame:
+    """Open purchase-order lines that are not cancelled."""
+    return open_lines(po).where(~F.coalesce(F.lower("po_status") == "cancelled", F.lit(False)))
+
+
 def open_receipts(po: DataFrame) -> DataFrame:
-    """(sku, month, quantity) still to come on open purchase-order lines that are not cancelled; month may be null."""
-    live = open_lines(po).where(~F.coalesce(F.lower("po_status") == "cancelled", F.lit(False)))
+    """(sku, month, quantity) still to come on live purchase-order lines; month may be null."""
+    left = F.greatest(F.col("order_qty") - F.coalesce("received_qty", F.lit(0.0)), F.lit(0.0))
+    return live_lines(po).groupBy("sku", month_start("due_date").alias("month")).agg(F.sum(left).alias("quantity"))
+
+
+def supply_delays(po: DataFrame, links: DataFrame, feed: DataFrame, as_of: str, revenue_year: int) -> DataFrame:
+    """Every item held up by late purchase orders of a part, through all levels, with the part's late quantity.
+
+    revenue is the item's own in revenue_year.  Cancelled lines and those already received in full hold nothing up.
+    """
+    checkpoint_root(links.sparkSession)
     left = F.greatest(F.col("order_qty") - F.coalesce("received_qty", F.lit(0.0)), F.lit(0.0))
-    return live.groupBy("sku", month_start("due_date").alias("month")).agg(F.sum(left).alias("quantity"))
+    days_late = whole_days_between("due_date", F.lit(as_of).cast("timestamp_ntz"))
+    late = live_lines(po).where(days_late > 0).groupBy(F.col("sku").alias("late_sku")).agg(F.sum(left).alias("late_qty")) \
+        .where("late_qty > 0").checkpoint(eager=True)
+    sold = feed.groupBy(F.col("sku").alias("item_sku")).agg(
+        sum0(F.when(F.year("date") == revenue_year, F.col("revenue"))).alias("revenue"))
+    used = where_used(late.select(F.col("late_sku").alias("sku")), links).withColumnRenamed("part_sku", "late_sku")
+    return used.join(late, "late_sku").join(sold, "item_sku", "left").select(
+        "late_sku", "item_sku", "late_qty", "levels", "units_per_item", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
 
 
 def item_levels(edges: DataFrame) -> DataFrame:

@@ -151,3 +151,16 @@ def test_movements_explain_stock_changes(spark):
                                          "inbound_qty double, outbound_qty double")
     got = [tuple(r)[2:] for r in inventory.stock_flow(stock, tasks).orderBy("snapshot_date").collect()]
     assert got == [(at(10), at(3), 50, 20, 30, 35, -5, -15), (at(24), at(10), 35, 5, 0, 40, 0, None)]
+
+
+def test_late_parts_hold_up_products(spark):
+    day = dt.datetime(2025, 1, 1)
+    links = [("A", "B", 2.0, None, day), ("A", "C", 1.0, None, day), ("B", "C", 3.0, 0.0, day), ("B", "C", 3.0, 0.0, day), ("Z", "Y", 1.0, None, day)]
+    links = spark.createDataFrame(links, "parent_sku string, component_sku string, quantity_per double, scrap_pct double, valid_from timestamp_ntz")
+    due = dt.datetime(2025, 12, 30)
+    po = spark.createDataFrame([("C", 10.0, 4.0, due, None), ("C", 5.0, None, due, "Open"), ("B", 9.0, None, due, "CANCELLED"),
+                                ("B", 9.0, 9.0, due, "Partial"), ("Y", 1.0, None, dt.datetime(2026, 1, 1), None), ("A", 1.0, None, due, "Open")],
+                               "sku string, order_qty double, received_qty double, due_date timestamp_ntz, po_status string")
+    feed = spark.createDataFrame([("A", 100.0, day), ("A", 50.0, dt.datetime(2024, 1, 1)), ("A", None, day)], "sku string, revenue double, date timestamp_ntz")
+    got = {tuple(r) for r in planning.supply_delays(po, links, feed, "2026-01-01", 2025).collect()}
+    assert got == {("C", "A", 11.0, 1, 7.0, 100.0), ("C", "B", 11.0, 1, 3.0, 0.0)}
