@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlens.functions.parsing import null_text, parse_date, parse_flag, parse_number, trim_ws
+from chainlens.functions.parsing import null_text, parse_date, parse_number, trim_ws
 from chainlens.functions.quantiles import grouped_quantiles
 from chainlens.functions.sqltext import sql_trim
 from chainlens.sources.feed import (
@@ -128,39 +128,27 @@ def categorical_summary(df: DataFrame, columns: list[str], max_columns: int = 20
         F.coalesce(F.col("_m.n"), F.lit(0)).cast("bigint").alias("mode_count"))
 
 
-def _parse_by_kind(raw: str, kind: str) -> Column:
-    c = null_text(F.col(raw))
-    if kind == "number":
-        return parse_number(c)
-    if kind == "date":
-        return parse_date(c)
-    if kind == "flag":
-        return parse_flag(c)
-    return c
+def _counts_by_column(df: DataFrame, counts: dict[str, dict[str, Column]]) -> DataFrame:
+    """(column_name, one column per count) from an aggregate per column and count, all taken in one pass over df."""
+    row = df.agg(*[agg.alias(f"_{name}_{i}") for i, aggs in enumerate(counts.values()) for name, agg in aggs.items()])
+    return row.select(F.inline(F.array(*[
+        F.struct(F.lit(column).alias("column_name"), *[F.col(f"_{name}_{i}").alias(name) for name in aggs])
+        for i, (column, aggs) in enumerate(counts.items())])))
 
 
 def mapping_coverage(current: DataFrame) -> DataFrame:
     """Per raw column: its role (clean name), confidence (High when one name contains the
     other), values present after the null-token rule and values that parse for the role.
 
-    Columns are unpivoted to (column, kind, value), so each parsing rule appears
-    once in the plan; the counts are one keyed aggregate with map-side combine.
+    Every line is parsed once as for the clean feed, and one aggregate row counts all columns.
     """
-    long = current.select(F.explode(F.array(*[
-        F.struct(F.lit(raw).alias("column_name"), F.lit(kind).alias("kind"), F.col(raw).alias("v"))
-        for raw, _, kind in FEED_FIELDS])).alias("x")).select("x.*")
-    v = null_text(F.col("v"))
-    usable = (F.when(F.col("kind") == "number", parse_number(v).isNotNull())
-              .when(F.col("kind") == "date", parse_date(v).isNotNull())
-              .when(F.col("kind") == "flag", parse_flag(v).isNotNull())
-              .otherwise(v.isNotNull()))
-    g = long.groupBy("column_name").agg(F.count_if(v.isNotNull()).alias("non_null"), F.count_if(usable).alias("usable"))
+    typed = parse_columns(current, FEED_FIELDS, [], presence=True)
+    g = _counts_by_column(typed, {raw: {"non_null": F.count_if(f"_has_{clean}"), "usable": F.count(clean)}
+                                  for raw, clean, _ in FEED_FIELDS})
     roles = current.sparkSession.createDataFrame(
         [(raw, clean, "High" if (raw in clean or clean in raw) else "Medium", i)
          for i, (raw, clean, _) in enumerate(FEED_FIELDS)], "column_name string, role string, confidence string, _i int")
-    return roles.join(g, "column_name", "left").orderBy("_i").select(
-        "column_name", "role", "confidence", F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"),
-        F.coalesce("usable", F.lit(0)).cast("bigint").alias("usable"))
+    return roles.join(g, "column_name").orderBy("_i").select("column_name", "role", "confidence", "non_null", "usable")
 
 
 def _distinct_raw(landed: DataFrame, cols: list[str]) -> DataFrame:

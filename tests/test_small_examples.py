@@ -14,6 +14,7 @@ from chainlens.functions.quantiles import grouped_quantiles
 from chainlens.operators import cleaning, explore, filters, inventory, quality
 from chainlens.plans import packs
 from chainlens.sources.conform import conform, match_headers
+from chainlens.sources.tables import schema_of
 from chainlens.sources.workbooks import date_text, workbook_lines
 from test_operators import feed_of
 
@@ -193,3 +194,21 @@ def test_date_numbers():
     assert [date_text(x) for x in ("1", "59", "61", "0.5", "45292.5", "n/a")] == \
         ["1900-01-01", "1900-02-28", "1900-03-01", "12:00:00", "2024-01-01 12:00:00", "n/a"]
     assert date_text("0", since_1904=True) == "1904-01-01" and math.isfinite(float(date_text("1e30")))
+
+
+def _landed(spark, rows):
+    """Landed export lines made up for the test; columns that a row leaves out are null."""
+    schema = schema_of("feed_rows")
+    return spark.createDataFrame([tuple({"source_file": "a.csv", "sheet": "s", "line_no": i, "loaded_at": DAY, **r}.get(c)
+                                        for c in schema.names) for i, r in enumerate(rows)], schema)
+
+
+def test_coverage_counts_each_line_once(spark):
+    lines = _landed(spark, [{"sales": "(7.25)", "txn_date": "5-Mar-2024", "notes": "n/a"}, {"sales": " N/A "},
+                            {"sales": "7x", "txn_date": "2024-02-30", "notes": "late"}, {"sales": "EUR 1,200"}])
+    got = quality.mapping_coverage(lines)
+    assert {r.column_name: (r.non_null, r.usable) for r in got.collect() if r.non_null} == {
+        "sales": (3, 2), "txn_date": (2, 1), "notes": (1, 1)}
+    # A line is never multiplied into a row per column before it is counted.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate ") < plan.index("Aggregate ")
