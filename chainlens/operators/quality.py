@@ -36,32 +36,31 @@ def column_profile(landed: DataFrame, order_by: list[str]) -> DataFrame:
     """Per column: stored type, missing count and %, distinct non-null values and the first
     non-null value in order_by order (as text, first 80 characters).
 
-    Values are unpivoted and counted per (column, value) with map-side combine,
-    then reduced per column; exact distinct counts without one task per column.
+    Missing values and examples come from one aggregate row; only the distinct values
+    themselves are shuffled, with the number of their column.
     """
     cols = landed.columns
-    ordk = F.struct(*[F.col(c) for c in order_by]).alias("_ord")
-    items = []
-    for c in cols:
-        kind = landed.schema[c].dataType.typeName()
-        v = F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss") if kind.startswith("timestamp") else F.col(c).cast("string")
-        items.append(F.struct(F.lit(c).alias("column"), v.alias("value")))
-    long = landed.select(ordk, F.explode(F.array(*items)).alias("x")).select("_ord", "x.*")
-    per_value = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"), F.min("_ord").alias("_first"))
-    g = per_value.groupBy("column").agg(
-        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("missing"),
-        F.count("value").alias("distinct_values"),
-        F.min_by(F.col("value"), F.when(F.col("value").isNotNull(), F.col("_first"))).alias("_ex"))
+    order = F.struct(*[F.col(c) for c in order_by])
+
+    def text(c: str) -> Column:
+        stamp = landed.schema[c].dataType.typeName().startswith("timestamp")
+        return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss") if stamp else F.col(c).cast("string")
+
+    found = _counts_by_column(landed, {c: {
+        "rows": F.count(F.lit(1)), "missing": F.count_if(F.col(c).isNull()),
+        "_ex": F.min_by(F.substring(text(c), 1, 80), F.when(F.col(c).isNotNull(), order))} for c in cols})
+    values = landed.select(F.posexplode(F.array(*[text(c) for c in cols])).alias("_i", "value")) \
+        .filter(F.col("value").isNotNull()).distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_values"))
     types = landed.sparkSession.createDataFrame(
         [(c, _TYPE_NAMES.get(landed.schema[c].dataType.typeName(), landed.schema[c].dataType.simpleString()), i)
          for i, c in enumerate(cols)], "column string, data_type string, _i int")
-    j = types.join(g, "column", "left")
+    j = types.join(found, types["column"] == found["column_name"]).drop("column_name").join(values, "_i", "left")
     pct = F.round(F.try_divide(100.0 * F.col("missing"), F.col("rows")), 2)
     return j.select(F.col("column").alias("column_name"), "data_type",
                     F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"),
                     F.coalesce(pct, F.lit(0.0)).alias("missing_pct"),
                     F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
-                    F.substring("_ex", 1, 80).alias("example"))
+                    F.col("_ex").alias("example"))
 
 
 def quality_summary(feed: DataFrame, business: list[str]) -> DataFrame:

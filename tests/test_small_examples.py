@@ -212,3 +212,12 @@ def test_coverage_counts_each_line_once(spark):
     # A line is never multiplied into a row per column before it is counted.
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate ") < plan.index("Aggregate ")
+
+
+def test_profile_shuffles_values_alone(spark):
+    lines = _landed(spark, [{"sku_code": None}, {"sku_code": "b"}, {"sku_code": "a"}, {"sku_code": "b"}])
+    got = quality.column_profile(lines, ["loaded_at", "source_file", "sheet", "line_no"])
+    row = got.where("column_name = 'sku_code'").first()
+    assert (row.missing, row.missing_pct, row.distinct_values, row.example) == (1, 25, 2, "b")
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [_i#" in plan and "min(_ord" not in plan
