@@ -65,17 +65,19 @@ def column_profile(landed: DataFrame, order_by: list[str]) -> DataFrame:
 
 def quality_summary(feed: DataFrame, business: list[str]) -> DataFrame:
     """Per business column: kind, missing count, date range; plus one table row with total
-    missing cells, rows, columns and duplicate rows (rows minus distinct rows, nulls equal)."""
+    missing cells, rows, columns and duplicate rows (rows minus distinct rows, nulls equal).
+
+    The feed is read once: equal rows are counted, and everything else is taken from those counts.
+    """
     kinds = {c: feed.schema[c].dataType.typeName() for c in business}
     kind_of = {c: ("date" if k.startswith("timestamp") else "numeric" if k == "double" else "text")
                for c, k in kinds.items()}
-    aggs = [F.count_if(F.col(c).isNull()).alias(f"m_{c}") for c in business]
+    distinct = feed.groupBy(*business).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = lambda where: F.coalesce(F.sum(F.when(where, F.col("_copies"))), F.lit(0))
+    aggs = [copies(F.col(c).isNull()).alias(f"m_{c}") for c in business]
     aggs += [F.min(c).alias(f"lo_{c}") for c in business if kind_of[c] == "date"]
     aggs += [F.max(c).alias(f"hi_{c}") for c in business if kind_of[c] == "date"]
-    aggs += [F.count(F.lit(1)).alias("_rows")]
-    a = feed.agg(*aggs).withColumn("_one", F.lit(1))
-    distinct = feed.select(*business).distinct().agg(F.count(F.lit(1)).alias("_distinct")).withColumn("_one", F.lit(1))
-    j = a.join(distinct, "_one")
+    j = distinct.agg(*aggs, copies(F.lit(True)).alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
     nts = F.lit(None).cast("timestamp_ntz")
     nb = F.lit(None).cast("bigint")
     rows = []

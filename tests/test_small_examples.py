@@ -221,3 +221,11 @@ def test_profile_shuffles_values_alone(spark):
     assert (row.missing, row.missing_pct, row.distinct_values, row.example) == (1, 25, 2, "b")
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [_i#" in plan and "min(_ord" not in plan
+
+
+def test_quality_summary_reads_the_feed_once(spark):
+    f = feed_of(spark, [{"sku": "a"}, {"sku": "a"}, {"demand": 1.0, "date": DAY}])
+    got = quality.quality_summary(f, ["sku", "demand", "date"])
+    assert {r.column_name: (r.missing, r.min_date, r.rows, r.duplicate_rows) for r in got.collect()} == {
+        "sku": (1, None, None, None), "demand": (2, None, None, None), "date": (2, DAY, None, None), None: (5, None, 3, 1)}
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
