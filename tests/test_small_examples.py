@@ -229,3 +229,9 @@ def test_quality_summary_reads_the_feed_once(spark):
     assert {r.column_name: (r.missing, r.min_date, r.rows, r.duplicate_rows) for r in got.collect()} == {
         "sku": (1, None, None, None), "demand": (2, None, None, None), "date": (2, DAY, None, None), None: (5, None, 3, 1)}
     assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_kpis_take_a_feed_that_is_written_already(spark, data_root, monkeypatch):
+    feed = jobs.clean_feed(spark, f"{data_root}/sf0.001")
+    monkeypatch.setattr(jobs, "_shared_feed", lambda *_: pytest.fail("the feed was parsed again"))
+    assert jobs.kpi_snapshot(spark, f"{data_root}/sf0.001", feed).columns == ["module", "metric", "value_num", "value_text"]
