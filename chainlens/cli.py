@@ -104,7 +104,7 @@ def main(argv: list[str] | None = None) -> int:
                 pack = json.load(f)
         export(jobs.custom_pack_run(spark, args.data_dir, pack, parameters(args.settings)), args.out, args.format)
         return 0
-    manifest = batch.analyze(spark, args.data_dir, args.out, kpis=jobs.kpi_snapshot(spark, args.data_dir),
+    manifest = batch.analyze(spark, args.data_dir, args.out, kpis=lambda clean: jobs.kpi_snapshot(spark, args.data_dir, clean),
                              start=args.start, end=args.end)
     manifest.show(truncate=False)
     return 0

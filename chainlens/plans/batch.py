@@ -10,6 +10,8 @@ downstream would be meaningful.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,10 @@ from chainlens.plans.bundle import write_bundle
 from chainlens.sources import feed as feed_src
 
 
-def analyze(spark: SparkSession, base_dir: str, out_dir: str, kpis: DataFrame | None = None,
+def analyze(spark: SparkSession, base_dir: str, out_dir: str, kpis: Callable[[DataFrame], DataFrame] | None = None,
             start: str | None = None, end: str | None = None,
             dimensions: dict[str, list[str]] | None = None) -> DataFrame:
+    """Run the analysis; kpis computes the KPI snapshot from the clean feed before any filter."""
     landed = feed_src.read_landed(spark, base_dir)
     current = feed_src.current_lines(landed)
     clean = materialize(feed_src.parse_lines(current))
@@ -39,5 +42,5 @@ def analyze(spark: SparkSession, base_dir: str, out_dir: str, kpis: DataFrame |
         "snapshot": filtered.withColumn("month", month_start("date")),
     }
     if kpis is not None:
-        tables["kpi_snapshot"] = kpis
+        tables["kpi_snapshot"] = kpis(clean)
     return write_bundle(spark, out_dir, tables, partition_by={"snapshot": "month"}).orderBy(F.col("table_name"))
