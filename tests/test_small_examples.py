@@ -235,3 +235,14 @@ def test_kpis_take_a_feed_that_is_written_already(spark, data_root, monkeypatch)
     feed = jobs.clean_feed(spark, f"{data_root}/sf0.001")
     monkeypatch.setattr(jobs, "_shared_feed", lambda *_: pytest.fail("the feed was parsed again"))
     assert jobs.kpi_snapshot(spark, f"{data_root}/sf0.001", feed).columns == ["module", "metric", "value_num", "value_text"]
+
+
+def test_marks_and_layouts_beside_the_usual_ones(spark):
+    from chainlens.functions.parsing import parse_date, parse_number
+
+    numbers = {"$9.5": 9.5, "9 usd": 9.0, " BDT 7": 7.0, "৳-3": -3.0, "12%": 12.0, "BDT7": None, "9%usd": None, "9usd": None, "$ 4 USD": 4.0}
+    dates = {"3/5/2025": "2025-03-05 00:00:00", "3/5/2025 9:07": "2025-03-05 09:07:00", "3/5/2025 24:00": None, "5-mar-2025": "2025-03-05 00:00:00",
+             "2025.3.5": "2025-03-05 00:00:00", "2025/2/30": None, "2025/3.5": None, "3/5/0000": None, " 2025/3/5 ": "2025-03-05 00:00:00"}
+    df = spark.createDataFrame([(x,) for x in [*numbers, *dates]], "x string")
+    got = {r.x: (r.n, r.d) for r in df.select("x", parse_number(F.col("x")).alias("n"), parse_date(F.col("x")).cast("string").alias("d")).collect()}
+    assert {x: got[x][0] for x in numbers} == numbers and {x: got[x][1] for x in dates} == dates
