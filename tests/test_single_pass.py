@@ -36,7 +36,7 @@ def counted(spark, monkeypatch, function, column):
     return seen
 
 
-@pytest.mark.parametrize("job", [jobs.fill_forward])
+@pytest.mark.parametrize("job", [jobs.fill_forward, jobs.fill_median_mode])
 def test_fills_parse_each_line_once(spark, base, monkeypatch, job):
     seen = counted(spark, monkeypatch, "parse_lines", "carrier")
     rows = {r.line_no: r.carrier for r in job(spark, base).collect()}
