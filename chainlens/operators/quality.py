@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.functions.ordered import materialize
 from chainlens.functions.parsing import null_text, parse_date, parse_number, trim_ws
 from chainlens.functions.quantiles import grouped_quantiles
 from chainlens.functions.sqltext import sql_trim
@@ -240,19 +241,29 @@ def quarantine_reasons(current: DataFrame) -> DataFrame:
     return typed.select(*current.columns, F.when(reason != "", reason).alias("quarantine_reason"))
 
 
+def judged_lines(landed: DataFrame) -> DataFrame:
+    """The current lines with their quarantine_reason.
+
+    Reasons are found on every landed line before the latest load of each line
+    is picked, so a filter on them stays above that window and is not folded
+    into the parsing (which would repeat its code).
+    """
+    return current_lines(quarantine_reasons(landed))
+
+
+def quarantined(judged: DataFrame) -> DataFrame:
+    """The failing ones of the judged lines, with reasons and raw values."""
+    return judged.filter(F.col("quarantine_reason").isNotNull()).select("quarantine_reason", *QUARANTINE_COLUMNS)
+
+
 def quarantine_split(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(passing lines, quarantined lines with reasons and raw values) of the current lines;
     together they are the current lines.
 
-    Reasons are found on every landed line before the latest load of each line
-    is picked, so the split's filter stays above that window and is not folded
-    into the parsing (which would repeat its code).
+    The lines are judged and written once, and both parts are read from there.
     """
-    tagged = current_lines(quarantine_reasons(landed))
-    passing = tagged.filter(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
-    quarantined = tagged.filter(F.col("quarantine_reason").isNotNull()).select("quarantine_reason",
-                                                                               *QUARANTINE_COLUMNS)
-    return passing, quarantined
+    judged = materialize(judged_lines(landed))
+    return judged.filter(F.col("quarantine_reason").isNull()).drop("quarantine_reason"), quarantined(judged)
 
 
 def validation_report(current: DataFrame) -> DataFrame:

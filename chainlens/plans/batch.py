@@ -38,7 +38,7 @@ def analyze(spark: SparkSession, base_dir: str, out_dir: str, kpis: Callable[[Da
         "cleaned_export": filtered,
         "quality_summary": quality.quality_summary(filtered, feed_src.BUSINESS_COLUMNS),
         "validation_report": quality.validation_report(current),
-        "quarantined_lines": quality.quarantine_split(landed)[1],
+        "quarantined_lines": quality.quarantined(quality.judged_lines(landed)),
         "snapshot": filtered.withColumn("month", month_start("date")),
     }
     if kpis is not None:

@@ -43,3 +43,9 @@ def test_fills_parse_each_line_once(spark, base, monkeypatch, job):
     assert len(rows) == LINES and None not in rows.values()
     assert rows[3] == ("2" if job is jobs.fill_forward else "1") and rows[0] == "1"
     assert seen.value == LINES
+
+
+def test_quarantine_parts_share_the_judged_lines(spark, base):
+    parts = quality.quarantine_split(feed.read_landed(spark, base))
+    assert [p.count() for p in parts] == [27, 3]
+    assert not any(p.inputFiles() for p in parts)
