@@ -45,6 +45,13 @@ def test_fills_parse_each_line_once(spark, base, monkeypatch, job):
     assert seen.value == LINES
 
 
+def test_data_quality_pack_picks_the_current_lines_once(spark, base, monkeypatch):
+    seen = counted(spark, monkeypatch, "current_raw_lines", "order_id")
+    values = {r.figure: r.value for r in jobs.pack_data_quality(spark, base).collect()}
+    assert values["failed_rows"] == 3 and values["duplicate_rows"] == 0
+    assert seen.value == LINES
+
+
 def test_quarantine_parts_share_the_judged_lines(spark, base):
     parts = quality.quarantine_split(feed.read_landed(spark, base))
     assert [p.count() for p in parts] == [27, 3]
