@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions.ordered import materialize
-from chainlens.functions.parsing import null_text, parse_date, parse_number, trim_ws
+from chainlens.functions.parsing import null_text, parse_date, parse_number, trim_ws, value_kind
 from chainlens.functions.quantiles import grouped_quantiles
 from chainlens.functions.sqltext import sql_trim
 from chainlens.sources.feed import (
@@ -182,21 +182,20 @@ def infer_column_types(landed: DataFrame, skip: list[str] | None = None) -> Data
     """Decide per text column whether it holds dates, numbers or text, from its name and
     the share of values that parse.
 
-    Columns are unpivoted to (column, value) so each parsing rule appears once
+    Columns are unpivoted to (column number, value) so each parsing rule appears once
     in the plan; the counts are one keyed aggregate with map-side combine.
     """
     skip = skip or []
     cols = [f.name for f in landed.schema.fields if f.dataType.typeName() == "string" and f.name not in skip]
-    long = landed.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v"))
-                                             for c in cols])).alias("x")).select("x.*")
-    g = long.groupBy("column_name").agg(
-        F.count("v").alias("nn"), F.count(parse_date(F.col("v"))).alias("dp"),
-        F.count(parse_number(F.col("v"))).alias("np"))
+    long = landed.select(F.posexplode(F.array(*cols)).alias("_i", "v")).filter(F.col("v").isNotNull())
+    g = long.select("_i", value_kind(F.col("v")).alias("holds")).groupBy("_i").agg(
+        F.count(F.lit(1)).alias("nn"), F.count_if(F.col("holds") == "date").alias("dp"),
+        F.count_if(F.col("holds") == "number").alias("np"))
     rules = landed.sparkSession.createDataFrame(
         [(c, any(h in c for h in DATE_NAME_HINTS), any(h in c for h in NUMERIC_NAME_HINTS),
           any(t in ID_TOKENS for t in c.split("_")), i) for i, c in enumerate(cols)],
         "column_name string, date_name boolean, num_name boolean, id_like boolean, _i int")
-    j = rules.join(g, "column_name", "left").orderBy("_i")
+    j = rules.join(g, "_i", "left").orderBy("_i")
     nn, dp, np_ = (F.coalesce(F.col(c), F.lit(0)) for c in ("nn", "dp", "np"))
     is_date = (F.col("date_name") | (dp >= 0.7 * nn)) & (dp >= F.greatest(F.lit(1), F.floor(0.5 * nn)))
     is_num = ~F.col("id_like") & ((np_ >= 0.75 * nn) | (F.col("num_name") & (np_ >= 0.5 * nn)))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainlens import jobs
+from chainlens.functions.parsing import parse_date, parse_number, value_kind
 from chainlens.functions.quantiles import grouped_quantiles
 from chainlens.operators import cleaning, explore, filters, inventory, quality
 from chainlens.plans import packs
@@ -111,6 +112,17 @@ def test_columns_are_told_by_name_and_values(spark):
                    "lot_id": ("text", 4, 0, 4), "note": ("text", 3, 0, 1), "received": ("date", 3, 2, 0)}
 
 
+def test_kind_of_a_text_agrees_with_the_parsers(spark):
+    # Made-up texts: usual and odd forms of dates and numbers, impossible dates, and text that only resembles them.
+    kinds = {"date": ["2024-01-05", "2024-02-29", "2024-12-31 23:59:59", " 2024-01-05", "\u00a02024-01-05", "1/31/2024 7:05", "5-Mar-2025", "2024.1.5"],
+             "number": ["12", "-3.5", "3,400", "(7.25)", "EUR 9", "\u09f3462.92", "12.5%", "4 500", "1.5e-3", "\u00a07", "9 tk"],
+             None: ["2025-02-30", "2025-02-29", "0000-01-05", "2024-01-05 24:00:00", "2024-13-01", "12\n3x", "7x", "1e400", "SKU-00013", "Tin", "", ":", None]}
+    df = spark.createDataFrame([(text, kind) for kind, texts in kinds.items() for text in texts], "v string, kind string")
+    v = F.col("v")
+    for r in df.select("v", "kind", value_kind(v).alias("found"), parse_date(v).isNotNull().alias("d"), parse_number(v).isNotNull().alias("n")).collect():
+        assert (r.found, r.d, r.n) == (r.kind, r.kind == "date", r.kind == "number"), r.v
+
+
 def test_mapping_coverage_counts_usable_values(spark, data_root):
     base = f"{data_root}/odd"
     clean = jobs.clean_feed(spark, base)
